@@ -41,12 +41,19 @@ def clean_service(
 class TripModels:
     """Lazy models of one landing root."""
 
-    def __init__(self, spark: SparkSession, root: str, first: str | None = None, last: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None, first: str | None = None, last: str | None = None):
         self.spark = spark
         self.root = root
         self.first = first
         self.last = last
 
+    @classmethod
+    def from_cleaned(cls, spark: SparkSession, yellow: DataFrame, green: DataFrame, zones: DataFrame) -> "TripModels":
+        """Models over already cleaned datasets (for example the written backfill outputs)."""
+        m = cls(spark, None)
+        m.__dict__.update(cleaned_yellow=yellow, cleaned_green=green, zones=zones)
+        return m
+
     def cleaned(self, svc: Service) -> DataFrame:
         return clean_service(self.spark, self.root, svc, self.first, self.last)
 
@@ -63,6 +70,14 @@ class TripModels:
         """Cleaned zones (distinct rows), unsorted: order only matters for the snapshot file."""
         return scan_zone_lookup(self.spark, self.root).dropDuplicates()
 
+    @cached_property
+    def staged_yellow_in_month(self) -> DataFrame:
+        return staging.stage_trips_in_month(self.cleaned_yellow, YELLOW)
+
+    @cached_property
+    def staged_green_in_month(self) -> DataFrame:
+        return staging.stage_trips_in_month(self.cleaned_green, GREEN)
+
     @cached_property
     def staged_zones(self) -> DataFrame:
         return staging.stage_zones(self.zones)
@@ -82,9 +97,7 @@ class TripModels:
     @cached_property
     def fact(self) -> DataFrame:
         """The trip fact, built from in-month survivors only (same rows, smaller shuffle)."""
-        yellow = staging.stage_trips_in_month(self.cleaned_yellow, YELLOW)
-        green = staging.stage_trips_in_month(self.cleaned_green, GREEN)
-        return marts.fact_trips(yellow, green, self.dim_zones)
+        return marts.fact_trips(self.staged_yellow_in_month, self.staged_green_in_month, self.dim_zones)
 
     @cached_property
     def monthly(self) -> DataFrame:
