@@ -172,3 +172,53 @@ STAGED_ZONES_SQL = TRIP_MODELS_SQL + "SELECT * FROM staged_zones"
 DIM_ZONES_SQL = TRIP_MODELS_SQL + "SELECT * FROM dim_zones"
 FACT_TRIPS_SQL = TRIP_MODELS_SQL + "SELECT * FROM fact_trips"
 FACT_TRIPS_MONTHLY_SQL = TRIP_MODELS_SQL + "SELECT * FROM fact_trips_monthly"
+
+CLEANED_YELLOW_SQL = TRIP_MODELS_SQL + "SELECT * FROM cleaned_yellow"
+CLEANED_GREEN_SQL = TRIP_MODELS_SQL + "SELECT * FROM cleaned_green"
+
+_STAGED_CHECKS = """
+    SELECT '{table}' AS table_name, c.column_name, c.check_name, 'warn' AS severity, c.failures
+    FROM (
+      SELECT 'id' AS column_name, 'unique' AS check_name,
+             (SELECT count(*) FROM (SELECT id FROM {staged} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS failures
+      UNION ALL SELECT 'id', 'not_null', (SELECT count(*) FROM {staged} WHERE id IS NULL)
+      UNION ALL SELECT 'year', 'not_null', (SELECT count(*) FROM {staged} WHERE year IS NULL)
+      UNION ALL SELECT 'month', 'not_null', (SELECT count(*) FROM {staged} WHERE month IS NULL)
+      UNION ALL SELECT 'pickup_locationid', 'relationships',
+             (SELECT count(*) FROM {staged} t WHERE t.pickup_locationid IS NOT NULL
+                AND NOT EXISTS (SELECT 1 FROM staged_zones z WHERE z.id = t.pickup_locationid))
+      UNION ALL SELECT 'dropoff_locationid', 'relationships',
+             (SELECT count(*) FROM {staged} t WHERE t.dropoff_locationid IS NOT NULL
+                AND NOT EXISTS (SELECT 1 FROM staged_zones z WHERE z.id = t.dropoff_locationid))
+    ) c"""
+
+QUALITY_REPORT_SQL = TRIP_MODELS_SQL + """
+SELECT table_name, column_name, check_name, severity, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM (""" + _STAGED_CHECKS.format(table="staging_yellow_trips", staged="staged_yellow") + """
+  UNION ALL""" + _STAGED_CHECKS.format(table="staging_green_trips", staged="staged_green") + """
+  UNION ALL
+  SELECT 'fact_trips_monthly', 'revenue_monthly_total_amount', 'not_null', 'error',
+         (SELECT count(*) FROM fact_trips_monthly WHERE revenue_monthly_total_amount IS NULL)
+)"""
+
+_TREND = """
+trend AS (
+    SELECT year, month, CAST(sum(total_monthly_trips) AS BIGINT) AS trips, sum(revenue_monthly_fare) AS fares
+    FROM fact_trips_monthly GROUP BY year, month)"""
+
+DEMAND_TREND_SQL = TRIP_MODELS_SQL.rstrip() + "," + _TREND + """
+SELECT year, month, trips, fares, CAST(rank() OVER (ORDER BY trips) AS INTEGER) AS trip_rank,
+       rank() OVER (ORDER BY trips) = 1 AS is_lowest
+FROM trend"""
+
+YOY_CHANGE_SQL = TRIP_MODELS_SQL.rstrip() + "," + _TREND + """
+SELECT c.year, c.month, c.trips, c.fares, p.trips AS prev_trips, p.fares AS prev_fares,
+       CASE WHEN p.trips IS NULL OR p.trips = 0 THEN NULL ELSE c.trips / p.trips - 1 END AS trips_change,
+       CASE WHEN p.fares IS NULL OR p.fares = 0 THEN NULL ELSE c.fares / p.fares - 1 END AS fares_change
+FROM trend c LEFT JOIN trend p ON p.year = c.year - 1 AND p.month = c.month"""
+
+ROUTE_SHARE_SQL = TRIP_MODELS_SQL + """
+SELECT pickup_borough, dropoff_borough, count(*) AS trips,
+       count(*) / (SELECT count(*) FROM fact_trips) AS share
+FROM fact_trips GROUP BY pickup_borough, dropoff_borough"""

@@ -88,3 +88,29 @@ def month_range(first: str, last: str) -> list[str]:
 def only_files(df: DataFrame, names: list[str]) -> DataFrame:
     """Rows of the named files; an IN filter that reaches the Parquet scan."""
     return df.where(F.col("source_file").isin(names))
+
+
+# Declared schemas of the landed layouts, for readers that cannot infer one (file streams).
+LAYOUT_SCHEMAS = {
+    "yellow_tripdata": (
+        "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "passenger_count double, trip_distance double, RatecodeID double, store_and_fwd_flag string, "
+        "PULocationID bigint, DOLocationID bigint, payment_type bigint, fare_amount double, extra double, "
+        "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
+        "total_amount double, congestion_surcharge double, airport_fee int, source_file string"
+    ),
+    "yellow_tripdata_recent": (
+        "VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "passenger_count bigint, trip_distance double, RatecodeID bigint, store_and_fwd_flag string, "
+        "PULocationID int, DOLocationID int, payment_type bigint, fare_amount double, extra double, "
+        "mta_tax double, tip_amount double, tolls_amount double, improvement_surcharge double, "
+        "total_amount double, congestion_surcharge double, Airport_fee double, source_file string"
+    ),
+    "green_tripdata": (
+        "VendorID bigint, lpep_pickup_datetime timestamp_ntz, lpep_dropoff_datetime timestamp_ntz, "
+        "store_and_fwd_flag string, RatecodeID double, PULocationID bigint, DOLocationID bigint, "
+        "passenger_count double, trip_distance double, fare_amount double, extra double, mta_tax double, "
+        "tip_amount double, tolls_amount double, ehail_fee double, improvement_surcharge double, "
+        "total_amount double, payment_type double, trip_type double, congestion_surcharge double, source_file string"
+    ),
+}
