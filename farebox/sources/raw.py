@@ -57,12 +57,19 @@ def scan_layouts(spark: SparkSession, root: str, svc: Service) -> list[tuple[str
     return out
 
 
+def _file_month_text(source_file: Column) -> Column:
+    """The ``YYYY-MM.parquet`` tail of a landed file name (text after its last underscore)."""
+    return F.substring_index(source_file, "_", -1)
+
+
 def file_year(source_file: Column) -> Column:
-    return F.regexp_extract(source_file, FILE_MONTH_PATTERN, 1).cast("int")
+    """Year of the file's month, from ``<service>_tripdata_<YYYY-MM>.parquet``; plain substrings, no regex."""
+    return F.substring(_file_month_text(source_file), 1, 4).try_cast("int")
 
 
 def file_month(source_file: Column) -> Column:
-    return F.regexp_extract(source_file, FILE_MONTH_PATTERN, 2).cast("int")
+    """Month of the file's month, from ``<service>_tripdata_<YYYY-MM>.parquet``."""
+    return F.substring(_file_month_text(source_file), 6, 2).try_cast("int")
 
 
 def parse_month(text: str) -> date:
