@@ -46,14 +46,19 @@ def scan_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
 
 
 def scan_layouts(spark: SparkSession, root: str, svc: Service) -> list[tuple[str, DataFrame]]:
-    """All landed layouts of a service as (table name, DataFrame) pairs."""
+    """All landed layouts of a service as (table name, DataFrame) pairs.
+
+    A service with nothing landed yields one empty frame under its first
+    layout's declared schema, so that it contributes no rows downstream.
+    """
     out = []
     for table in svc.tables:
         df = scan_table(spark, root, table)
         if df is not None:
             out.append((table, df))
     if not out:
-        raise FileNotFoundError(f"no raw {svc.name} trip files under {root}")
+        first = svc.tables[0]
+        out.append((first, spark.createDataFrame([], LAYOUT_SCHEMAS[first])))
     return out
 
 
