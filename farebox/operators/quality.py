@@ -52,15 +52,23 @@ def staged_table_checks(staged: DataFrame, table: str, zones: DataFrame) -> Data
         .join(pu, F.col("pickup_locationid") == F.col("_pu_zid"), "left")
         .join(do, F.col("dropoff_locationid") == F.col("_do_zid"), "left")
     )
-    counts = flagged.agg(
-        F.count_if(F.col("id").isNull()).alias("id_null"),
-        F.count_if(F.col("year").isNull()).alias("year_null"),
-        F.count_if(F.col("month").isNull()).alias("month_null"),
-        F.count_if(F.col("pickup_locationid").isNotNull() & F.col("_pu_zid").isNull()).alias("pu_orphans"),
-        F.count_if(F.col("dropoff_locationid").isNotNull() & F.col("_do_zid").isNull()).alias("do_orphans"),
+    # One shuffle by id: per-id row counts give the uniqueness check, and the
+    # same pass carries the not-null and relationship counts.
+    per_id = flagged.groupBy("id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("year").isNull()).alias("_year_null"),
+        F.count_if(F.col("month").isNull()).alias("_month_null"),
+        F.count_if(F.col("pickup_locationid").isNotNull() & F.col("_pu_zid").isNull()).alias("_pu_orphans"),
+        F.count_if(F.col("dropoff_locationid").isNotNull() & F.col("_do_zid").isNull()).alias("_do_orphans"),
+    )
+    both = per_id.agg(
+        F.count_if(F.col("id").isNotNull() & (F.col("_n") > 1)).alias("id_repeated"),
+        F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("_n"))), F.lit(0)).alias("id_null"),
+        F.coalesce(F.sum("_year_null"), F.lit(0)).alias("year_null"),
+        F.coalesce(F.sum("_month_null"), F.lit(0)).alias("month_null"),
+        F.coalesce(F.sum("_pu_orphans"), F.lit(0)).alias("pu_orphans"),
+        F.coalesce(F.sum("_do_orphans"), F.lit(0)).alias("do_orphans"),
     )
-    repeated = check_unique(staged, "id").agg(F.count(F.lit(1)).alias("id_repeated"))
-    both = counts.crossJoin(repeated)  # two single-row aggregates
     checks = [
         ("id", "unique", "id_repeated"),
         ("id", "not_null", "id_null"),
