@@ -187,7 +187,9 @@ def publish_marts(spark: SparkSession, out: str, dims: DataFrame, fact: DataFram
     """Replace dim_zones, fact_trips and fact_trips_monthly in full and register them."""
     dim_path, fact_path, monthly_path = (mart_path(out, n) for n in ("dim_zones", "fact_trips", "fact_trips_monthly"))
     dims.write.mode("overwrite").parquet(dim_path)
-    fact.write.mode("overwrite").option("maxRecordsPerFile", sinks.MAX_RECORDS_PER_FILE).partitionBy("year", "month").parquet(fact_path)
+    sinks.rebalanced(fact, ["year", "month"]).write.mode("overwrite").option(
+        "maxRecordsPerFile", sinks.MAX_RECORDS_PER_FILE
+    ).partitionBy("year", "month").parquet(fact_path)
     written = sinks.read_dataset(spark, fact_path, list(marts.FACT_COLUMNS))
     monthly = marts.fact_trips_monthly(written)
     monthly.write.mode("overwrite").partitionBy("year", "month").parquet(monthly_path)

@@ -42,7 +42,17 @@ def clear_months(spark: SparkSession, path: str, schema_df: DataFrame, months: l
             spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/year={year}/month={month}")
 
 
-def overwrite_months(df: DataFrame, path: str, months: list[str], partition_files: int | None = None) -> None:
+def rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    Without it every task writes a file into every partition it touches
+    (tasks x months small files). Adaptive execution sizes the rebalanced
+    partitions and splits a hot one (such as a busy month) across tasks.
+    """
+    return df.hint("rebalance", *columns)
+
+
+def overwrite_months(df: DataFrame, path: str, months: list[str]) -> None:
     """Replace exactly the given months of a year/month-partitioned dataset with ``df``'s rows.
 
     Months outside the list are never touched; months in the list without
@@ -50,7 +60,7 @@ def overwrite_months(df: DataFrame, path: str, months: list[str], partition_file
     """
     spark = df.sparkSession
     clear_months(spark, path, df, months)
-    out = df.repartition(partition_files, "year", "month") if partition_files else df
+    out = rebalanced(df, ["year", "month"])
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -92,7 +102,7 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: list[str] |
     written by few tasks, while adaptive execution splits a hot partition
     (such as the NULL date) across several.
     """
-    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    writer_df = rebalanced(df, partition_by) if partition_by else df
     writer = writer_df.write.mode("overwrite").option("path", path).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
