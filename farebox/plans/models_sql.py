@@ -202,23 +202,3 @@ FROM (""" + _STAGED_CHECKS.format(table="staging_yellow_trips", staged="staged_y
          (SELECT count(*) FROM fact_trips_monthly WHERE revenue_monthly_total_amount IS NULL)
 )"""
 
-_TREND = """
-trend AS (
-    SELECT year, month, CAST(sum(total_monthly_trips) AS BIGINT) AS trips, sum(revenue_monthly_fare) AS fares
-    FROM fact_trips_monthly GROUP BY year, month)"""
-
-DEMAND_TREND_SQL = TRIP_MODELS_SQL.rstrip() + "," + _TREND + """
-SELECT year, month, trips, fares, CAST(rank() OVER (ORDER BY trips) AS INTEGER) AS trip_rank,
-       rank() OVER (ORDER BY trips) = 1 AS is_lowest
-FROM trend"""
-
-YOY_CHANGE_SQL = TRIP_MODELS_SQL.rstrip() + "," + _TREND + """
-SELECT c.year, c.month, c.trips, c.fares, p.trips AS prev_trips, p.fares AS prev_fares,
-       CASE WHEN p.trips IS NULL OR p.trips = 0 THEN NULL ELSE c.trips / p.trips - 1 END AS trips_change,
-       CASE WHEN p.fares IS NULL OR p.fares = 0 THEN NULL ELSE c.fares / p.fares - 1 END AS fares_change
-FROM trend c LEFT JOIN trend p ON p.year = c.year - 1 AND p.month = c.month"""
-
-ROUTE_SHARE_SQL = TRIP_MODELS_SQL + """
-SELECT pickup_borough, dropoff_borough, count(*) AS trips,
-       count(*) / (SELECT count(*) FROM fact_trips) AS share
-FROM fact_trips GROUP BY pickup_borough, dropoff_borough"""

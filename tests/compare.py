@@ -21,7 +21,7 @@ def _norm(v, digits: int):
     if isinstance(v, datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, date):
-        return v
+        return datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v
