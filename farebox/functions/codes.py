@@ -49,3 +49,18 @@ def decode_codes(code: Column, mapping: Mapping[int, str], default: str = UNKNOW
     """Return the label of an integer code, or ``default`` for unmapped codes and NULL."""
     lookup = F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in mapping.items()))
     return F.coalesce(F.try_element_at(lookup, code), F.lit(default))
+
+
+def rate_code_label(code: Column) -> Column:
+    """RatecodeID (as int) to its label."""
+    return decode_codes(code, RATE_CODES)
+
+
+def payment_type_label(code: Column) -> Column:
+    """payment_type code (as int) to its label; code 5 and unmapped codes both read 'Unknown'."""
+    return decode_codes(code, PAYMENT_TYPES)
+
+
+def trip_type_label(code: Column) -> Column:
+    """Green trip_type code (as int) to its label."""
+    return decode_codes(code, TRIP_TYPES)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions.codes import UNKNOWN, decode_codes
-from farebox.services import DICTIONARIES, FLOAT, INT, TEXT, TIME, Service
+from farebox.functions.codes import UNKNOWN
+from farebox.services import DECODERS, FLOAT, INT, TEXT, TIME, Service
 from farebox.sources.raw import file_month, file_year
 
 
@@ -68,6 +68,16 @@ def fill_zero(c: Column) -> Column:
     return F.when(c.isNull() | F.isnan(c), F.lit(0.0).cast("float")).otherwise(c)
 
 
+def fill_flag(c: Column) -> Column:
+    """A NULL store-and-forward flag becomes 'Unknown'."""
+    return F.coalesce(c, F.lit(UNKNOWN))
+
+
+def stamp_period(source_file: Column) -> tuple[Column, Column]:
+    """Integer year and month of the file a row arrived in."""
+    return file_year(source_file).alias("year"), file_month(source_file).alias("month")
+
+
 def clean_trips(raw: DataFrame, svc: Service, source: str | None = None) -> DataFrame:
     """Clean raw trip rows of one layout.
 
@@ -77,21 +87,17 @@ def clean_trips(raw: DataFrame, svc: Service, source: str | None = None) -> Data
     require_columns(raw, svc, source or f"{svc.name} trips")
     exprs = align_types(raw, svc)
     for col, dictionary in svc.decoded:
-        exprs[col] = decode_codes(exprs[col], DICTIONARIES[dictionary])
+        exprs[col] = DECODERS[dictionary](exprs[col])
     for col in svc.zero_filled:
         exprs[col] = fill_zero(exprs[col])
-    exprs["store_and_fwd_flag"] = F.coalesce(exprs["store_and_fwd_flag"], F.lit(UNKNOWN))
-    rate_code = decode_codes(exprs.pop("RatecodeID"), DICTIONARIES["rate_code"])
+    exprs["store_and_fwd_flag"] = fill_flag(exprs["store_and_fwd_flag"])
+    rate_code = DECODERS["rate_code"](exprs.pop("RatecodeID"))
 
     required = {c.lower() for c, _ in svc.raw_columns} | {"source_file"}
     extras = [c for c in raw.columns if c.lower() not in required]
     selected = [exprs[c].alias(c) for c, _ in svc.raw_columns if c != "RatecodeID"]
     selected += [F.col(f"`{c}`") for c in extras]
-    selected += [
-        file_year(F.col("source_file")).alias("year"),
-        file_month(F.col("source_file")).alias("month"),
-        rate_code.alias("rate_code"),
-    ]
+    selected += [*stamp_period(F.col("source_file")), rate_code.alias("rate_code")]
     return raw.select(*selected)
 
 

@@ -8,7 +8,7 @@ where adaptive execution splits skewed zones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.time import within
@@ -39,16 +39,20 @@ MONTHLY_SUMS = (
 MONTHLY_KEYS = ("revenue_zone", "year", "month", "service_type")
 
 
-def dim_zones(staged_zones: DataFrame) -> DataFrame:
-    """Zones with a known borough; 'Boro' becomes 'Green' inside service_zone.
+def known_boroughs(zones: DataFrame) -> DataFrame:
+    """Zones whose borough is not 'Unknown'; a NULL borough fails the comparison and is dropped too."""
+    return zones.where(F.col("borough") != "Unknown")
 
-    A NULL borough is dropped too. Ids that occur in several rows all stay.
-    """
-    return staged_zones.where(F.col("borough") != "Unknown").select(
-        "id",
-        "borough",
-        "zone",
-        F.replace(F.col("service_zone"), F.lit("Boro"), F.lit("Green")).alias("service_zone"),
+
+def relabel_service_zone(service_zone: Column) -> Column:
+    """Every 'Boro' inside the service zone becomes 'Green' (case-sensitive): 'Boro Zone' -> 'Green Zone'."""
+    return F.replace(service_zone, F.lit("Boro"), F.lit("Green"))
+
+
+def dim_zones(staged_zones: DataFrame) -> DataFrame:
+    """Zones with a known borough, service zone relabelled. Ids that occur in several rows all stay."""
+    return known_boroughs(staged_zones).select(
+        "id", "borough", "zone", relabel_service_zone(F.col("service_zone")).alias("service_zone")
     )
 
 
@@ -61,14 +65,33 @@ def tag_service(staged: DataFrame, label: str) -> DataFrame:
     return staged.withColumn("service_type", F.lit(label))
 
 
-def valid_trips(trips: DataFrame) -> DataFrame:
-    """Dropoff strictly after pickup, both inside the file month (bounds inclusive); NULL times fail."""
+def positive_duration(trips: DataFrame) -> DataFrame:
+    """Trips whose dropoff is strictly after pickup; a NULL time fails."""
+    return trips.where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
+
+
+def within_file_month(trips: DataFrame) -> DataFrame:
+    """Trips with pickup and dropoff both inside the file month, bounds inclusive; a NULL time fails."""
     start, end = F.col("start_of_month"), F.col("end_of_month")
-    return trips.where(
-        (F.col("dropoff_datetime") > F.col("pickup_datetime"))
-        & within(F.col("pickup_datetime"), start, end)
-        & within(F.col("dropoff_datetime"), start, end)
-    )
+    return trips.where(within(F.col("pickup_datetime"), start, end) & within(F.col("dropoff_datetime"), start, end))
+
+
+def valid_trips(trips: DataFrame) -> DataFrame:
+    """Both validity rules of the fact."""
+    return within_file_month(positive_duration(trips))
+
+
+def union_services(*staged: DataFrame) -> DataFrame:
+    """Append tagged services by name, keeping every row: never deduplicated across services."""
+    out = staged[0]
+    for df in staged[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def select_fact_columns(df: DataFrame) -> DataFrame:
+    """The fact's columns in order; airport_fee and the month bounds are left out."""
+    return df.select(*FACT_COLUMNS)
 
 
 def join_zones(trips: DataFrame, dims: DataFrame) -> DataFrame:
@@ -89,8 +112,8 @@ def join_zones(trips: DataFrame, dims: DataFrame) -> DataFrame:
 
 def fact_trips(staged_yellow: DataFrame, staged_green: DataFrame, dims: DataFrame) -> DataFrame:
     """The trip fact: both services appended (never deduplicated together), valid trips, both zones."""
-    trips = tag_service(staged_yellow, "Yellow").unionByName(tag_service(staged_green, "Green"))
-    return join_zones(valid_trips(trips), small_side(dims)).select(*FACT_COLUMNS)
+    trips = union_services(tag_service(staged_yellow, "Yellow"), tag_service(staged_green, "Green"))
+    return select_fact_columns(join_zones(valid_trips(trips), small_side(dims)))
 
 
 def fact_trips_monthly(fact: DataFrame) -> DataFrame:

@@ -79,9 +79,14 @@ def with_trip_id(staged: DataFrame) -> DataFrame:
     return staged.select(trip_id(F.col("vendorid"), F.col("pickup_datetime")).alias("id"), *STAGED_COLUMNS[1:])
 
 
+def require_vendor(cleaned: DataFrame) -> DataFrame:
+    """Rows with a vendor; applied before deduplication."""
+    return cleaned.where(F.col("VendorID").isNotNull())
+
+
 def stage_trips(cleaned: DataFrame, svc: Service) -> DataFrame:
     """Staged trips of one service: vendor filter, deduplication, id, shared names."""
-    conformed = conform_columns(cleaned.where(F.col("VendorID").isNotNull()), svc)
+    conformed = conform_columns(require_vendor(cleaned), svc)
     return with_trip_id(first_per_key(conformed, DEDUPE_KEYS, survivor_order()))
 
 
@@ -93,7 +98,7 @@ def stage_trips_in_month(cleaned: DataFrame, svc: Service) -> DataFrame:
     shuffle changes no survivor. It removes NULL pickups (a hot key per
     vendor) and stray rows before deduplication, and lets month filters prune.
     """
-    conformed = conform_columns(cleaned.where(F.col("VendorID").isNotNull()), svc).where(in_own_month())
+    conformed = conform_columns(require_vendor(cleaned), svc).where(in_own_month())
     return with_trip_id(first_per_key(conformed, DEDUPE_KEYS, survivor_order()[1:]))
 
 

@@ -29,7 +29,7 @@ from farebox.operators.cleaning import clean_trips, clean_zones as order_zones,
 from farebox.plans.models import DEFAULT_FIRST, DEFAULT_LAST, TripModels, clean_service
 from farebox.services import GREEN, YELLOW, Service, service
 from farebox.sources import sinks
-from farebox.sources.raw import month_range, only_files, parse_month, scan_layouts
+from farebox.sources.raw import month_range, parse_month, scan_month
 from farebox.sources.zones import scan_zone_lookup
 from farebox.workspace import fresh_dir
 
@@ -70,10 +70,9 @@ def clean_month(spark: SparkSession, svc: Service | str, src_root: str, dest_roo
     """
     svc = service(svc) if isinstance(svc, str) else svc
     month = _month_text(file_date)
-    name = svc.file_name(month)
     parts = [
-        clean_trips(only_files(raw, [name]), svc, source=f"{src_root}/{table} ({name})")
-        for table, raw in scan_layouts(spark, src_root, svc)
+        clean_trips(raw, svc, source=f"{src_root}/{table} ({svc.file_name(month)})")
+        for table, raw in scan_month(spark, src_root, svc, month)
     ]
     sinks.overwrite_months(union_layouts(parts, svc), dest_root, [month])
     d = parse_month(month)
@@ -172,7 +171,7 @@ def build_marts(spark: SparkSession, out: str, target: str = "prod", fail_on_err
         staged_yellow, staged_green = dev_sample(m.staged_yellow), dev_sample(m.staged_green)
         m.__dict__["staged_zones"] = dev_sample_zones(m.staged_zones)
         for name, df in (("staging_yellow_trips", staged_yellow), ("staging_green_trips", staged_green), ("staging_zones", m.staged_zones)):
-            df.createOrReplaceTempView(f"{target}_{name}")
+            sinks.publish_view(df, name, target)
         dims = marts.dim_zones(m.staged_zones)
         fact = marts.fact_trips(staged_yellow, staged_green, dims)
     else:
@@ -349,7 +348,7 @@ def dev_sample_staging(spark: SparkSession, root: str) -> DataFrame:
         ("staging_green_trips", dev_sample(m.staged_green), F.col("id")),
         ("staging_zones", dev_sample_zones(m.staged_zones), F.col("id").cast("string")),
     ):
-        df.createOrReplaceTempView(f"dev_{name}")
+        sinks.publish_view(df, name, "dev")
         order = [F.col("id").asc_nulls_last()] + (
             [F.col(c).asc_nulls_last() for c in ("borough", "zone", "service_zone")] if name == "staging_zones" else []
         )

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from farebox.functions.codes import PAYMENT_TYPES, RATE_CODES, TRIP_TYPES
+from farebox.functions.codes import payment_type_label, rate_code_label, trip_type_label
 
 # Cleaned column kinds: how a raw column is coerced.
 INT = "int"
@@ -49,7 +49,8 @@ class Service:
         return f"{self.name}_tripdata_{month}.parquet"
 
 
-DICTIONARIES = {"rate_code": RATE_CODES, "payment_type": PAYMENT_TYPES, "trip_type": TRIP_TYPES}
+# Decoders by dictionary name, each a native map lookup defaulting to 'Unknown'.
+DECODERS = {"rate_code": rate_code_label, "payment_type": payment_type_label, "trip_type": trip_type_label}
 
 YELLOW = Service(
     name="yellow",

@@ -97,6 +97,12 @@ def month_range(first: str, last: str) -> list[str]:
     return out
 
 
+def scan_month(spark: SparkSession, root: str, svc: Service, month: str) -> list[tuple[str, DataFrame]]:
+    """The rows of one landed month file, from whichever layout holds it, each under its own schema."""
+    name = svc.file_name(month)
+    return [(table, only_files(df, [name])) for table, df in scan_layouts(spark, root, svc)]
+
+
 def only_files(df: DataFrame, names: list[str]) -> DataFrame:
     """Rows of the named files; an IN filter that reaches the Parquet scan."""
     return df.where(F.col("source_file").isin(names))

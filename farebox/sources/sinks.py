@@ -109,6 +109,18 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: list[str] |
     writer.saveAsTable(name)
 
 
+def publish_view(df: DataFrame, name: str, target: str) -> str:
+    """Expose a lazy DataFrame to SQL as ``<target>_<name>``, one namespace per target; returns the view name."""
+    view = f"{target}_{name}"
+    df.createOrReplaceTempView(view)
+    return view
+
+
+def scan_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """All files of a cleaned dataset as one table, with year/month partition folders discovered."""
+    return spark.read.parquet(root)
+
+
 def count_rows_months(df: DataFrame) -> DataFrame:
     """Rows and distinct (year, month) pairs of a table; months is 0 without those columns."""
     if "year" in df.columns and "month" in df.columns:
