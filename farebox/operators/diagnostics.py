@@ -90,15 +90,7 @@ def classify_rows(cleaned: DataFrame, svc: Service, dims: DataFrame) -> DataFram
     checked = matched.join(pu, F.col("pickup_locationid") == F.col("_pu"), "left").join(
         do, F.col("dropoff_locationid") == F.col("_do"), "left"
     )
-    start, end = F.col("start_of_month"), F.col("end_of_month")
-    p, d = F.col("pickup_datetime"), F.col("dropoff_datetime")
-    outcome = (
-        F.when(F.col("_pu").isNull(), "pickup_zone")
-        .when(F.col("_do").isNull(), "dropoff_zone")
-        .when(p.isNull() | d.isNull() | (d <= p), "bad_duration")
-        .when((p < start) | (p > end) | (d < start) | (d > end), "outside_month")
-        .otherwise("kept")
-    )
+    outcome = _survivor_outcome()
     entries = F.when(
         F.col("_survivor"),
         F.array(
@@ -110,22 +102,72 @@ def classify_rows(cleaned: DataFrame, svc: Service, dims: DataFrame) -> DataFram
     return classified.unionByName(no_vendor).withColumn("service_type", F.lit(svc.label))
 
 
-def rejected_rows(classified: DataFrame) -> DataFrame:
-    """One row per rejected cleaned row: distinct rows expanded by their copy count."""
-    rejected = classified.where(F.col("reason") != "kept")
-    expanded = rejected.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-    return expanded.select(*REJECT_COLUMNS, "reason")
+def _survivor_outcome() -> Column:
+    """First rule a staged survivor fails after the zone lookups, or 'kept'."""
+    start, end = F.col("start_of_month"), F.col("end_of_month")
+    p, d = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    return (
+        F.when(F.col("_pu").isNull(), "pickup_zone")
+        .when(F.col("_do").isNull(), "dropoff_zone")
+        .when(p.isNull() | d.isNull() | (d <= p), "bad_duration")
+        .when((p < start) | (p > end) | (d < start) | (d > end), "outside_month")
+        .otherwise("kept")
+    )
+
+
+def outcome_counts(cleaned: DataFrame, svc: Service, dims: DataFrame) -> DataFrame:
+    """Cleaned rows per file month and outcome, without listing rows.
+
+    Survivors are classified one by one; every other row with a vendor is a
+    duplicate, so duplicates per month are the month's rows with a vendor
+    minus the survivors filed in it. One deduplication shuffle per service.
+    """
+    per_month = cleaned.groupBy("year", "month").agg(
+        F.count_if(F.col("VendorID").isNull()).alias("no_vendor"),
+        F.count_if(F.col("VendorID").isNotNull()).alias("_with_vendor"),
+    )
+    survivors = first_per_key(
+        staging.conform_columns(staging.require_vendor(cleaned), svc), staging.DEDUPE_KEYS, staging.survivor_order()
+    )
+    ids = small_side(dims.where(F.col("id").isNotNull()).select("id").distinct())
+    checked = survivors.join(ids.select(F.col("id").alias("_pu")), F.col("pickup_locationid") == F.col("_pu"), "left").join(
+        ids.select(F.col("id").alias("_do")), F.col("dropoff_locationid") == F.col("_do"), "left"
+    )
+    reasons = checked.groupBy("year", "month", _survivor_outcome().alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+    kept_or_failed = reasons.groupBy("year", "month").agg(F.sum("rows").alias("_survivors"))
+    counted = per_month.join(kept_or_failed, ["year", "month"], "left").select(
+        "year",
+        "month",
+        F.inline(
+            F.array(
+                F.struct(F.lit("no_vendor").alias("reason"), F.col("no_vendor").alias("rows")),
+                F.struct(
+                    F.lit("duplicate").alias("reason"),
+                    (F.col("_with_vendor") - F.coalesce(F.col("_survivors"), F.lit(0))).alias("rows"),
+                ),
+            )
+        ),
+    )
+    out = reasons.unionByName(counted).where(F.col("rows") > 0)
+    return out.withColumn("service_type", F.lit(svc.label))
 
 
-def rejection_summary(classified: DataFrame) -> DataFrame:
-    """Rows per service, file month and outcome, with the share of the month's cleaned rows."""
-    counts = classified.groupBy("service_type", "year", "month", "reason").agg(F.sum("copies").alias("rows"))
+def summarize_outcomes(counts: DataFrame) -> DataFrame:
+    """Add each outcome's share of the service-month's cleaned rows."""
+    counts = counts.withColumn("rows", F.col("rows").cast("bigint"))
     monthly = counts.groupBy("service_type", "year", "month").agg(F.sum("rows").alias("_all"))
     return counts.join(monthly, ["service_type", "year", "month"]).select(
         "service_type", "year", "month", "reason", "rows", (F.col("rows") / F.col("_all")).alias("share")
     )
 
 
+def rejected_rows(classified: DataFrame) -> DataFrame:
+    """One row per rejected cleaned row: distinct rows expanded by their copy count."""
+    rejected = classified.where(F.col("reason") != "kept")
+    expanded = rejected.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+    return expanded.select(*REJECT_COLUMNS, "reason")
+
+
 def total_amount_mismatch(staged: DataFrame, label: str) -> DataFrame:
     """Per file month, how often the total differs from the sum of its parts by more than half a cent."""
     parts = [

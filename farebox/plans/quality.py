@@ -149,7 +149,11 @@ def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows per service, file month and outcome (kept or first failed rule)."""
-    return diagnostics.rejection_summary(_classified(TripModels(spark, root)))
+    m = TripModels(spark, root)
+    counts = diagnostics.outcome_counts(m.cleaned_yellow, YELLOW, m.dim_zones).unionByName(
+        diagnostics.outcome_counts(m.cleaned_green, GREEN, m.dim_zones)
+    )
+    return diagnostics.summarize_outcomes(counts)
 
 
 def total_amount_mismatch(spark: SparkSession, root: str) -> DataFrame:
