@@ -367,3 +367,21 @@ def vendor_monthly_summary(fact: DataFrame) -> DataFrame:
         F.avg("trip_distance").alias("avg_distance"),
         F.avg(minutes).alias("avg_minutes"),
     )
+
+
+def congestion_surcharge_coverage(fact: DataFrame) -> DataFrame:
+    """Share of trips charged the congestion surcharge per file month, service and pickup borough.
+
+    ``charged`` counts trips with a positive surcharge; ``avg_charged`` is the
+    mean surcharge over those trips, NULL when there are none.
+    """
+    charged = F.col("congestion_surcharge") > 0
+    out = fact.groupBy("year", "month", "service_type", "pickup_borough").agg(
+        _count().alias("trips"),
+        F.count_if(charged).alias("charged"),
+        F.avg(F.when(charged, F.col("congestion_surcharge"))).alias("avg_charged"),
+    )
+    return out.select(
+        "year", "month", "service_type", "pickup_borough", "trips", "charged",
+        (F.col("charged") / F.col("trips")).alias("share"), "avg_charged",
+    )

@@ -142,3 +142,8 @@ def zone_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Pickups, dropoffs, net inflow and pickup revenue per dimension zone."""
     m = TripModels(spark, root)
     return analysis.zone_activity_summary(m.dim_zones, m.fact)
+
+
+def congestion_surcharge_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of fact trips charged the congestion surcharge per file month, service and pickup borough."""
+    return analysis.congestion_surcharge_coverage(TripModels(spark, root).fact)

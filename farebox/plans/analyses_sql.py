@@ -205,3 +205,10 @@ ROUTE_SHARE_SQL = TRIP_MODELS_SQL + """
 SELECT pickup_borough, dropoff_borough, count(*) AS trips,
        count(*) / (SELECT count(*) FROM fact_trips) AS share
 FROM fact_trips GROUP BY pickup_borough, dropoff_borough"""
+
+CONGESTION_SURCHARGE_COVERAGE_SQL = TRIP_MODELS_SQL + """
+SELECT year, month, service_type, pickup_borough, count(*) AS trips,
+       count(*) FILTER (WHERE congestion_surcharge > 0) AS charged,
+       count(*) FILTER (WHERE congestion_surcharge > 0) / count(*) AS share,
+       avg(congestion_surcharge) FILTER (WHERE congestion_surcharge > 0) AS avg_charged
+FROM fact_trips GROUP BY year, month, service_type, pickup_borough"""

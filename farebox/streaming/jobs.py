@@ -219,7 +219,7 @@ def stream_clean_green(spark: SparkSession, root: str) -> DataFrame:
     return stream_clean(spark, root, GREEN, f"{out}/cleaned/green", f"{out}/_checkpoints/clean_green")
 
 
-def _cleaned_streams(spark: SparkSession, root: str, out: str) -> dict[Service, DataFrame]:
+def cleaned_dataset_streams(spark: SparkSession, root: str, out: str) -> dict[Service, DataFrame]:
     """Backfill both services into ``out``, then read the cleaned datasets back as streams."""
     streams = {}
     for svc in (YELLOW, GREEN):
@@ -232,13 +232,13 @@ def _cleaned_streams(spark: SparkSession, root: str, out: str) -> dict[Service,
 def stream_dedupe_trips(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicate streamed cleaned trips per service, vendor and pickup time."""
     out = fresh_dir(spark, "stream_dedupe_trips")
-    return stream_dedupe(spark, _cleaned_streams(spark, root, out), f"{out}/deduped", f"{out}/_checkpoints/dedupe")
+    return stream_dedupe(spark, cleaned_dataset_streams(spark, root, out), f"{out}/deduped", f"{out}/_checkpoints/dedupe")
 
 
 def stream_hourly_zone_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly pickup counts per zone and service over streamed cleaned trips."""
     out = fresh_dir(spark, "stream_hourly_zone_counts")
-    return stream_hourly_counts(spark, _cleaned_streams(spark, root, out), f"{out}/hourly", f"{out}/_checkpoints/hourly")
+    return stream_hourly_counts(spark, cleaned_dataset_streams(spark, root, out), f"{out}/hourly", f"{out}/_checkpoints/hourly")
 
 
 def stream_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:

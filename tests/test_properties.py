@@ -131,3 +131,45 @@ def test_streamed_cleaning_equals_backfill_and_survives_restart(spark, sf001):
     again = streaming.stream_clean(spark, sf001, streaming.YELLOW, dest, ck)  # restart: nothing new arrives
     assert again.count() == first
     assert_same_rows(again, pipeline.backfill_yellow(spark, sf001).toPandas())
+
+
+def test_stream_dedupe_emits_each_key_once_across_restarts(spark, sf001):
+    out = new_root()
+    dest, ck = os.path.join(out, "deduped"), os.path.join(out, "ck")
+    first = streaming.stream_dedupe(spark, streaming.cleaned_dataset_streams(spark, sf001, out), dest, ck)
+    n = first.count()
+    again = streaming.stream_dedupe(spark, streaming.cleaned_dataset_streams(spark, sf001, out), dest, ck)
+    assert again.count() == n
+    keys = again.groupBy("service_type", "vendorid", "pickup_datetime").count()
+    assert keys.where("count > 1").count() == 0
+    from farebox.plans.models import TripModels
+
+    m = TripModels(spark, sf001)
+    expected = (
+        m.cleaned_yellow.where("VendorID IS NOT NULL").select("VendorID", "tpep_pickup_datetime").distinct().count()
+        + m.cleaned_green.where("VendorID IS NOT NULL").select("VendorID", "lpep_pickup_datetime").distinct().count()
+    )
+    assert keys.count() == expected
+
+
+def test_stream_hourly_counts_equal_batch(spark, sf001):
+    from farebox.plans.models import TripModels
+
+    got = streaming.stream_hourly_zone_counts(spark, sf001)
+    m = TripModels(spark, sf001)
+    parts = []
+    for label, df, p in (("Yellow", m.cleaned_yellow, "tpep_pickup_datetime"), ("Green", m.cleaned_green, "lpep_pickup_datetime")):
+        hour = F.date_trunc("hour", F.col(p))
+        parts.append(
+            df.where(F.col(p).isNotNull())
+            .groupBy(hour.alias("window_start"), F.lit(label).alias("service_type"), F.col("PULocationID").alias("pickup_locationid"))
+            .count()
+            .select(
+                F.col("window_start").cast("timestamp_ntz").alias("window_start"),
+                (F.col("window_start").cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                "service_type",
+                "pickup_locationid",
+                F.col("count").alias("trips"),
+            )
+        )
+    assert_same_rows(got, parts[0].unionByName(parts[1]).toPandas())

@@ -36,6 +36,7 @@ CASES = {
     "fare_per_mile_by_zone": (analyses.fare_per_mile_by_zone, A.FARE_PER_MILE_BY_ZONE_SQL),
     "revenue_ytd_running": (analyses.revenue_ytd_running, A.REVENUE_YTD_RUNNING_SQL),
     "trips_moving_average": (analyses.trips_moving_average, A.TRIPS_MOVING_AVERAGE_SQL),
+    "congestion_surcharge_coverage": (analyses.congestion_surcharge_coverage, A.CONGESTION_SURCHARGE_COVERAGE_SQL),
     "quality_report": (quality.quality_report, M.QUALITY_REPORT_SQL),
     "check_unique_ids": (quality.check_unique_ids, Q.CHECK_UNIQUE_IDS_SQL),
     "check_not_null": (quality.check_not_null, Q.CHECK_NOT_NULL_SQL),
