@@ -19,6 +19,24 @@ def month_end(year: Column, month: Column) -> Column:
     return month_start(year, month) + F.expr("INTERVAL 1 MONTH") - F.expr("INTERVAL 1 SECOND")
 
 
+def in_month(ts: Column, year: Column, month: Column) -> Column:
+    """True when ``ts`` lies in [month start, last day 23:59:59] of (year, month); NULL for a NULL time.
+
+    Equal to ``within(ts, month_start(year, month), month_end(year, month))``
+    but built from field extraction only: the calendar month must match, and
+    the instant must not fall in the fraction of a second after 23:59:59 on the
+    month's last day. The costly checks sit behind ones that are rarely true.
+    """
+    past_end = (
+        (F.hour(ts) == 23)
+        & (F.minute(ts) == 59)
+        & (F.second(ts) == 59)
+        & (F.date_trunc("second", ts) != ts)
+        & (F.dayofmonth(ts) == F.dayofmonth(F.last_day(ts)))
+    )
+    return (F.year(ts) == year) & (F.month(ts) == month) & ~past_end
+
+
 def within(ts: Column, start: Column, end: Column) -> Column:
     """True when ``start <= ts <= end``; NULL when any side is NULL."""
     return (ts >= start) & (ts <= end)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.time import within
+from farebox.functions.time import in_month
 
 # Largest dimension, in rows, that is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -71,9 +71,9 @@ def positive_duration(trips: DataFrame) -> DataFrame:
 
 
 def within_file_month(trips: DataFrame) -> DataFrame:
-    """Trips with pickup and dropoff both inside the file month, bounds inclusive; a NULL time fails."""
-    start, end = F.col("start_of_month"), F.col("end_of_month")
-    return trips.where(within(F.col("pickup_datetime"), start, end) & within(F.col("dropoff_datetime"), start, end))
+    """Trips with pickup and dropoff both between start_of_month and end_of_month inclusive; a NULL time fails."""
+    year, month = F.col("year"), F.col("month")
+    return trips.where(in_month(F.col("pickup_datetime"), year, month) & in_month(F.col("dropoff_datetime"), year, month))
 
 
 def valid_trips(trips: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.keys import trip_id
-from farebox.functions.time import month_end, month_start, within
+from farebox.functions.time import in_month, month_end, month_start
 from farebox.operators.dedupe import first_per_key
 from farebox.services import Service
 
@@ -62,15 +62,19 @@ def conform_columns(cleaned: DataFrame, svc: Service) -> DataFrame:
 
 
 def in_own_month(pickup: Column | None = None) -> Column:
-    """Pickup inside its row's file month, bounds inclusive; NULL counts as false."""
+    """Pickup between its row's start_of_month and end_of_month, inclusive; NULL counts as false."""
     pickup = F.col("pickup_datetime") if pickup is None else pickup
-    return F.coalesce(within(pickup, F.col("start_of_month"), F.col("end_of_month")), F.lit(False))
+    return F.coalesce(in_month(pickup, F.col("year"), F.col("month")), F.lit(False))
 
 
 def survivor_order() -> list[Column]:
-    """Total order that picks the surviving row of a vendor and pickup time."""
+    """Total order that picks the surviving row of a vendor and pickup time.
+
+    The month bounds are left out of the sort keys: they are functions of year
+    and month, which come before them, so they never break a tie.
+    """
     order = [F.when(in_own_month(), 0).otherwise(1).asc(), F.col("dropoff_datetime").asc_nulls_last()]
-    skip = {"id", "vendorid", "pickup_datetime", "dropoff_datetime"}
+    skip = {"id", "vendorid", "pickup_datetime", "dropoff_datetime", "start_of_month", "end_of_month"}
     order += [F.col(c).asc_nulls_last() for c in STAGED_COLUMNS if c not in skip]
     return order
 
