@@ -56,9 +56,20 @@ def dim_zones(staged_zones: DataFrame) -> DataFrame:
     )
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be at most ``max_rows``."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, known_small: bool | None = None) -> DataFrame:
+    """Broadcast hint for a side whose row count is checked to be bounded.
+
+    ``known_small`` passes a check already made on a superset (for example the
+    zone lookup, of which every zone frame is a subset); otherwise the rows are
+    counted here. Past the bound, the join is left to a shuffle.
+    """
+    small = is_small(df) if known_small is None else known_small
+    return F.broadcast(df) if small else df
 
 
 def tag_service(staged: DataFrame, label: str) -> DataFrame:
@@ -110,10 +121,12 @@ def join_zones(trips: DataFrame, dims: DataFrame) -> DataFrame:
     return joined.join(drop, F.col("dropoff_locationid") == F.col("_do_id"), "inner")
 
 
-def fact_trips(staged_yellow: DataFrame, staged_green: DataFrame, dims: DataFrame) -> DataFrame:
+def fact_trips(
+    staged_yellow: DataFrame, staged_green: DataFrame, dims: DataFrame, dims_small: bool | None = None
+) -> DataFrame:
     """The trip fact: both services appended (never deduplicated together), valid trips, both zones."""
     trips = union_services(tag_service(staged_yellow, "Yellow"), tag_service(staged_green, "Green"))
-    return select_fact_columns(join_zones(valid_trips(trips), small_side(dims)))
+    return select_fact_columns(join_zones(valid_trips(trips), small_side(dims, dims_small)))
 
 
 def fact_trips_monthly(fact: DataFrame) -> DataFrame:

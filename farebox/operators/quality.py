@@ -32,9 +32,9 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
 
-def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
+def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str, parent_small: bool | None = None) -> DataFrame:
     """Child rows whose non-null ``col`` matches no non-null parent ``key``."""
-    keys = small_side(parent.where(F.col(key).isNotNull()).select(F.col(key).alias("_parent_key")).distinct())
+    keys = small_side(parent.where(F.col(key).isNotNull()).select(F.col(key).alias("_parent_key")).distinct(), parent_small)
     return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
 
 
@@ -42,9 +42,9 @@ def _status(failures: Column, severity: Column) -> Column:
     return F.when(failures == 0, F.lit("pass")).otherwise(severity)
 
 
-def staged_table_checks(staged: DataFrame, table: str, zones: DataFrame) -> DataFrame:
+def staged_table_checks(staged: DataFrame, table: str, zones: DataFrame, zones_small: bool | None = None) -> DataFrame:
     """The six warn-level checks of one staged trip table, one row each."""
-    ids = small_side(zones.where(F.col("id").isNotNull()).select(F.col("id").alias("_zid")).distinct())
+    ids = small_side(zones.where(F.col("id").isNotNull()).select(F.col("id").alias("_zid")).distinct(), zones_small)
     pu = ids.select(F.col("_zid").alias("_pu_zid"))
     do = ids.select(F.col("_zid").alias("_do_zid"))
     flagged = (
@@ -104,11 +104,13 @@ def monthly_total_check(monthly: DataFrame, table: str = "fact_trips_monthly") -
     )
 
 
-def quality_report(staged_yellow: DataFrame, staged_green: DataFrame, staged_zones: DataFrame, monthly: DataFrame) -> DataFrame:
+def quality_report(
+    staged_yellow: DataFrame, staged_green: DataFrame, staged_zones: DataFrame, monthly: DataFrame, zones_small: bool | None = None
+) -> DataFrame:
     """The thirteen declared checks, one row per check."""
     return (
-        staged_table_checks(staged_yellow, "staging_yellow_trips", staged_zones)
-        .unionByName(staged_table_checks(staged_green, "staging_green_trips", staged_zones))
+        staged_table_checks(staged_yellow, "staging_yellow_trips", staged_zones, zones_small)
+        .unionByName(staged_table_checks(staged_green, "staging_green_trips", staged_zones, zones_small))
         .unionByName(monthly_total_check(monthly))
     )
 

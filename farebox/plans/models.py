@@ -78,6 +78,11 @@ class TripModels:
     def staged_green_in_month(self) -> DataFrame:
         return staging.stage_trips_in_month(self.cleaned_green, GREEN)
 
+    @cached_property
+    def zones_small(self) -> bool:
+        """One row-count check of the cleaned zones; every zone frame derived from them is a subset."""
+        return marts.is_small(self.zones)
+
     @cached_property
     def staged_zones(self) -> DataFrame:
         return staging.stage_zones(self.zones)
@@ -97,7 +102,7 @@ class TripModels:
     @cached_property
     def fact(self) -> DataFrame:
         """The trip fact, built from in-month survivors only (same rows, smaller shuffle)."""
-        return marts.fact_trips(self.staged_yellow_in_month, self.staged_green_in_month, self.dim_zones)
+        return marts.fact_trips(self.staged_yellow_in_month, self.staged_green_in_month, self.dim_zones, self.zones_small)
 
     @cached_property
     def monthly(self) -> DataFrame:

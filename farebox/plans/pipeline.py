@@ -142,7 +142,9 @@ def _write_report(spark: SparkSession, out: str, report: DataFrame) -> DataFrame
 def run_checks(spark: SparkSession, out: str, models: TripModels, staged_yellow: DataFrame, staged_green: DataFrame, fail_on_error: bool) -> DataFrame:
     """Evaluate the checks over the published tables, write the report, then enforce errors."""
     monthly = spark.read.parquet(mart_path(out, "fact_trips_monthly"))
-    report = _write_report(spark, out, quality.quality_report(staged_yellow, staged_green, models.staged_zones, monthly))
+    report = _write_report(
+        spark, out, quality.quality_report(staged_yellow, staged_green, models.staged_zones, monthly, models.zones_small)
+    )
     if fail_on_error:
         quality.enforce(report.where(F.col("severity") == quality.ERROR).collect())  # at most one row per check
     return report
@@ -173,7 +175,7 @@ def build_marts(spark: SparkSession, out: str, target: str = "prod", fail_on_err
         for name, df in (("staging_yellow_trips", staged_yellow), ("staging_green_trips", staged_green), ("staging_zones", m.staged_zones)):
             sinks.publish_view(df, name, target)
         dims = marts.dim_zones(m.staged_zones)
-        fact = marts.fact_trips(staged_yellow, staged_green, dims)
+        fact = marts.fact_trips(staged_yellow, staged_green, dims, m.zones_small)
     else:
         staged_yellow, staged_green = m.staged_yellow, m.staged_green
         dims = m.dim_zones
@@ -258,8 +260,8 @@ def full_rebuild_job(spark: SparkSession, src_root: str, out: str, fail_on_error
 def quarantine_rejects(spark: SparkSession, out: str) -> DataFrame:
     """Write every cleaned row that misses the fact, with its reason, partitioned by service and month."""
     m = _cleaned_models(spark, out)
-    classified = diagnostics.classify_rows(m.cleaned_yellow, YELLOW, m.dim_zones).unionByName(
-        diagnostics.classify_rows(m.cleaned_green, GREEN, m.dim_zones)
+    classified = diagnostics.classify_rows(m.cleaned_yellow, YELLOW, m.dim_zones, m.zones_small).unionByName(
+        diagnostics.classify_rows(m.cleaned_green, GREEN, m.dim_zones, m.zones_small)
     )
     path = f"{out}/quarantine/rejected_trips"
     diagnostics.rejected_rows(classified).write.mode("overwrite").partitionBy("service_type", "year", "month").parquet(path)

@@ -62,7 +62,7 @@ def check_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
         staged = getattr(m, attr)
         for col in ("pickup_locationid", "dropoff_locationid"):
             parts.append(
-                quality.check_relationship(staged, col, m.staged_zones, "id").select(
+                quality.check_relationship(staged, col, m.staged_zones, "id", m.zones_small).select(
                     F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), "id", F.col(col).alias("value")
                 )
             )
@@ -75,7 +75,7 @@ def check_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The thirteen declared checks with failures and status."""
     m = TripModels(spark, root)
-    return quality.quality_report(m.staged_yellow, m.staged_green, m.staged_zones, m.monthly)
+    return quality.quality_report(m.staged_yellow, m.staged_green, m.staged_zones, m.monthly, m.zones_small)
 
 
 def duplicate_trip_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -137,8 +137,8 @@ def late_trip_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _classified(m: TripModels) -> DataFrame:
-    return diagnostics.classify_rows(m.cleaned_yellow, YELLOW, m.dim_zones).unionByName(
-        diagnostics.classify_rows(m.cleaned_green, GREEN, m.dim_zones)
+    return diagnostics.classify_rows(m.cleaned_yellow, YELLOW, m.dim_zones, m.zones_small).unionByName(
+        diagnostics.classify_rows(m.cleaned_green, GREEN, m.dim_zones, m.zones_small)
     )
 
 
@@ -150,8 +150,8 @@ def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows per service, file month and outcome (kept or first failed rule)."""
     m = TripModels(spark, root)
-    counts = diagnostics.outcome_counts(m.cleaned_yellow, YELLOW, m.dim_zones).unionByName(
-        diagnostics.outcome_counts(m.cleaned_green, GREEN, m.dim_zones)
+    counts = diagnostics.outcome_counts(m.cleaned_yellow, YELLOW, m.dim_zones, m.zones_small).unionByName(
+        diagnostics.outcome_counts(m.cleaned_green, GREEN, m.dim_zones, m.zones_small)
     )
     return diagnostics.summarize_outcomes(counts)
 
