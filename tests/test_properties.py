@@ -173,3 +173,27 @@ def test_stream_hourly_counts_equal_batch(spark, sf001):
             )
         )
     assert_same_rows(got, parts[0].unionByName(parts[1]).toPandas())
+
+
+def test_refresh_of_an_emptied_month_drops_its_old_rows(spark, sf001):
+    out = new_root()
+    for svc in ("yellow", "green"):
+        pipeline.backfill(spark, svc, sf001, pipeline.cleaned_path(out, svc))
+    pipeline.clean_zones_snapshot(spark, sf001, pipeline.cleaned_path(out, "zones"))
+    pipeline.refresh_months(spark, out, "2019-01", "2021-12")
+    # A landing root derived from the sample without the yellow file of 2019-03.
+    reduced = new_root()
+    for table in ("yellow_tripdata", "yellow_tripdata_recent", "green_tripdata", "zone_lookup"):
+        df = spark.read.parquet(os.path.join(sf001, f"{table}.parquet"))
+        if table == "yellow_tripdata":
+            df = df.where(F.col("source_file") != "yellow_tripdata_2019-03.parquet")
+        df.write.parquet(os.path.join(reduced, f"{table}.parquet"))
+    pipeline.backfill(spark, "yellow", reduced, pipeline.cleaned_path(out, "yellow"), "2019-03", "2019-03")
+    refreshed = pipeline.refresh_months(spark, out, "2019-03", "2019-03")
+    assert refreshed.where("service_type = 'Yellow'").count() == 0
+    want = marts.fact_trips(spark, reduced).where("year = 2019 AND month = 3")
+    assert_same_rows(refreshed, want.toPandas())
+    monthly = spark.read.parquet(pipeline.mart_path(out, "fact_trips_monthly")).where("year = 2019 AND month = 3")
+    assert monthly.where("service_type = 'Yellow'").count() == 0
+    other = spark.read.parquet(pipeline.mart_path(out, "fact_trips")).where("year = 2019 AND month = 4 AND service_type = 'Yellow'")
+    assert other.count() > 0
