@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.codes import AIRPORT_RATE_CODES
 from farebox.functions.time import minutes_between
+from farebox.operators.marts import small_side
 
 
 def _count() -> Column:
@@ -188,19 +189,49 @@ def route_tips(fact: DataFrame) -> DataFrame:
 def trip_duration_percentiles(fact: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile, and the maximum, of minutes per route.
 
-    Durations are first counted per distinct value, so the per-route ordering
-    works on distinct durations (bounded by the month's length), not on trips.
+    Two bounded passes instead of ordering a route's trips in one task:
+    durations are counted per whole second (a fact trip lasts less than a
+    month, so a route has at most a month's seconds), a running count finds
+    the second that holds each target rank, and only the trips of those
+    seconds are counted per exact microsecond (at most a million values).
     """
-    minutes = minutes_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
-    counts = fact.groupBy(*ROUTE, minutes.alias("minutes")).agg(_count().alias("_n"))
-    w = Window.partitionBy(*ROUTE).orderBy("minutes").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(*ROUTE)
-    cum = counts.select("*", F.sum("_n").over(w).alias("_cum"), F.sum("_n").over(total).alias("_all"))
-    return cum.groupBy(*ROUTE).agg(
-        F.max("_all").cast("bigint").alias("trips"),
-        F.min(F.when(F.col("_cum") * 2 >= F.col("_all"), F.col("minutes"))).alias("p50_minutes"),
-        F.min(F.when(F.col("_cum") * 10 >= F.col("_all") * 9, F.col("minutes"))).alias("p90_minutes"),
-        F.max("minutes").alias("max_minutes"),
+    micros = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime"))
+    durations = fact.select(*ROUTE, micros.alias("us"), F.floor(micros / 1_000_000).alias("sec"))
+    seconds = durations.groupBy(*ROUTE, "sec").agg(_count().alias("n"), F.max("us").alias("max_us"))
+    running = Window.partitionBy(*ROUTE).orderBy("sec").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_route = Window.partitionBy(*ROUTE)
+    cum = seconds.select(
+        "*", F.sum("n").over(running).alias("cum"), F.sum("n").over(per_route).alias("trips"), F.max("max_us").over(per_route).alias("top_us")
+    )
+    # Nearest rank in integers: ceil(0.5 n) and ceil(0.9 n).
+    ranks = F.array(
+        F.struct(F.lit("p50").alias("q"), F.floor((F.col("trips") + 1) / 2).alias("r")),
+        F.struct(F.lit("p90").alias("q"), F.floor((F.col("trips") * 9 + 9) / 10).alias("r")),
+    )
+    targets = (
+        cum.select(*ROUTE, "sec", "n", "cum", F.explode(ranks).alias("t"))
+        .where((F.col("cum") - F.col("n") < F.col("t.r")) & (F.col("t.r") <= F.col("cum")))
+        .select(*ROUTE, "sec", F.col("t.q").alias("q"), (F.col("t.r") - (F.col("cum") - F.col("n"))).alias("k"))
+    )  # two rows per route: bounded by the borough pairs
+    fine = durations.join(small_side(targets), [*ROUTE, "sec"]).groupBy(*ROUTE, "q", "k", "us").agg(_count().alias("m"))
+    within = Window.partitionBy(*ROUTE, "q").orderBy("us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    picked = (
+        fine.select("*", F.sum("m").over(within).alias("c"))
+        .where(F.col("c") >= F.col("k"))
+        .groupBy(*ROUTE)
+        .agg(
+            F.min(F.when(F.col("q") == "p50", F.col("us"))).alias("p50_us"),
+            F.min(F.when(F.col("q") == "p90", F.col("us"))).alias("p90_us"),
+        )
+    )
+    totals = cum.groupBy(*ROUTE).agg(F.max("trips").alias("trips"), F.max("top_us").alias("top_us"))
+    minute = 60_000_000.0
+    return totals.join(picked, ROUTE, "left").select(
+        *ROUTE,
+        F.col("trips").cast("bigint").alias("trips"),
+        (F.col("p50_us") / minute).alias("p50_minutes"),
+        (F.col("p90_us") / minute).alias("p90_minutes"),
+        (F.col("top_us") / minute).alias("max_minutes"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farebox.operators.cleaning import MissingColumnError
 from farebox.plans import marts, pipeline
 from farebox.services import YELLOW
+from farebox.sources.zones import scan_zone_csv
 from tests.landing import new_root, ts, write_table
 
 LEGACY_DDL = (
@@ -115,3 +116,15 @@ def test_fractional_pickup_id_text(spark):
     write_table(spark, root, "zone_lookup", [("1", "Calder", "Ashby", "Yellow Zone")])
     staged = marts.staging_yellow_trips(spark, root).select("id", F.md5(F.lit("1-2019-01-10 10:00:00.25+00")).alias("want")).first()
     assert staged["id"] == staged["want"]
+
+
+def test_zone_csv_with_bad_id_and_plus_in_path(spark):
+    folder = os.path.join(new_root(), "taxi+_zone_lookup")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "taxi+_zone_lookup.csv"), "w", encoding="utf-8") as f:
+        f.write("LocationID,Borough,Zone,service_zone\n1,Calder,Ashby,Yellow Zone\nbad,Calder,Oddly,Boro Zone\n")
+        f.write("LocationID,Borough,Zone,service_zone\n2,,Nowhere,N/A\n")
+    rows = sorted(scan_zone_csv(spark, os.path.join(folder, "taxi+_zone_lookup.csv")).collect(), key=lambda r: repr(r))
+    assert [(r["id"], r["borough"], r["zone"]) for r in rows] == [
+        (1, "Calder", "Ashby"), (2, None, "Nowhere"), (None, "Borough", "Zone"), (None, "Calder", "Oddly"),
+    ]
