@@ -161,11 +161,33 @@ def summarize_outcomes(counts: DataFrame) -> DataFrame:
     )
 
 
+# Copies of one distinct row expanded by a single task at most.
+COPIES_PER_TASK = 1_000_000
+
+
+def expand_copies(df: DataFrame, copies: str = "copies", per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """One output row per copy of each input row.
+
+    Rows with few copies expand in place. A row with many copies (a verbatim
+    record repeated a huge number of times) is first split into chunks of
+    ``per_task`` copies, the chunks are spread across tasks, and each task
+    expands its chunks, so no task emits more than about ``per_task`` copies
+    of one row.
+    """
+    n = F.col(copies).cast("long")
+    few = df.where(n <= per_task).select("*", F.explode(F.sequence(F.lit(1).cast("long"), n)).alias("_copy"))
+    chunk_ids = F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / per_task).cast("long"))
+    chunks = df.where(n > per_task).select("*", F.explode(chunk_ids).alias("_chunk"))
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in df.columns], F.col("_chunk")))
+    first = F.col("_chunk") * per_task + 1
+    last = F.least(F.col("_chunk") * per_task + per_task, n)
+    many = spread.select(*df.columns, F.explode(F.sequence(first, last)).alias("_copy"))
+    return few.unionByName(many).drop("_copy")
+
+
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """One row per rejected cleaned row: distinct rows expanded by their copy count."""
-    rejected = classified.where(F.col("reason") != "kept")
-    expanded = rejected.select("*", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
-    return expanded.select(*REJECT_COLUMNS, "reason")
+    return expand_copies(classified.where(F.col("reason") != "kept")).select(*REJECT_COLUMNS, "reason")
 
 
 def total_amount_mismatch(staged: DataFrame, label: str) -> DataFrame:

@@ -197,3 +197,27 @@ def test_refresh_of_an_emptied_month_drops_its_old_rows(spark, sf001):
     assert monthly.where("service_type = 'Yellow'").count() == 0
     other = spark.read.parquet(pipeline.mart_path(out, "fact_trips")).where("year = 2019 AND month = 4 AND service_type = 'Yellow'")
     assert other.count() > 0
+
+
+def test_expand_copies_splits_large_groups(spark):
+    from farebox.operators.diagnostics import expand_copies
+
+    # Made-up rows: one with a few copies, one with many.
+    df = spark.createDataFrame([("a", 3), ("b", 25), ("c", 1)], "k string, copies long")
+    out = expand_copies(df, per_task=4)
+    counts = {r["k"]: r["count"] for r in out.groupBy("k").count().collect()}
+    assert counts == {"a": 3, "b": 25, "c": 1}
+    assert out.columns == ["k", "copies"]
+
+
+def test_rejected_rows_agree_with_outcome_counts(spark, odd):
+    rows = {
+        (r["service_type"], r["year"], r["month"], r["reason"]): r["count"]
+        for r in quality.rejected_trips(spark, odd).groupBy("service_type", "year", "month", "reason").count().collect()
+    }
+    summary = {
+        (r["service_type"], r["year"], r["month"], r["reason"]): r["rows"]
+        for r in quality.rejection_summary(spark, odd).collect()
+        if r["reason"] != "kept"
+    }
+    assert rows == summary
