@@ -90,12 +90,37 @@ def _dedupe_input(df: DataFrame, svc: Service) -> DataFrame:
     )
 
 
+# Salt buckets for the NULL-pickup key of a vendor, which can hold a large share of all rows.
+NULL_PICKUP_SALTS = 64
+DEDUPE_STREAM_KEYS = ["service_type", "vendorid", "pickup_datetime"]
+
+
+def first_seen(rows: DataFrame) -> DataFrame:
+    """Each key's first arriving row, with seen keys kept in the checkpointed state store.
+
+    Keys with a pickup time are naturally spread. All NULL-pickup rows of a
+    vendor share one key, so they are first deduplicated per salt bucket
+    (spreading that key over many tasks, at most ``NULL_PICKUP_SALTS`` rows
+    each), and only the survivors meet in the final per-key deduplication.
+    """
+    timed = rows.where(F.col("pickup_datetime").isNotNull()).dropDuplicates(DEDUPE_STREAM_KEYS)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(NULL_PICKUP_SALTS))
+    untimed = (
+        rows.where(F.col("pickup_datetime").isNull())
+        .withColumn("_salt", salt)
+        .dropDuplicates([*DEDUPE_STREAM_KEYS, "_salt"])
+        .drop("_salt")
+        .dropDuplicates(DEDUPE_STREAM_KEYS)
+    )
+    return timed.unionByName(untimed)
+
+
 def stream_dedupe(spark: SparkSession, cleaned: dict[Service, DataFrame], dest: str, checkpoint: str) -> DataFrame:
     """Emit each (service, vendor, pickup) key once, the first time it is seen; seen keys live in state."""
     parts = [_dedupe_input(df, svc) for svc, df in cleaned.items()]
     rows = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
     query = (
-        rows.dropDuplicates(["service_type", "vendorid", "pickup_datetime"])
+        first_seen(rows)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
