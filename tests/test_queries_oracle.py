@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import analyses, analyses_sql as A, models_sql as M, quality, quality_sql as Q
+from farebox.plans import analyses, analyses_sql as A, models_sql as M, pipeline_sql as P, quality, quality_sql as Q
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -49,6 +49,9 @@ CASES = {
     "duplicate_trip_keys": (quality.duplicate_trip_keys, Q.DUPLICATE_TRIP_KEYS_SQL),
     "total_amount_mismatch": (quality.total_amount_mismatch, Q.TOTAL_AMOUNT_MISMATCH_SQL),
     "implausible_trips": (quality.implausible_trips, Q.IMPLAUSIBLE_TRIPS_SQL),
+    "raw_file_profile": (quality.raw_file_profile, P.RAW_FILE_PROFILE_SQL),
+    "row_count_reconciliation": (quality.row_count_reconciliation, P.ROW_COUNT_RECONCILIATION_SQL),
+    "rejection_summary": (quality.rejection_summary, P.REJECTION_SUMMARY_SQL),
 }
 
 
