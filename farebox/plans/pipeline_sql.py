@@ -113,3 +113,79 @@ all_counts AS (
 SELECT service_type, year, month, reason, CAST(rows AS BIGINT) AS rows,
        rows / sum(rows) OVER (PARTITION BY service_type, year, month) AS share
 FROM all_counts WHERE rows > 0"""
+
+_ORDER_REST = (
+    "year NULLS LAST, month NULLS LAST, PULocationID NULLS LAST, DOLocationID NULLS LAST, rate_code NULLS LAST, "
+    "passenger_count NULLS LAST, trip_distance NULLS LAST, store_and_fwd_flag NULLS LAST, {trip_type} NULLS LAST, "
+    "payment_type NULLS LAST, fare_amount NULLS LAST, extra NULLS LAST, mta_tax NULLS LAST, tip_amount NULLS LAST, "
+    "tolls_amount NULLS LAST, {ehail} NULLS LAST, improvement_surcharge NULLS LAST, total_amount NULLS LAST, "
+    "congestion_surcharge NULLS LAST, {airport} NULLS LAST"
+)
+
+
+def _ranked(cleaned: str, label: str, prefix: str, trip_type: str, ehail: str, airport: str) -> str:
+    p, d = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
+    order = _ORDER_REST.format(trip_type=trip_type, ehail=ehail, airport=airport)
+    return f"""
+    SELECT '{label}' AS service_type, year, month, VendorID AS vendorid, {p} AS pickup_datetime, {d} AS dropoff_datetime,
+           PULocationID AS pickup_locationid, DOLocationID AS dropoff_locationid,
+           CAST(fare_amount AS DOUBLE) AS fare_amount, CAST(total_amount AS DOUBLE) AS total_amount,
+           make_timestamp(year, month, 1, 0, 0, 0) AS s,
+           make_timestamp(year, month, 1, 0, 0, 0) + INTERVAL 1 MONTH - INTERVAL 1 SECOND AS e,
+           CASE WHEN VendorID IS NULL THEN NULL ELSE row_number() OVER (
+               PARTITION BY VendorID IS NULL, VendorID, {p}
+               ORDER BY CASE WHEN coalesce({p} BETWEEN make_timestamp(year, month, 1, 0, 0, 0)
+                                  AND make_timestamp(year, month, 1, 0, 0, 0) + INTERVAL 1 MONTH - INTERVAL 1 SECOND, false)
+                             THEN 0 ELSE 1 END,
+                        {d} NULLS LAST, {order}) END AS rn
+    FROM {cleaned}"""
+
+
+REJECTED_TRIPS_SQL = TRIP_MODELS_SQL.rstrip() + f""",
+dim_ids AS (SELECT DISTINCT id FROM dim_zones WHERE id IS NOT NULL),
+ranked AS (
+    {_ranked('cleaned_yellow', 'Yellow', 'tpep', "'Street-hail'", '0.0', 'airport_fee')}
+    UNION ALL
+    {_ranked('cleaned_green', 'Green', 'lpep', 'trip_type', 'ehail_fee', '0.0')}),
+reasoned AS (
+    SELECT *, CASE
+        WHEN vendorid IS NULL THEN 'no_vendor'
+        WHEN rn > 1 THEN 'duplicate'
+        WHEN pickup_locationid IS NULL OR pickup_locationid NOT IN (SELECT id FROM dim_ids) THEN 'pickup_zone'
+        WHEN dropoff_locationid IS NULL OR dropoff_locationid NOT IN (SELECT id FROM dim_ids) THEN 'dropoff_zone'
+        WHEN pickup_datetime IS NULL OR dropoff_datetime IS NULL OR dropoff_datetime <= pickup_datetime THEN 'bad_duration'
+        WHEN pickup_datetime < s OR pickup_datetime > e OR dropoff_datetime < s OR dropoff_datetime > e THEN 'outside_month'
+        ELSE 'kept' END AS reason
+    FROM ranked)
+SELECT service_type, year, month, vendorid, pickup_datetime, dropoff_datetime, pickup_locationid, dropoff_locationid,
+       fare_amount, total_amount, reason
+FROM reasoned WHERE reason <> 'kept'"""
+
+# DuckDB type names of the landed columns, as Spark SQL names them.
+_SPARK_TYPE_NAMES = "MAP {'INTEGER': 'int', 'BIGINT': 'bigint', 'DOUBLE': 'double', 'FLOAT': 'float', 'TIMESTAMP': 'timestamp_ntz', 'VARCHAR': 'string'}"
+
+
+def _typed_columns(table: str, service: str) -> str:
+    parts = [
+        f"SELECT '{service}' AS service, '{c.lower()}' AS column_name, {_SPARK_TYPE_NAMES}[typeof({c})] AS raw_type, "
+        f"regexp_extract(source_file, '(\\d{{4}}-\\d{{2}})\\.parquet$', 1) AS file_month, source_file FROM {table}"
+        for c in _columns(table)
+        if c != "source_file"
+    ]
+    return "\n    UNION ALL ".join(parts)
+
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH typed AS (
+    {_typed_columns('yellow_tripdata', 'yellow')}
+    UNION ALL {_typed_columns('yellow_tripdata_recent', 'yellow')}
+    UNION ALL {_typed_columns('green_tripdata', 'green')}),
+per_type AS (
+    SELECT service, column_name, raw_type, count(DISTINCT source_file) AS files, min(file_month) AS first_month,
+           max(file_month) AS last_month
+    FROM typed GROUP BY ALL),
+service_files AS (SELECT service, count(DISTINCT source_file) AS n FROM typed GROUP BY service)
+SELECT t.service, t.column_name, t.raw_type, t.files, t.first_month, t.last_month,
+       count(*) OVER w > 1 OR sum(t.files) OVER w < s.n AS conflicting
+FROM per_type t JOIN service_files s USING (service)
+WINDOW w AS (PARTITION BY t.service, t.column_name)"""

@@ -52,6 +52,8 @@ CASES = {
     "raw_file_profile": (quality.raw_file_profile, P.RAW_FILE_PROFILE_SQL),
     "row_count_reconciliation": (quality.row_count_reconciliation, P.ROW_COUNT_RECONCILIATION_SQL),
     "rejection_summary": (quality.rejection_summary, P.REJECTION_SUMMARY_SQL),
+    "rejected_trips": (quality.rejected_trips, P.REJECTED_TRIPS_SQL),
+    "schema_drift_report": (quality.schema_drift_report, P.SCHEMA_DRIFT_REPORT_SQL),
 }
 
 
