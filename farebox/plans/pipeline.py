@@ -185,18 +185,17 @@ def build_marts(spark: SparkSession, out: str, target: str = "prod", fail_on_err
 
 
 def publish_marts(spark: SparkSession, out: str, dims: DataFrame, fact: DataFrame) -> None:
-    """Replace dim_zones, fact_trips and fact_trips_monthly in full and register them."""
-    dim_path, fact_path, monthly_path = (mart_path(out, n) for n in ("dim_zones", "fact_trips", "fact_trips_monthly"))
-    dims.write.mode("overwrite").parquet(dim_path)
-    sinks.rebalanced(fact, ["year", "month"]).write.mode("overwrite").option(
-        "maxRecordsPerFile", sinks.MAX_RECORDS_PER_FILE
-    ).partitionBy("year", "month").parquet(fact_path)
-    written = sinks.read_dataset(spark, fact_path, list(marts.FACT_COLUMNS))
-    monthly = marts.fact_trips_monthly(written)
-    monthly.write.mode("overwrite").partitionBy("year", "month").parquet(monthly_path)
-    sinks.register_external(spark, "dim_zones", dim_path, partitioned=False)
-    sinks.register_external(spark, "fact_trips", fact_path, partitioned=True)
-    sinks.register_external(spark, "fact_trips_monthly", monthly_path, partitioned=True)
+    """Replace dim_zones, fact_trips and fact_trips_monthly in full and register them.
+
+    The monthly table is aggregated from the fact as written, so its input
+    is the published table rather than a second run of the fact plan.
+    """
+    sinks.materialize_table(dims, "dim_zones", mart_path(out, "dim_zones"))
+    written = sinks.materialize_table(fact, "fact_trips", mart_path(out, "fact_trips"), ["year", "month"])
+    written = written.select(*marts.FACT_COLUMNS)
+    sinks.materialize_table(
+        marts.fact_trips_monthly(written), "fact_trips_monthly", mart_path(out, "fact_trips_monthly"), ["year", "month"]
+    )
 
 
 def read_monthly(spark: SparkSession, out: str) -> DataFrame:

@@ -95,6 +95,21 @@ def refresh_external(spark: SparkSession, name: str, partitioned: bool) -> None:
     spark.sql(f"REFRESH TABLE {name}")
 
 
+def materialize_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace a table in full: overwrite its files at ``path`` and register ``name`` over them.
+
+    Partitioned tables are rebalanced on their partition columns first.
+    Returns the table as registered.
+    """
+    out = rebalanced(df, partition_by) if partition_by else df
+    writer = out.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    register_external(df.sparkSession, name, path, partitioned=bool(partition_by))
+    return df.sparkSession.table(name)
+
+
 def publish_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None) -> None:
     """Create or replace a table stored at ``path``, partitioned as given.
 

@@ -21,10 +21,15 @@ def scan_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     return zone_fields(spark.read.parquet(table_path(root, ZONE_TABLE)))
 
 
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A CSV with a header line under an explicit schema: fields bind by position, bad fields become NULL."""
+    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+
+
 def scan_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """Zone lookup CSV with a header line, under the fixed schema.
 
-    Fields bind by position; an id that is not a plain integer becomes NULL.
+    Fields are read as text and bound by position; an id that is not a plain
+    integer (such as a repeated header line) becomes NULL.
     """
-    text = spark.read.schema(ZONE_TEXT_SCHEMA).option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return zone_fields(text)
+    return zone_fields(scan_csv(spark, path, ZONE_TEXT_SCHEMA))
