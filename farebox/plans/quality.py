@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.time import minutes_between
-from farebox.operators import diagnostics, profiling, quality
+from farebox.operators import diagnostics, marts, profiling, quality
 from farebox.plans.models import TripModels
 from farebox.services import GREEN, YELLOW
 from farebox.sources.raw import file_month, file_year, scan_layouts
@@ -73,9 +73,18 @@ def check_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The thirteen declared checks with failures and status."""
+    """The thirteen declared checks with failures and status.
+
+    Both the staged-table checks and the monthly table need the staged
+    survivors, so each staged table is deduplicated once and checkpointed to
+    the shared checkpoint folder (which also cuts the lineage); the monthly
+    table is built from those survivors, whose fact keeps in-month rows only.
+    """
     m = TripModels(spark, root)
-    return quality.quality_report(m.staged_yellow, m.staged_green, m.staged_zones, m.monthly, m.zones_small)
+    staged_yellow, staged_green = m.staged_yellow.checkpoint(), m.staged_green.checkpoint()
+    fact = marts.fact_trips(staged_yellow, staged_green, m.dim_zones, m.zones_small)
+    monthly = marts.fact_trips_monthly(fact)
+    return quality.quality_report(staged_yellow, staged_green, m.staged_zones, monthly, m.zones_small)
 
 
 def duplicate_trip_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -37,6 +37,6 @@ def test_month_read_pushes_file_filter_and_prunes_columns(spark, sf001):
     assert "fare_amount" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_checks_use_one_aggregation_pass_per_staged_table(spark, sf001):
+def test_check_report_deduplicates_each_service_once(spark, sf001):
     plan = plan_text(quality.quality_report(spark, sf001))
-    assert plan.count("Window [row_number()") == 4  # global and in-month dedupe of each service
+    assert "Window [row_number()" not in plan  # staged survivors are read back from their checkpoint
