@@ -54,6 +54,18 @@ class TripModels:
         m.__dict__.update(cleaned_yellow=yellow, cleaned_green=green, zones=zones)
         return m
 
+    def with_materialized_staging(self) -> "TripModels":
+        """Deduplicate each service once, checkpoint the staged tables, and build the fact from them.
+
+        For queries that read both the staged tables and the fact: the fact's
+        validity filter keeps in-month survivors only, so the same survivors
+        serve both, and the checkpoint in the shared folder cuts the lineage.
+        """
+        self.__dict__["staged_yellow"] = self.staged_yellow.checkpoint()
+        self.__dict__["staged_green"] = self.staged_green.checkpoint()
+        self.__dict__["fact"] = marts.fact_trips(self.staged_yellow, self.staged_green, self.dim_zones, self.zones_small)
+        return self
+
     def cleaned(self, svc: Service) -> DataFrame:
         return clean_service(self.spark, self.root, svc, self.first, self.last)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.time import minutes_between
-from farebox.operators import diagnostics, marts, profiling, quality
+from farebox.operators import diagnostics, profiling, quality
 from farebox.plans.models import TripModels
 from farebox.services import GREEN, YELLOW
 from farebox.sources.raw import file_month, file_year, scan_layouts
@@ -30,7 +30,7 @@ def check_unique_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking the not-null checks on staged ids, years and months and the monthly total."""
-    m = TripModels(spark, root)
+    m = TripModels(spark, root).with_materialized_staging()
     parts = []
     for name, attr in STAGED_NAMES:
         staged = getattr(m, attr)
@@ -80,11 +80,8 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     the shared checkpoint folder (which also cuts the lineage); the monthly
     table is built from those survivors, whose fact keeps in-month rows only.
     """
-    m = TripModels(spark, root)
-    staged_yellow, staged_green = m.staged_yellow.checkpoint(), m.staged_green.checkpoint()
-    fact = marts.fact_trips(staged_yellow, staged_green, m.dim_zones, m.zones_small)
-    monthly = marts.fact_trips_monthly(fact)
-    return quality.quality_report(staged_yellow, staged_green, m.staged_zones, monthly, m.zones_small)
+    m = TripModels(spark, root).with_materialized_staging()
+    return quality.quality_report(m.staged_yellow, m.staged_green, m.staged_zones, m.monthly, m.zones_small)
 
 
 def duplicate_trip_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +207,7 @@ def raw_file_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Row counts per service and file month from raw files to the monthly table."""
-    m = TripModels(spark, root)
+    m = TripModels(spark, root).with_materialized_staging()
     keys = ["service_type", "year", "month"]
     parts = []
     for svc, cleaned, staged in ((YELLOW, m.cleaned_yellow, m.staged_yellow), (GREEN, m.cleaned_green, m.staged_green)):
