@@ -177,6 +177,8 @@ def build_marts(spark: SparkSession, out: str, target: str = "prod", fail_on_err
         dims = marts.dim_zones(m.staged_zones)
         fact = marts.fact_trips(staged_yellow, staged_green, dims, m.zones_small)
     else:
+        # One deduplication per service feeds both the fact and the checks (checkpointed, not published).
+        m.with_materialized_staging()
         staged_yellow, staged_green = m.staged_yellow, m.staged_green
         dims = m.dim_zones
         fact = m.fact
