@@ -221,3 +221,21 @@ def test_rejected_rows_agree_with_outcome_counts(spark, odd):
         if r["reason"] != "kept"
     }
     assert rows == summary
+
+
+def test_approx_quantiles_are_group_values_within_rank_error(spark, sf01):
+    got = models_fitted.approx_fare_quantiles(spark, sf01).toPandas()
+    fact = marts.fact_trips(spark, sf01).where("total_amount IS NOT NULL").select(
+        "pickup_borough", "service_type", "total_amount"
+    ).toPandas()
+    for _, row in got.iterrows():
+        values = np.sort(
+            fact[(fact.pickup_borough == row.pickup_borough) & (fact.service_type == row.service_type)].total_amount.to_numpy()
+        )
+        n = len(values)
+        assert row.trips == n
+        for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            assert v in set(values)
+            lo, hi = np.searchsorted(values, v, "left") + 1, np.searchsorted(values, v, "right")
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
