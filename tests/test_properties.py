@@ -237,5 +237,7 @@ def test_approx_quantiles_are_group_values_within_rank_error(spark, sf01):
         for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert v in set(values)
             lo, hi = np.searchsorted(values, v, "left") + 1, np.searchsorted(values, v, "right")
-            target = q * n
-            assert lo - 0.01 * n <= target <= hi + 0.01 * n
+            # The value's ranks [lo, hi] must meet the allowed window around q * n, widened to whole
+            # ranks: a group of six has no rank within 0.06 of 5.4.
+            window_lo, window_hi = np.floor(q * n - 0.01 * n), np.ceil(q * n + 0.01 * n)
+            assert lo <= window_hi and hi >= window_lo
