@@ -241,3 +241,12 @@ def test_approx_quantiles_are_group_values_within_rank_error(spark, sf01):
             # ranks: a group of six has no rank within 0.06 of 5.4.
             window_lo, window_hi = np.floor(q * n - 0.01 * n), np.ceil(q * n + 0.01 * n)
             assert lo <= window_hi and hi >= window_lo
+
+
+def test_default_sample_size_per_service(spark, sf01):
+    sample = {r["service_type"]: r["count"] for r in models_fitted.sample_fact_trips(spark, sf01).groupBy("service_type").count().collect()}
+    fact = {r["service_type"]: r["count"] for r in marts.fact_trips(spark, sf01).groupBy("service_type").count().collect()}
+    for counts in (fact, {"all": sum(fact.values())}):
+        for service, n in counts.items():
+            k = sum(sample.values()) if service == "all" else sample.get(service, 0)
+            assert abs(k - 0.01 * n) <= 4 * (n * 0.01 * 0.99) ** 0.5
