@@ -250,3 +250,19 @@ def test_default_sample_size_per_service(spark, sf01):
         for service, n in counts.items():
             k = sum(sample.values()) if service == "all" else sample.get(service, 0)
             assert abs(k - 0.01 * n) <= 4 * (n * 0.01 * 0.99) ** 0.5
+
+
+def test_demand_clusters_profiles_and_peaks(spark, sf001):
+    got = models_fitted.zone_demand_clusters(spark, sf001).toPandas().set_index("pickup_zone")
+    fact = marts.fact_trips(spark, sf001).select("pickup_zone", "pickup_datetime").toPandas()
+    fact["slot"] = fact.pickup_datetime.dt.weekday * 24 + fact.pickup_datetime.dt.hour
+    assert set(got.demand_cluster) <= set(range(4))
+    for zone, grp in fact.groupby("pickup_zone"):
+        counts = grp.slot.value_counts()
+        row = got.loc[zone]
+        assert row.trips == len(grp)
+        peak = int(counts[counts == counts.max()].index.min())
+        assert (row.peak_weekday, row.peak_hour) == (peak // 24 + 1, peak % 24)
+        weekend = counts[counts.index >= 5 * 24].sum() / len(grp)
+        night = counts[[s for s in counts.index if s % 24 >= 22 or s % 24 < 6]].sum() / len(grp)
+        assert row.weekend_share == pytest.approx(weekend) and row.night_share == pytest.approx(night)
