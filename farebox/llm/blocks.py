@@ -89,3 +89,12 @@ def substring_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     """64-bit hashes of the substrings [start, end); equal substrings hash alike wherever they stand."""
     back = powers(len(sums), _INVERSE)[starts]
     return mix((sums[ends] - sums[starts]) * back + (ends - starts).astype(np.uint64))
+
+
+def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all substrings of ``width`` bytes, good in their upper bits."""
+    sums = prefix_hashes(data)
+    h = (sums[width:] - sums[:-width]) * powers(len(sums), _INVERSE)[: len(sums) - width]
+    h ^= h >> np.uint64(32)
+    h *= _MIX_2
+    return h

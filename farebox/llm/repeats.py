@@ -32,10 +32,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.blocks import mix, pieces, powers, prefix_hashes, staged, text_bytes
+from farebox.llm.blocks import mix, pieces, prefix_hashes, rolling_hashes, staged, substring_hashes, text_bytes
 
 BLOCK = 2 << 20
-PARTITION_TEXT = 24 << 20
+PARTITION_TEXT = 8 << 20
 CHUNK = 1 << 20
 _GAP = 0xFF  # no UTF-8 text holds this byte
 _FAR = np.iinfo(np.int64).max
@@ -87,16 +87,13 @@ class _Block:
             inside[self.ends] = False
             self.data[inside] = np.frombuffer(pa.decompress(batch.column("body")[row].as_py(), decompressed_size=n, codec="zstd", asbytes=True), np.uint8)
 
-    def anchors(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(position, document row, 48-bit hash) of the anchors of all windows that lie inside a document."""
+    def anchors(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(position, start, end, 48-bit hash) of each anchor, with the range of the windows inside a document that have it."""
         gram = length // 2
         width, n = length - gram + 1, len(self.data) - gram + 1
         if n < width:
-            return (np.zeros(0, np.int64),) * 3
-        sums = prefix_hashes(self.data)
-        h = (sums[gram:] - sums[:-gram]) * powers(len(sums), pow(0x9E3779B97F4A7C15, -1, 1 << 64))[:n]
-        h ^= h >> np.uint64(32)
-        h *= np.uint64(0x94D049BB133111EB)
+            return (np.zeros(0, np.int64),) * 4
+        h = rolling_hashes(self.data, gram)
         low = np.uint64(0xFFFF)
         best = (h & ~low) | (np.arange(n, dtype=np.uint64) & low)
         reach = 1
@@ -104,15 +101,16 @@ class _Block:
             step = min(reach, width - reach)
             best = np.minimum(best[:-step], best[step:])
             reach += step
-        clean = np.ones(len(best), bool)
-        for end, size in zip(self.ends, self.ends - self.starts):
-            clean[max(0, end - min(size, length - 1)) : end + 1] = False
-        at = np.flatnonzero(clean)
-        picked = at + ((best[at] - at.astype(np.uint64)) & low).astype(np.int64)
-        flags = np.zeros(n, bool)
-        flags[picked] = True
-        at = np.flatnonzero(flags)
-        return at, np.searchsorted(self.ends, at), (mix(h[at] | low) >> np.uint64(16)).astype(np.int64)
+        inside = np.ones(len(best), bool)
+        for start, end in zip(self.starts, self.ends):
+            inside[max(start, end - length + 1) : end + 1] = False
+        windows = np.flatnonzero(inside)
+        if not len(windows):
+            return (np.zeros(0, np.int64),) * 4
+        at = windows + ((best[windows] - windows.astype(np.uint64)) & low).astype(np.int64)
+        first = np.flatnonzero(np.concatenate(([True], (at[1:] != at[:-1]) | (np.diff(windows) > 1))))
+        last = np.concatenate((first[1:], [len(at)])) - 1
+        return at[first], windows[first], windows[last] + length, (mix(h[at[first]] | low) >> np.uint64(16)).astype(np.int64)
 
 
 def _split(values: np.ndarray, parts: int) -> np.ndarray:
@@ -125,7 +123,7 @@ def _ask(length: int, parts: int):
         for batch in batches:
             for row in range(batch.num_rows):
                 block = _Block(batch, row)
-                hashes = np.unique(block.anchors(length)[2])
+                hashes = np.unique(block.anchors(length)[3])
                 cuts = _split(hashes, parts)
                 full = np.flatnonzero(np.diff(cuts))
                 yield pa.RecordBatch.from_arrays(
@@ -157,26 +155,23 @@ def _contexts(length: int, parts: int):
         for batch in batches:
             for row in range(batch.num_rows):
                 block = _Block(batch, row)
-                at, doc, hashes = block.anchors(length)
+                at, low, high, hashes = block.anchors(length)
                 if not len(at):
                     continue
                 values, where, counts = np.unique(hashes, return_inverse=True, return_counts=True)
                 asked = batch.column("asked")[row].as_py()
                 elsewhere = np.isin(values, np.concatenate([_unsqueeze(x) for x in asked])) if asked else np.zeros(len(values), bool)
                 keep = ((counts > 1) | elsewhere)[where]
-                at, doc, hashes = at[keep], doc[keep], hashes[keep]
-                low, high = np.maximum(at - side, block.starts[doc]), np.minimum(at + length, block.ends[doc])
-                sums = prefix_hashes(block.data)
-                back = powers(len(sums), pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-                same = mix((sums[high] - sums[low]) * back[low] + ((at - low) * 1024 + (high - low)).astype(np.uint64))
+                at, low, high, hashes = at[keep], low[keep], high[keep], hashes[keep]
+                doc = np.searchsorted(block.ends, at)
+                same = mix(substring_hashes(prefix_hashes(block.data), low, high) + (at - low).astype(np.uint64))
                 order = np.lexsort((block.ids[doc], same))
                 new = np.concatenate(([True], same[order][1:] != same[order][:-1]))[: len(order)]
                 first = np.empty(len(order), np.int64)
                 first[order] = block.ids[doc][order][np.flatnonzero(new)][np.cumsum(new) - 1]
                 settled = first < block.ids[doc]
-                whole = settled & (high - low >= length)
-                if whole.any():
-                    yield _ranges([int(block.block % parts)], [block.block], [_merged(low[whole], high[whole])])
+                if settled.any():
+                    yield _ranges([int(block.block % parts)], [block.block], [_merged(low[settled], high[settled])])
                 ask = np.flatnonzero(~settled)
                 ask = ask[np.argsort(hashes[ask], kind="stable")]
                 padded = np.concatenate((np.full(side, _GAP, np.uint8), block.data, np.full(length, _GAP, np.uint8)))
@@ -184,10 +179,8 @@ def _contexts(length: int, parts: int):
                 cuts = _split(hashes[ask], parts)
                 for k in np.flatnonzero(np.diff(cuts)):
                     own = ask[cuts[k] : cuts[k + 1]]
-                    rows = views[at[own]]
-                    near = np.flatnonzero((low[own] > at[own] - side) | (high[own] < at[own] + length))
-                    columns = at[own[near], None] - side + np.arange(side + length)
-                    rows[near] = np.where((columns >= low[own[near], None]) & (columns < high[own[near], None]), rows[near], _GAP)
+                    columns = np.arange(-side, length)
+                    rows = np.where((columns >= (low - at)[own, None]) & (columns < (high - at)[own, None]), views[at[own]], np.uint8(_GAP))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([int(k)], pa.int32()), pa.array([block.block]), pa.array([_squeeze(at[own])], pa.binary()), pa.array([_squeeze(block.ids[doc[own]])], pa.binary()), pa.array([pa.compress(rows, **_ZSTD)], pa.binary())],
                         names=["part", "block", "starts", "ends", "contexts"],
@@ -264,15 +257,30 @@ def common_windows(text: np.ndarray, length: int) -> np.ndarray:
     return classes
 
 
-def _first_holders(rows: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
-    """For each window of each context, the smallest document that holds an equal window in any of ``rows``."""
-    gap = np.full((len(rows), 1), _GAP, np.uint8)
-    classes = common_windows(np.concatenate((rows, gap), axis=1).ravel(), length)
+def _seen_before(rows: np.ndarray, docs: np.ndarray, gram: np.ndarray, whole: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, start, end) of the ranges of contexts that some context of a smaller document holds.
+
+    Contexts come sorted by anchor, content and document. Equal contexts count
+    once, under their smallest document, and the transform is built over those
+    whose anchor has several.
+    """
+    new = np.concatenate(([True], (whole[1:] != whole[:-1]) | (gram[1:] != gram[:-1])))
+    heads = np.flatnonzero(new)
     offsets = rows.shape[1] - length + 1
-    classes = classes.reshape(len(rows), -1)[:, :offsets]
-    holds = np.full(classes.max() + 1, _FAR)
-    np.minimum.at(holds, classes.ravel(), np.repeat(docs, offsets))
-    return holds[classes]
+    holders = np.repeat(docs[heads][:, None], offsets, axis=1)
+    _, anchor, alike = np.unique(gram[heads], return_inverse=True, return_counts=True)
+    several = np.flatnonzero(alike[anchor] > 1)
+    if len(several):
+        gap = np.full((len(several), 1), _GAP, np.uint8)
+        classes = common_windows(np.concatenate((rows[heads[several]], gap), axis=1).ravel(), length).reshape(len(several), -1)[:, :offsets]
+        first = np.full(classes.max() + 1, _FAR)
+        np.minimum.at(first, classes.ravel(), np.repeat(docs[heads[several]], offsets))
+        holders[several] = first[classes]
+    gaps = np.cumsum(np.pad(rows == _GAP, ((0, 0), (1, 0))), axis=1, dtype=np.int16)
+    gone = (holders[np.cumsum(new) - 1] < docs[:, None]) & (gaps[:, length:] == gaps[:, :-length])
+    turns = np.diff(np.pad(gone, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    entry, begins = np.nonzero(turns == 1)
+    return entry, begins, np.nonzero(turns == -1)[1] - 1 + length
 
 
 def _judge(length: int):
@@ -293,41 +301,24 @@ def _judge(length: int):
             rows[done : done + n] = np.frombuffer(pa.decompress(raw.as_py(), decompressed_size=int(n) * rows.shape[1], codec="zstd", asbytes=True), np.uint8).reshape(n, -1)
             done += n
         weights = mix(np.arange(1, rows.shape[1] + 1, dtype=np.uint64)) | np.uint64(1)
-        middle, whole = np.zeros(len(rows), np.uint64), np.zeros(len(rows), np.uint64)
+        gram, whole = np.zeros(len(rows), np.uint64), np.zeros(len(rows), np.uint64)
         for k in range(rows.shape[1]):
-            whole += weights[k] * (rows[:, k].astype(np.uint64) + np.uint64(1))
-            if k == side - 1:
-                left = whole.copy()
-            if k == length - 1:
-                middle = mix(whole - left)
-        whole = mix(whole)
-        # Equal contexts count once, under their smallest document.
-        order = np.lexsort((docs, whole, middle))
-        new = np.concatenate(([True], (whole[order][1:] != whole[order][:-1]) | (middle[order][1:] != middle[order][:-1])))
-        index = np.empty(len(order), np.int64)
-        index[order] = np.cumsum(new) - 1
-        heads = order[new]
-        holders = np.repeat(docs[heads][:, None], rows.shape[1] - length + 1, axis=1)
-        grams = np.flatnonzero(np.concatenate(([True], middle[heads][1:] != middle[heads][:-1], [True])))
-        several = np.repeat(np.diff(grams) > 1, np.diff(grams))
-        picked, ends = np.flatnonzero(several), np.cumsum(np.diff(grams)[np.diff(grams) > 1])
-        start = 0
-        while start < len(picked):
-            stop = ends[min(np.searchsorted(ends, start + CHUNK // rows.shape[1]), len(ends) - 1)]
-            part = picked[start:stop]
-            holders[part] = _first_holders(rows[heads[part]], docs[heads[part]], length)
+            (gram if side <= k < length else whole)[:] += weights[k] * (rows[:, k].astype(np.uint64) + np.uint64(1))
+        order = np.lexsort((docs, whole, gram))
+        edges = np.flatnonzero(np.concatenate(([True], gram[order][1:] != gram[order][:-1], [True])))
+        found, start = [], 0
+        while start < len(edges) - 1:
+            stop = max(start + 1, int(np.searchsorted(edges, edges[start] + CHUNK // rows.shape[1], side="right")) - 1)
+            own = order[edges[start] : edges[stop]]
+            entry, begins, ends = _seen_before(rows[own], docs[own], gram[own], whole[own], length)
+            found.append(np.stack((source[own[entry]], at[own[entry]] - side + begins, at[own[entry]] - side + ends)))
             start = stop
-        gone = holders[index] < docs[:, None]
-        # A window that holds a gap byte is none.
-        solid = np.cumsum(np.concatenate((np.zeros((len(rows), 1), np.int16), rows == _GAP), axis=1), axis=1, dtype=np.int16)
-        gone &= solid[:, length:] == solid[:, :-length]
-        entry, offset = np.nonzero(gone)
-        found = at[entry] - side + offset
-        blocks = asked.column("block").to_numpy()[source[entry]]
-        cuts = np.flatnonzero(np.concatenate(([True], blocks[1:] != blocks[:-1], [True]))) if len(blocks) else [0]
-        ranges = [_merged(found[a:b], found[a:b] + length) for a, b in zip(cuts[:-1], cuts[1:])]
-        more = _ranges([0] * len(ranges), [int(blocks[a]) for a in cuts[:-1]], ranges)
-        return pa.concat_tables([*out, pa.Table.from_batches([more]).select(["block", "starts", "ends"])])
+        source, begins, ends = np.concatenate(found, axis=1)
+        order = np.argsort(source, kind="stable")
+        cuts = np.searchsorted(source[order], np.arange(asked.num_rows + 1))
+        ranges = [_merged(begins[order[a:b]], ends[order[a:b]]) for a, b in zip(cuts[:-1], cuts[1:])]
+        more = pa.Table.from_batches([_ranges([0] * len(ranges), asked.column("block").to_pylist(), ranges)])
+        return pa.concat_tables([*out, more.select(["block", "starts", "ends"])])
 
     return run
 
