@@ -64,8 +64,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([np.diff(offsets)], pa.list_(pa.int64())),
                 pa.array([pa.compress(np.ascontiguousarray(data), **_ZSTD) if len(data) else b""], pa.binary()),
                 pa.array([len(data)]),
+                *[pa.ListArray.from_arrays(pa.array([0, piece.num_rows], pa.int32()), c) for c in piece.columns[2:]],
             ],
-            names=["block", "ids", "sizes", "body", "n_bytes"],
+            names=["block", "ids", "sizes", "body", "n_bytes", *piece.schema.names[2:]],
         )
 
 
@@ -323,44 +324,59 @@ def _judge(length: int):
     return run
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            block = _Block(batch, row)
-            edges = np.zeros(len(block.data) + 1, np.int32)
-            for r in batch.column("ranges")[row].as_py() or []:
-                np.add.at(edges, _unsqueeze(r["starts"]), 1)
-                np.add.at(edges, _unsqueeze(r["ends"]), -1)
-            covered = np.cumsum(edges[:-1]) > 0
-            begins = covered & ~np.concatenate(([False], covered[:-1]))
-            removed, spans = np.concatenate(([0], np.cumsum(covered))), np.concatenate(([0], np.cumsum(begins)))
-            left = ~covered
-            left[block.ends] = False
-            offsets = np.concatenate(([0], np.cumsum(left)))
-            kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(block.ends), [None, pa.py_buffer(np.concatenate((offsets[block.starts], offsets[-1:]))), pa.py_buffer(block.data[left])])
-            yield pa.RecordBatch.from_arrays(
-                [block.doc_ids, pa.array(block.ends - block.starts), pa.array(removed[block.ends] - removed[block.starts]), pa.array(spans[block.ends] - spans[block.starts]), kept.cast(pa.binary())],
-                names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
-            )
-
-
-def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def _cut(others: list[str], whole_characters: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                block = _Block(batch, row)
+                edges = np.zeros(len(block.data) + 1, np.int32)
+                for r in batch.column("ranges")[row].as_py() or []:
+                    np.add.at(edges, _unsqueeze(r["starts"]), 1)
+                    np.add.at(edges, _unsqueeze(r["ends"]), -1)
+                covered = np.cumsum(edges[:-1]) > 0
+                if whole_characters:
+                    leads = (block.data & 0xC0) != 0x80
+                    covered = np.minimum.reduceat(covered, np.flatnonzero(leads))[np.cumsum(leads) - 1]
+                begins = covered & ~np.concatenate(([False], covered[:-1]))
+                removed, spans = np.concatenate(([0], np.cumsum(covered))), np.concatenate(([0], np.cumsum(begins)))
+                left = ~covered
+                left[block.ends] = False
+                offsets = np.concatenate(([0], np.cumsum(left)))
+                kept = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(block.ends), [None, pa.py_buffer(np.concatenate((offsets[block.starts], offsets[-1:]))), pa.py_buffer(block.data[left])])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        *(block.doc_ids, pa.array(block.ends - block.starts), pa.array(removed[block.ends] - removed[block.starts])),
+                        *(pa.array(spans[block.ends] - spans[block.starts]), kept.cast(pa.binary())),
+                        *(batch.column(c)[row].values for c in others),
+                    ],
+                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *others],
+                )
+
+    return run
+
+
+def without_repeats(docs: DataFrame, length: int = 50, others: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Each text without the bytes that a ``length``-byte string of an earlier document covers.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
-    kept (the remaining UTF-8 bytes, binary), one row per row of ``docs``,
-    whose other columns are ignored. Matches never cross documents. A null
-    text counts as empty. Rows that share an id keep each other's passages,
-    and a row without id loses what any other row has. A cut may fall inside a
-    multi-byte character.
+    Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept
+    (the remaining UTF-8 bytes, binary) and the columns ``others`` of ``docs``,
+    one row per row of ``docs``. Matches never cross documents. A null text
+    counts as empty. Rows that share an id keep each other's passages, and a
+    row without id loses what any other row has. A cut may fall inside a
+    multi-byte character, unless ``whole_characters`` keeps those it would split.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    packed = staged(docs.mapInArrow(_pack, "block long, ids array<long>, sizes array<long>, body binary, n_bytes long"), "text-blocks")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[F.col(c).alias(f"_{c}") for c in others])
+    carried = [f"_{c}" for c in others]
+    kinds = {f.name: f.dataType.simpleString() for f in docs.schema.fields[2:]}
+    schema = ", ".join(["block long, ids array<long>, sizes array<long>, body binary, n_bytes long", *(f"`{c}` array<{kinds[c]}>" for c in carried)])
+    packed = staged(docs.mapInArrow(_pack, schema), "text-blocks")
     parts = 1 + (packed.agg(F.sum("n_bytes")).first()[0] or 0) // PARTITION_TEXT
 
-    asked = packed.mapInArrow(_ask(length, parts), "part int, block long, hashes binary")
+    asked = packed.drop(*carried).mapInArrow(_ask(length, parts), "part int, block long, hashes binary")
     shared = asked.groupBy("part").applyInArrow(_answer, "block long, hashes binary").groupBy("block").agg(F.collect_list("hashes").alias("asked"))
-    contexts = packed.join(shared, "block", "left").mapInArrow(_contexts(length, parts), "part int, block long, starts binary, ends binary, contexts binary")
+    contexts = packed.drop(*carried).join(shared, "block", "left").mapInArrow(_contexts(length, parts), "part int, block long, starts binary, ends binary, contexts binary")
     ranges = contexts.groupBy("part").applyInArrow(_judge(length), "block long, starts binary, ends binary")
     ranges = ranges.groupBy("block").agg(F.collect_list(F.struct("starts", "ends")).alias("ranges"))
-    return packed.join(ranges, "block", "left").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = ", ".join(["doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", *(f"`{c}` {kinds[c]}" for c in carried)])
+    cut = packed.join(ranges, "block", "left").mapInArrow(_cut(carried, whole_characters), schema)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept", *[F.col(f"_{c}").alias(c) for c in others])

@@ -13,9 +13,9 @@ _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _TURN = np.uint64(0xD6E8FEB86659FD93)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each word, first word of each row and the total): words are runs without ASCII white space, A-Z lower-cased."""
-    solid = ~_SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each word, first word of each row and the total): words are runs without ``breaks`` (ASCII white space), A-Z lower-cased."""
+    solid = ~breaks[data]
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     edges = offsets[:-1][(offsets[:-1] < offsets[1:])]
