@@ -34,7 +34,8 @@ from farebox.llm.components import connected_components
 from farebox.llm.shingles import shingle_sets
 
 BANDS, ROWS = 32, 5
-GROUP_BLOCK = 512
+FINE = 1024  # coordinates of the sketches that decide which pairs are worth an exact comparison
+GROUP_BLOCK = 256
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -63,21 +64,30 @@ def _sketch_batches(words: int):
             keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(values), 1))
             for k in range(ROWS):
                 keys = mix(keys * np.uint64(0xD6E8FEB86659FD93) + values[:, k::ROWS])
-            coords = iter(mix(values).astype(np.uint8))
             yield pa.RecordBatch.from_arrays(
                 [
                     piece.column("doc_id"),
                     pa.array(sizes),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(BANDS * (sizes > 0)))), pa.int32()), pa.array(keys.ravel().view(np.int64))),
-                    pa.array([next(coords).tobytes() if n else b"" for n in sizes], pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "fingerprint", "keys", "coords"],
+                names=["doc_id", "n_shingles", "fingerprint", "keys"],
             )
 
     return run
 
 
+def _fine_batches(words: int):
+    """One byte of each coordinate of a finer sketch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            values = mix(sketches(shingle_sets(*text_bytes(piece.column("text")), words), FINE)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array([v.tobytes() for v in values], pa.binary())], names=["doc_id", "coords"])
+
+    return run
+
+
 def _compare_batches(words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -101,7 +111,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     return both.select("doc_id", "other", "text", "other_text").mapInArrow(_compare_batches(words, percent), "doc_id long, other long")
 
 
-def _near_pairs(least: float):
+def _near_pairs(share: float):
+    """Pairs whose sketches agree no less than five standard deviations below ``share``; an eighth of the coordinates goes first."""
+    few = FINE // 8
+    first, least = (share - 5 * (share * (1 - share) / n) ** 0.5 for n in (few, FINE))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -111,18 +125,20 @@ def _near_pairs(least: float):
                 found = []
                 for i in range(len(ids)):
                     rest = slice(i + 1, None)
-                    near = (coords[rest] == coords[i]).mean(1) >= least
+                    near = (coords[rest, :few] == coords[i, :few]).mean(1) >= first
                     near &= comp[rest] != comp[i]
                     if batch.column("left")[row].as_py() != batch.column("right")[row].as_py():
                         near &= side[rest] != side[i]
-                    found.append(np.stack([np.full(near.sum(), ids[i]), ids[rest][near]]))
+                    at = i + 1 + np.flatnonzero(near)
+                    at = at[(coords[at] == coords[i]).mean(1) >= least]
+                    found.append(np.stack([np.full(len(at), ids[i]), ids[at]]))
                 pairs = np.concatenate(found, axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs.max(0)), pa.array(pairs.min(0))], names=["doc_id", "other"])
 
     return run
 
 
-def _open_pairs(members: DataFrame, components: DataFrame, coords: DataFrame, least: float) -> DataFrame:
+def _open_pairs(members: DataFrame, components: DataFrame, coords: DataFrame, share: float) -> DataFrame:
     """Pairs of documents of one bucket but different components whose sketches come near the threshold."""
     labelled = members.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     buckets = labelled.groupBy("key").agg(
@@ -141,7 +157,7 @@ def _open_pairs(members: DataFrame, components: DataFrame, coords: DataFrame, le
     grouped = dealt.groupBy("key", F.least("side", "facing").alias("left"), F.greatest("side", "facing").alias("right")).agg(
         F.collect_list(F.struct("doc_id", "component", "side", "coords")).alias("members")
     )
-    return grouped.select("left", "right", "members").mapInArrow(_near_pairs(least), "doc_id long, other long").distinct()
+    return grouped.select("left", "right", "members").mapInArrow(_near_pairs(share), "doc_id long, other long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -154,7 +170,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     texts have an empty set and are linked with nothing.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketched = staged(docs.mapInArrow(_sketch_batches(words), "doc_id long, n_shingles long, fingerprint binary, keys array<long>, coords binary"), "sketches")
+    sketched = staged(docs.mapInArrow(_sketch_batches(words), "doc_id long, n_shingles long, fingerprint binary, keys array<long>"), "sketches")
     first = sketched.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     distinct = sketched.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     members = distinct.select("doc_id", F.explode("keys").alias("key"))
@@ -168,8 +184,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = staged(_verified(pairs, texts, words, percent), "links")
     components = connected_components(links)
 
-    least = percent / 100 - 5 * (percent / 100 * (1 - percent / 100) / (BANDS * ROWS)) ** 0.5
-    more = _verified(_open_pairs(members, components, sketched.select("doc_id", "coords"), least), texts, words, percent)
+    coords = texts.mapInArrow(_fine_batches(words), "doc_id long, coords binary")
+    more = _verified(_open_pairs(members, components, coords, percent / 100), texts, words, percent)
     components = connected_components(components.select("node", "component").union(more))
 
     result = sketched.select("doc_id", "n_shingles", "fingerprint").join(first, "fingerprint", "left")
