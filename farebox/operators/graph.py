@@ -84,6 +84,8 @@ def zone_flow_pagerank(fact: DataFrame) -> DataFrame:
         steps += BLOCK
         if final is None:
             ranks = ranks.select("node", F.col(f"r{BLOCK}").alias("r0"))
-    result = ranks.select(F.col("node").cast("int").alias("locationid"), F.col(final or f"r{BLOCK}").alias("rank"))
+    if final is None:
+        raise RuntimeError(f"ranks still moved by more than {TOLERANCE} after {steps} steps")
+    result = ranks.select(F.col("node").cast("int").alias("locationid"), F.col(final).alias("rank"))
     order = Window.orderBy(F.col("rank").desc(), F.col("locationid").asc())  # one row per zone id
     return result.withColumn("position", F.row_number().over(order).cast("int"))

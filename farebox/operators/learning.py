@@ -37,8 +37,9 @@ def tip_drivers_model(fact: DataFrame, max_miles: float = 100.0) -> DataFrame:
         F.covar_pop("x1", "y").alias("s1y"), F.covar_pop("x2", "y").alias("s2y"),
     )
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    b1 = (F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12")) / det
-    b2 = (F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12")) / det
+    # A column that never varies explains nothing: its coefficient is 0 and the other one is fitted alone.
+    b1 = F.coalesce(F.try_divide(F.col("s1y") * F.col("s22") - F.col("s2y") * F.col("s12"), det), F.try_divide("s1y", "s11"), F.lit(0.0))
+    b2 = F.coalesce(F.try_divide(F.col("s2y") * F.col("s11") - F.col("s1y") * F.col("s12"), det), F.when(F.col("s11") == 0, F.try_divide("s2y", "s22")), F.lit(0.0))
     solved = m.select("n", "my", "m1", "m2", b1.alias("b1"), b2.alias("b2"))
     b0 = F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")
     terms = F.array(

@@ -29,7 +29,7 @@ from farebox.operators.cleaning import clean_trips, clean_zones as order_zones,
 from farebox.plans.models import DEFAULT_FIRST, DEFAULT_LAST, TripModels, clean_service
 from farebox.services import GREEN, YELLOW, Service, service
 from farebox.sources import sinks
-from farebox.sources.raw import month_range, parse_month, scan_month
+from farebox.sources.raw import month_range, parse_month, require_landed, scan_month
 from farebox.sources.zones import scan_zone_lookup
 from farebox.workspace import fresh_dir
 
@@ -45,8 +45,14 @@ def cleaned_path(out: str, name: str) -> str:
     return f"{out}/cleaned/{name}"
 
 
-def mart_path(out: str, name: str) -> str:
-    return f"{out}/marts/{name}"
+def mart_path(out: str, name: str, target: str = "prod") -> str:
+    """Where a mart's files are; every target but ``prod`` has a folder of its own."""
+    return f"{out}/marts/{name}" if target == "prod" else f"{out}/{target}/marts/{name}"
+
+
+def mart_table(name: str, target: str = "prod") -> str:
+    """The mart's name in the catalog; every target but ``prod`` has a prefix."""
+    return name if target == "prod" else f"{target}_{name}"
 
 
 def _months_filter(first: str, last: str):
@@ -62,13 +68,16 @@ def read_cleaned(spark: SparkSession, out: str, svc: Service) -> DataFrame:
 # --- cleaning -------------------------------------------------------------------------
 
 
-def clean_month(spark: SparkSession, svc: Service | str, src_root: str, dest_root: str, file_date: str) -> DataFrame:
+def clean_month(spark: SparkSession, svc: Service | str, src_root: str, dest_root: str, file_date: str, may_lack: bool = False) -> DataFrame:
     """Clean one landed month file of a service and overwrite only that month of the dataset.
 
     Returns the month's cleaned rows as written. A rerun replaces the month and
-    leaves every other month untouched.
+    leaves every other month untouched. A month without a file has no rows. A
+    source without any file of the service raises, unless ``may_lack`` is set.
     """
     svc = service(svc) if isinstance(svc, str) else svc
+    if not may_lack:
+        require_landed(spark, src_root, svc)
     month = _month_text(file_date)
     parts = [
         clean_trips(raw, svc, source=f"{src_root}/{table} ({svc.file_name(month)})")
@@ -88,9 +97,11 @@ def backfill(
 
     Each layout is read with its own types and cast to the cleaned types
     before the union. Only the range's months are replaced; a rerun after a
-    stop rewrites them and converges to the same dataset.
+    stop rewrites them and converges to the same dataset. A source without any
+    file of the service raises and changes nothing.
     """
     svc = service(svc) if isinstance(svc, str) else svc
+    require_landed(spark, src_root, svc)
     sinks.overwrite_months(clean_service(spark, src_root, svc, first, last), dest_root, month_range(first, last))
     return sinks.read_dataset(spark, dest_root, svc.cleaned_columns).where(_months_filter(first, last))
 
@@ -105,8 +116,7 @@ def register_cleaned(spark: SparkSession, out: str) -> DataFrame:
     """Register the cleaned datasets as external tables and report what each one sees."""
     reports = []
     for key, name in EXTERNAL_TABLES.items():
-        partitioned = key != "zones"
-        sinks.register_external(spark, name, cleaned_path(out, key), partitioned)
+        sinks.register_external(spark, name, cleaned_path(out, key), None if key == "zones" else ["year", "month"])
         reports.append(sinks.count_rows_months(spark.table(name)).select(F.lit(name).alias("table_name"), "row_count", "months"))
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
@@ -133,17 +143,17 @@ def _cleaned_models(spark: SparkSession, out: str) -> TripModels:
     return TripModels.from_cleaned(spark, read_cleaned(spark, out, YELLOW), read_cleaned(spark, out, GREEN), zones)
 
 
-def _write_report(spark: SparkSession, out: str, report: DataFrame) -> DataFrame:
-    path = f"{out}/checks/quality_report"
+def _write_report(spark: SparkSession, out: str, report: DataFrame, target: str) -> DataFrame:
+    path = f"{out}/checks/quality_report" if target == "prod" else f"{out}/{target}/checks/quality_report"
     sinks.write_snapshot(report, path)
     return spark.read.parquet(path)
 
 
-def run_checks(spark: SparkSession, out: str, models: TripModels, staged_yellow: DataFrame, staged_green: DataFrame, fail_on_error: bool) -> DataFrame:
+def run_checks(spark: SparkSession, out: str, models: TripModels, staged_yellow: DataFrame, staged_green: DataFrame, fail_on_error: bool, target: str = "prod") -> DataFrame:
     """Evaluate the checks over the published tables, write the report, then enforce errors."""
-    monthly = spark.read.parquet(mart_path(out, "fact_trips_monthly"))
+    monthly = spark.table(mart_table("fact_trips_monthly", target))
     report = _write_report(
-        spark, out, quality.quality_report(staged_yellow, staged_green, models.staged_zones, monthly, models.zones_small)
+        spark, out, quality.quality_report(staged_yellow, staged_green, models.staged_zones, monthly, models.zones_small), target
     )
     if fail_on_error:
         quality.enforce(report.where(F.col("severity") == quality.ERROR).collect())  # at most one row per check
@@ -165,7 +175,7 @@ def build_marts(spark: SparkSession, out: str, target: str = "prod", fail_on_err
 
     Staging stays a lazy plan in ``prod``; in ``dev`` each staging table is
     capped at ten repeatable rows and published as a temporary view. Tables
-    are replaced in full, then the checks run on what was published, the
+    are replaced in full, each target's own ones only, then the checks run on what was published, the
     report is written, and an error-severity failure raises.
     """
     m = _cleaned_models(spark, out)
@@ -182,22 +192,22 @@ def build_marts(spark: SparkSession, out: str, target: str = "prod", fail_on_err
         staged_yellow, staged_green = m.staged_yellow, m.staged_green
         dims = m.dim_zones
         fact = m.fact
-    publish_marts(spark, out, dims, fact)
-    return run_checks(spark, out, m, staged_yellow, staged_green, fail_on_error)
+    publish_marts(spark, out, dims, fact, target)
+    return run_checks(spark, out, m, staged_yellow, staged_green, fail_on_error, target)
 
 
-def publish_marts(spark: SparkSession, out: str, dims: DataFrame, fact: DataFrame) -> None:
+def publish_marts(spark: SparkSession, out: str, dims: DataFrame, fact: DataFrame, target: str = "prod") -> None:
     """Replace dim_zones, fact_trips and fact_trips_monthly in full and register them.
 
     The monthly table is aggregated from the fact as written, so its input
     is the published table rather than a second run of the fact plan.
     """
-    sinks.materialize_table(dims, "dim_zones", mart_path(out, "dim_zones"))
-    written = sinks.materialize_table(fact, "fact_trips", mart_path(out, "fact_trips"), ["year", "month"])
-    written = written.select(*marts.FACT_COLUMNS)
-    sinks.materialize_table(
-        marts.fact_trips_monthly(written), "fact_trips_monthly", mart_path(out, "fact_trips_monthly"), ["year", "month"]
-    )
+    def publish(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        return sinks.materialize_table(df, mart_table(name, target), mart_path(out, name, target), partition_by)
+
+    publish(dims, "dim_zones")
+    written = publish(fact, "fact_trips", ["year", "month"]).select(*marts.FACT_COLUMNS)
+    publish(marts.fact_trips_monthly(written), "fact_trips_monthly", ["year", "month"])
 
 
 def read_monthly(spark: SparkSession, out: str) -> DataFrame:
@@ -225,8 +235,8 @@ def refresh_months(spark: SparkSession, out: str, first: str, last: str) -> Data
     sinks.overwrite_months(marts.fact_trips_monthly(fact.where(in_range)), monthly_path, months)
     dims = m.dim_zones
     dims.write.mode("overwrite").parquet(mart_path(out, "dim_zones"))
-    for name, partitioned in (("dim_zones", False), ("fact_trips", True), ("fact_trips_monthly", True)):
-        sinks.register_external(spark, name, mart_path(out, name), partitioned)
+    for name, partition_by in (("dim_zones", None), ("fact_trips", ["year", "month"]), ("fact_trips_monthly", ["year", "month"])):
+        sinks.register_external(spark, name, mart_path(out, name), partition_by)
     return sinks.read_dataset(spark, fact_path, list(marts.FACT_COLUMNS)).where(in_range)
 
 
@@ -238,8 +248,9 @@ def run_month_job(spark: SparkSession, src_root: str, out: str, file_date: str,
     the same tables as a full rebuild.
     """
     month = _month_text(file_date)
+    require_landed(spark, src_root, YELLOW, GREEN)
     for svc in (YELLOW, GREEN):
-        clean_month(spark, svc, src_root, cleaned_path(out, svc.name), month)
+        clean_month(spark, svc, src_root, cleaned_path(out, svc.name), month, may_lack=True)
     clean_zones_snapshot(spark, src_root, cleaned_path(out, "zones"))
     refresh_months(spark, out, month, month)
     m = _cleaned_models(spark, out)

@@ -62,6 +62,12 @@ def scan_layouts(spark: SparkSession, root: str, svc: Service) -> list[tuple[str
     return out
 
 
+def require_landed(spark: SparkSession, root: str, *services: Service) -> None:
+    """Raise if nothing has landed under ``root`` for any of the services, as with a mistyped path."""
+    if all(scan_table(spark, root, table) is None for svc in services for table in svc.tables):
+        raise FileNotFoundError(f"no trip files of {' or '.join(svc.name for svc in services)} under {root}")
+
+
 def _file_month_text(source_file: Column) -> Column:
     """The ``YYYY-MM.parquet`` tail of a landed file name (text after its last underscore)."""
     return F.substring_index(source_file, "_", -1)

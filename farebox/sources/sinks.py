@@ -1,15 +1,15 @@
 """Writers: month-partitioned datasets, single-file snapshots and catalog tables.
 
-Month replacement uses dynamic partition overwrite, so a job only replaces
-the partitions it writes. Because dynamic overwrite leaves a partition alone
-when the new data has no rows for it, months of the range that already exist
-are emptied first; a rerun after a stop redoes both steps and converges.
+Month replacement writes first, with dynamic partition overwrite, and empties
+only afterwards those months of the range that received no rows. A write that
+fails therefore leaves the dataset as it was.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox.sources.raw import parse_month
 
@@ -21,25 +21,20 @@ def _month_parts(months: list[str]) -> list[tuple[int, int]]:
     return [(d.year, d.month) for d in map(parse_month, months)]
 
 
-def existing_months(spark: SparkSession, path: str) -> set[tuple[int, int]]:
-    """(year, month) partitions present under a dataset root; empty when the root is absent."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception as exc:  # an absent or empty root has no partitions yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    rows = df.select("year", "month").distinct().collect()  # partition values only: one row per month
-    return {(r["year"], r["month"]) for r in rows}
+def _month_files(spark: SparkSession, path: str) -> dict[tuple[int, int], set[str]]:
+    """The file names of each (year, month) partition folder, listed without reading any data."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/year=*/month=*/*")
+    found: dict[tuple[int, int], set[str]] = {}
+    for status in pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []:
+        year, month, name = status.getPath().toString().rsplit("/", 3)[1:]
+        if year.partition("=")[2].isdigit() and month.partition("=")[2].isdigit() and not name.startswith(("_", ".")):
+            found.setdefault((int(year[5:]), int(month[6:])), set()).add(name)
+    return found
 
 
-def clear_months(spark: SparkSession, path: str, schema_df: DataFrame, months: list[str]) -> None:
-    """Replace the given month partitions that exist under ``path`` with empty ones."""
-    present = existing_months(spark, path)
-    data_schema = schema_df.drop("year", "month").schema
-    for year, month in _month_parts(months):
-        if (year, month) in present:
-            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{path}/year={year}/month={month}")
+def _empty_month(df: DataFrame, path: str, year: int, month: int) -> None:
+    rows = df.sparkSession.createDataFrame([], df.drop("year", "month").schema)
+    rows.write.mode("overwrite").parquet(f"{path}/year={year}/month={month}")
 
 
 def rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -59,15 +54,23 @@ def overwrite_months(df: DataFrame, path: str, months: list[str]) -> None:
     rows end up empty.
     """
     spark = df.sparkSession
-    clear_months(spark, path, df, months)
-    out = rebalanced(df, ["year", "month"])
+    before = _month_files(spark, path)
     (
-        out.write.mode("overwrite")
+        # One month is one partition value: rows are then spread without a key.
+        rebalanced(df, ["year", "month"] if len(months) > 1 else [])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("year", "month")
         .parquet(path)
     )
+    after = _month_files(spark, path)
+    parts = _month_parts(months)
+    for part in parts:
+        if part in before and after.get(part) == before[part]:  # the write brought no file
+            _empty_month(df, path, *part)
+    if not after and parts:  # so that an empty dataset can be read under its columns
+        _empty_month(df, path, *parts[0])
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
@@ -81,11 +84,22 @@ def read_dataset(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return df.select(*[c for c in columns if c in df.columns], *[c for c in df.columns if c not in columns])
 
 
-def register_external(spark: SparkSession, name: str, path: str, partitioned: bool) -> None:
-    """Expose files to SQL as an unmanaged table without copying, discovering every partition folder."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")  # unmanaged: drops the definition only, never the files
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    refresh_external(spark, name, partitioned)
+def register_external(spark: SparkSession, name: str, path: str, partition_by: list[str] | None = None, schema: StructType | None = None) -> None:
+    """Expose files to SQL as an unmanaged table without copying, discovering every partition folder.
+
+    Without ``schema``, the files tell the columns. An existing table of that
+    name is replaced only if it is unmanaged too: dropping a managed table
+    would delete its files.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; drop or rename it before registering files under its name")
+        spark.sql(f"DROP TABLE {name}")
+    columns = schema or spark.read.parquet(path).schema
+    declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet{parts} LOCATION '{path}'")
+    refresh_external(spark, name, partitioned=bool(partition_by))
 
 
 def refresh_external(spark: SparkSession, name: str, partitioned: bool) -> None:
@@ -106,7 +120,7 @@ def materialize_table(df: DataFrame, name: str, path: str, partition_by: list[st
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    register_external(df.sparkSession, name, path, partitioned=bool(partition_by))
+    register_external(df.sparkSession, name, path, partition_by, df.schema)
     return df.sparkSession.table(name)
 
 

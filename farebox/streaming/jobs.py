@@ -22,20 +22,13 @@ from farebox.sources.raw import LAYOUT_SCHEMAS
 from farebox.sources.zones import scan_zone_lookup
 from farebox.workspace import fresh_dir
 
-FILES_PER_TRIGGER = 1
-
-
 def raw_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Arriving files of one layout under ``root``, under the layout's declared schema.
 
-    A layout's files are named ``<table>.parquet`` or ``<table>-<anything>.parquet``.
+    A layout is ``<table>.parquet`` or ``<table>-<anything>.parquet``, each a
+    file or a folder of part files.
     """
-    return (
-        spark.readStream.schema(LAYOUT_SCHEMAS[table])
-        .option("pathGlobFilter", f"{{{table}.parquet,{table}-*.parquet}}")
-        .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(root)
-    )
+    return spark.readStream.schema(LAYOUT_SCHEMAS[table]).parquet(f"{root}/{{{table}.parquet,{table}-*.parquet}}")
 
 
 def cleaned_stream(spark: SparkSession, root: str, svc: Service) -> DataFrame:
@@ -66,7 +59,7 @@ def stream_clean(spark: SparkSession, root: str, svc: Service, dest: str, checkp
 
 def cleaned_table_stream(spark: SparkSession, path: str, svc: Service, schema) -> DataFrame:
     """A cleaned dataset read back as a stream of its files (partition columns included)."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 8).parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
 
 
 DEDUPE_COLUMNS = (

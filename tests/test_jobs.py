@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.operators.quality import QualityGateError
 from farebox.plans import pipeline
+from farebox.services import GREEN, YELLOW
 from farebox.sources import sinks
 from tests.landing import new_root, write_table
 from tests.test_golden import GREEN_ROWS, YELLOW_ROWS, ZONES
@@ -51,8 +53,52 @@ def test_dev_target_caps_staging_and_publishes_views(spark, cleaned_golden):
 def test_external_tables_see_months_added_later(spark, sf001):
     out = new_root()
     pipeline.backfill(spark, "green", sf001, pipeline.cleaned_path(out, "green"), "2019-01", "2019-02")
-    sinks.register_external(spark, "green_growing_external", pipeline.cleaned_path(out, "green"), partitioned=True)
+    sinks.register_external(spark, "green_growing_external", pipeline.cleaned_path(out, "green"), ["year", "month"])
     assert spark.table("green_growing_external").select("year", "month").distinct().count() == 2
     pipeline.backfill(spark, "green", sf001, pipeline.cleaned_path(out, "green"), "2019-03", "2019-03")
     sinks.refresh_external(spark, "green_growing_external", partitioned=True)
     assert spark.table("green_growing_external").select("year", "month").distinct().count() == 3
+
+
+def _rows(spark, path):
+    return sorted(map(str, spark.read.parquet(path).collect()))
+
+
+def test_development_build_leaves_production_alone(spark, cleaned_golden):
+    out = cleaned_golden
+    pipeline.build_marts(spark, out, fail_on_error=False)
+    before = _rows(spark, pipeline.mart_path(out, "fact_trips"))
+    # Without trips, the development fact is empty and must still be a table.
+    for svc in (YELLOW, GREEN):
+        sinks.overwrite_months(pipeline.read_cleaned(spark, out, svc).where("false"), pipeline.cleaned_path(out, svc.name), ["2020-01", "2020-02"])
+    pipeline.build_marts(spark, out, target="dev", fail_on_error=False)
+    assert spark.table("dev_fact_trips").count() == 0
+    assert _rows(spark, pipeline.mart_path(out, "fact_trips")) == before and spark.table("fact_trips").count() == len(before)
+
+
+def test_wrong_source_and_failed_write_change_nothing(spark, cleaned_golden):
+    path = pipeline.cleaned_path(cleaned_golden, "yellow")
+    before = _rows(spark, path)
+    with pytest.raises(FileNotFoundError):
+        pipeline.backfill(spark, "yellow", new_root(), path, "2020-01", "2020-02")
+    broken = pipeline.read_cleaned(spark, cleaned_golden, YELLOW).withColumn("store_and_fwd_flag", F.raise_error(F.lit("a lost disk")).cast("string"))
+    with pytest.raises(Exception, match="a lost disk"):
+        sinks.overwrite_months(broken, path, ["2020-01", "2020-02"])
+    assert before and _rows(spark, path) == before
+
+
+def test_months_without_rows_are_emptied_and_absent_ones_read_as_empty(spark, cleaned_golden):
+    path = pipeline.cleaned_path(cleaned_golden, "yellow")
+    cleaned = spark.createDataFrame(pipeline.read_cleaned(spark, cleaned_golden, YELLOW).collect(), spark.read.parquet(path).select(*YELLOW.cleaned_columns).schema)
+    sinks.overwrite_months(cleaned.where("month = 1"), path, ["2020-01", "2020-02"])
+    assert {r["month"] for r in spark.read.parquet(path).select("month").collect()} == {1}
+    fresh = f"{new_root()}/yellow"
+    sinks.overwrite_months(cleaned.where("false"), fresh, ["2020-01"])
+    assert spark.read.parquet(fresh).count() == 0
+
+
+def test_managed_tables_are_never_replaced(spark, cleaned_golden):
+    spark.sql("CREATE TABLE kept_by_catalog USING parquet AS SELECT 1 AS a")
+    with pytest.raises(ValueError, match="managed"):
+        sinks.register_external(spark, "kept_by_catalog", pipeline.cleaned_path(cleaned_golden, "zones"))
+    assert spark.table("kept_by_catalog").count() == 1
