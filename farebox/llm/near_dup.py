@@ -121,6 +121,8 @@ def _near_pairs(share: float):
             for row in range(batch.num_rows):
                 members = batch.column("members")[row].values
                 ids, comp, side = (members.field(k).to_numpy() for k in ("doc_id", "component", "side"))
+                keys = np.array([x + x[:1] * (BANDS - len(x)) for x in members.field("keys").to_pylist()], np.int64)
+                key = batch.column("key")[row].as_py()
                 coords = np.frombuffer(b"".join(members.field("coords").to_pylist()), np.uint8).reshape(len(ids), -1)
                 found = []
                 for i in range(len(ids)):
@@ -131,6 +133,8 @@ def _near_pairs(share: float):
                         near &= side[rest] != side[i]
                     at = i + 1 + np.flatnonzero(near)
                     at = at[(coords[at] == coords[i]).mean(1) >= least]
+                    # A pair that shares several buckets counts in the one with the smallest key.
+                    at = at[np.where(np.isin(keys[at], keys[i]), keys[at], np.iinfo(np.int64).max).min(1, initial=np.iinfo(np.int64).max) == key]
                     found.append(np.stack([np.full(len(at), ids[i]), ids[at]]))
                 pairs = np.concatenate(found, axis=1)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs.max(0)), pa.array(pairs.min(0))], names=["doc_id", "other"])
@@ -147,17 +151,17 @@ def _open_pairs(members: DataFrame, components: DataFrame, coords: DataFrame, sh
     # Buckets with equal members need one look.
     buckets = buckets.where("low < high").groupBy("n", "same").agg(F.min("key").alias("key"))
     blocks = F.ceil(F.col("n") / GROUP_BLOCK).cast("int")
+    opened = labelled.select("key", "doc_id", "component").join(buckets.select("key", blocks.alias("blocks")), "key")
+    keys = opened.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))  # one per band at most
     dealt = (
-        labelled.select("key", "doc_id", "component")
-        .join(buckets.select("key", blocks.alias("blocks")), "key")
-        .join(coords, "doc_id")
+        opened.join(keys.join(coords, "doc_id"), "doc_id")
         .withColumn("side", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
     grouped = dealt.groupBy("key", F.least("side", "facing").alias("left"), F.greatest("side", "facing").alias("right")).agg(
-        F.collect_list(F.struct("doc_id", "component", "side", "coords")).alias("members")
+        F.collect_list(F.struct("doc_id", "component", "side", "keys", "coords")).alias("members")
     )
-    return grouped.select("left", "right", "members").mapInArrow(_near_pairs(share), "doc_id long, other long").distinct()
+    return grouped.select("key", "left", "right", "members").mapInArrow(_near_pairs(share), "doc_id long, other long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
