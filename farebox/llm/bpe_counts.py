@@ -155,7 +155,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 1024) -> DataFram
             data, offsets = text_bytes(piece.column("text"))
             parts, owner, special = apart(data, offsets, specials)
             starts, first = split_words(data, parts)
-            one, same = distinct_words(data, starts)
+            _, one, same = distinct_words(data, starts)
             counts = machine.counts(data, starts[one], starts[one + 1] - starts[one])
             sums = np.concatenate(([0], np.cumsum(counts[same], dtype=np.int64)))
             tokens = np.where(special >= 0, 1, sums[first[1:]] - sums[first[:-1]])

@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.blocks import pieces, text_bytes
+from farebox.llm.bpe_counts import byte_letters
 from farebox.llm.word_splitter import apart, distinct_words, split_words
 
 SAMPLE = 256
+MOST_IDS = 4_000_000  # a worker forgets its words beyond this many remembered ids
 RUNS = "part int, run int, doc_ids array<long>, n_tokens long, id_bytes int, ids binary, low_bits int, low binary, high binary, samples binary"
 
 
@@ -66,35 +68,69 @@ class Boundaries:
         return ((ones - np.arange(self.n)) << self.low_bits) | (bits.astype(np.int64) << np.arange(self.low_bits)).sum(1, dtype=np.int64)
 
 
-_tokenizers: dict[int, object] = {}
+class WordIds:
+    """The token ids of words, each spelling encoded by the library once and then remembered.
 
+    Texts come cut into words, so the library only applies its merges: it gets
+    each word in the printable characters that the vocabulary writes for bytes.
+    """
+
+    def __init__(self, spec: str):
+        from tokenizers import Tokenizer
 
-def _encoded(data: np.ndarray, offsets: np.ndarray, tokenizer, specials: dict[bytes, int], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """(ids of all texts, each closed by ``end_id``, where each text ends); each spelling of a word is encoded once."""
+        merges_only = {"normalizer": None, "pre_tokenizer": None, "post_processor": None, "added_tokens": []}
+        self.tokenizer = Tokenizer.from_str(json.dumps(json.loads(spec) | merges_only))
+        self.letters = np.zeros(256, np.uint32)
+        for letter, byte in byte_letters().items():
+            self.letters[byte] = ord(letter)
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)
+        self.begins, self.sizes, self.ids = (np.zeros(0, np.int64) for _ in range(3))
+
+    def find(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(where each word's ids begin in ``ids``, how many they are)."""
+        if len(self.ids) > MOST_IDS:
+            self.clear()
+        hashes, one, same = distinct_words(data, starts)
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        new |= at == len(self.hashes)
+        if new.any():
+            text = self.letters[data].tobytes().decode("utf-32-le")
+            words = [text[a:b] for a, b in zip(starts[one[new]].tolist(), starts[one[new] + 1].tolist())]
+            done = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            sizes = np.bincount(np.array(done.word_ids, np.int64), minlength=len(words))
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.begins = np.insert(self.begins, at[new], len(self.ids) + np.cumsum(sizes) - sizes)
+            self.sizes = np.insert(self.sizes, at[new], sizes)
+            self.ids = np.concatenate((self.ids, np.array(done.ids, np.int64)))
+            at = np.searchsorted(self.hashes, hashes)
+        return self.begins[at][same], self.sizes[at][same]
+
+
+_words: dict[int, WordIds] = {}
+
+
+def _encoded(data: np.ndarray, offsets: np.ndarray, words: WordIds, specials: dict[bytes, int], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """(ids of all texts, each closed by ``end_id``, where each text ends)."""
     parts, owner, special = apart(data, offsets, specials)
     starts, first = split_words(data, parts)
-    one, same = distinct_words(data, starts)
-    raw = data.tobytes()
-    done = tokenizer.encode([raw[a:b].decode() for a, b in zip(starts[one].tolist(), starts[one + 1].tolist())], is_pretokenized=True, add_special_tokens=False) if len(one) else None
-    ids = np.array(done.ids if done else [], np.int64)
-    sizes = np.bincount(np.array(done.word_ids if done else [], np.int64), minlength=len(one))
-    # Items in order: the words of each part (a special string is one item), then the text's end.
-    number = np.concatenate((ids, [end_id], list(specials.values()) or [end_id])).astype(np.int64)
-    begin, size = (np.cumsum(sizes) - sizes)[same], sizes[same]
-    part = np.searchsorted(first, np.arange(len(same)), "right") - 1
-    plain = special[part] < 0
+    begin, size = words.find(data, starts)
     marks = np.flatnonzero(special >= 0)
-    where = {n: len(ids) + 1 + k for k, n in enumerate(specials.values())}
+    for part in marks:  # a special string is one id in place of its words
+        size[first[part] : first[part + 1]] = 0
+    # Single ids go in after the words before them: special strings first, then the text's end.
     texts = len(offsets) - 1
-    key = np.concatenate((owner[part[plain]] * 2, owner[marks] * 2, np.arange(texts) * 2 + 1))
-    place = np.concatenate((np.flatnonzero(plain), first[marks], np.full(texts, len(same))))
-    begin = np.concatenate((begin[plain], np.array([where[n] for n in special[marks]], np.int64), np.full(texts, len(ids))))
-    size = np.concatenate((size[plain], np.ones(len(marks) + texts, np.int64)))
-    order = np.lexsort((place, key))
-    begin, size, key = begin[order], size[order], key[order]
+    closing = first[np.searchsorted(owner, np.arange(texts), "right")]
+    single = np.concatenate((special[marks], np.full(texts, end_id)))
+    place = np.concatenate((first[marks + 1], closing))
+    begin = np.insert(begin, place, len(words.ids) + np.arange(len(single)))
+    size = np.insert(size, place, 1)
     ends = np.cumsum(size)
-    out = number[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + size, size)]
-    return out, ends[key % 2 == 1]
+    ids = np.concatenate((words.ids, single))[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + size, size)]
+    return ids, ends[closing + np.arange(texts) + np.searchsorted(first[marks + 1], closing, "right")]
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
@@ -112,12 +148,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
     wide = max([end_id, *specials.values(), len(added["model"]["vocab"])]) > 0xFFFF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
         key = hash(known.value)
-        tool = _tokenizers.get(key) or _tokenizers.setdefault(key, Tokenizer.from_str(known.value))
+        words = _words.get(key) or _words.setdefault(key, WordIds(known.value))
         for k, piece in enumerate(pieces(batches, "text")):
-            ids, ends = _encoded(*text_bytes(piece.column("text")), tool, specials, end_id)
+            ids, ends = _encoded(*text_bytes(piece.column("text")), words, specials, end_id)
             code = Boundaries.encode(ends)
             row = [TaskContext.get().partitionId(), k, piece.column("doc_id").to_pylist(), len(ids), 4 if wide else 2, ids.astype("<u4" if wide else "<u2").tobytes(), code.low_bits, code.low, code.high, code.samples.tobytes()]
             types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.int64(), pa.int32(), pa.binary(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]

@@ -141,8 +141,7 @@ def apart(data: np.ndarray, offsets: np.ndarray, specials: dict[bytes, int]) ->
     return merged, owner, numbers
 
 
-def distinct_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(a word of each spelling, the spelling of each word)."""
+def distinct_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(ascending hashes of the spellings, a word of each, the spelling of each word)."""
     hashes = substring_hashes(prefix_hashes(data), starts[:-1], starts[1:])
-    _, one, same = np.unique(hashes, return_index=True, return_inverse=True)
-    return one, same
+    return np.unique(hashes, return_index=True, return_inverse=True)
