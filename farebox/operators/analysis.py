@@ -25,10 +25,8 @@ def _is_airport_rate() -> Column:
 
 
 def _share_of(df: DataFrame, keys: list[str], value: str = "trips", name: str = "share") -> DataFrame:
-    """Add ``value`` divided by its sum over ``keys`` (an aggregate joined back)."""
-    totals = df.groupBy(*keys).agg(F.sum(value).alias("_total")) if keys else df.agg(F.sum(value).alias("_total"))
-    joined = df.join(totals, keys) if keys else df.crossJoin(totals)  # one-row total
-    return joined.withColumn(name, F.col(value) / F.col("_total")).drop("_total")
+    """Add ``value`` divided by its sum over ``keys``; ``df`` is aggregated already, so the window is small."""
+    return df.withColumn(name, F.col(value) / F.sum(value).over(Window.partitionBy(*keys)))
 
 
 def month_index(year: Column, month: Column) -> Column:

@@ -2,14 +2,14 @@
 
 Trips are first aggregated into weighted edges (pickup zone to dropoff zone),
 whose number is bounded by the zone dimension squared, not by trips. The
-transition table holds each edge's share of its source's outgoing weight,
-plus, for zones without outgoing trips, an edge to every zone with share 1/N
-(their rank is spread evenly). Each power-iteration step is then one join of
-ranks to transitions and one sum per target, so the plan grows linearly with
-the steps. A zero-share marker row per zone carries the earlier ranks of the
-block through the aggregation, so each step's largest change is measured
-without re-reading the previous ranks. Blocks of steps are checkpointed to the
-shared checkpoint folder to cut lineage.
+transition table holds each edge's share of its source's outgoing weight.
+Zones without outgoing trips spread their rank evenly: its sum is one number
+per step, added to every zone. Each power-iteration step is one join of ranks
+to transitions and one sum per target, so the plan grows linearly with the
+steps. A zero-share marker row per zone carries the earlier ranks of the block
+through the aggregation, so each step's largest change is measured without
+re-reading the previous ranks. Blocks of steps are checkpointed to the shared
+checkpoint folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -32,30 +32,26 @@ def flow_edges(fact: DataFrame) -> DataFrame:
     )
 
 
-def transition_table(edges: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
-    """(src, dst, p, marker): edge shares, uniform edges out of dangling zones, and one marker per zone."""
+def transition_table(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(src, dst, p, marker, dangling): edge shares, and per zone one marker that says whether no trip leaves it."""
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     shares = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p"))
-    dangling = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti").select(F.col("node").alias("src"))
-    spread = dangling.crossJoin(nodes.select(F.col("node").alias("dst"))).select(  # zones x zones: bounded by the dimension
-        "src", "dst", F.lit(1.0 / n).alias("p")
-    )
-    markers = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"))
-    return (
-        shares.withColumn("marker", F.lit(False))
-        .unionByName(spread.withColumn("marker", F.lit(False)))
-        .unionByName(markers.withColumn("marker", F.lit(True)))
+    markers = nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left").select(
+        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("marker"),
+        F.col("out_weight").isNull().alias("dangling"),
     )
+    return shares.withColumns({"marker": F.lit(False), "dangling": F.lit(False)}).unionByName(markers)
 
 
 def _step(ranks: DataFrame, transitions: DataFrame, n: int, history: list[str], out_col: str) -> DataFrame:
-    """r'(v) = (1-d)/N + d * sum_u r(u) p(u,v), keeping the block's earlier ranks of v."""
+    """r'(v) = (1-d)/N + d * (sum_u r(u) p(u,v) + dangling rank / N), keeping the block's earlier ranks of v."""
     current = history[-1]
     side = F.broadcast(ranks) if n <= BROADCAST_MAX_NODES else ranks
     joined = transitions.join(side.withColumnRenamed("node", "src"), "src")
     aggs = [F.max(F.when(F.col("marker"), F.col(c))).alias(c) for c in history]
-    new = F.lit((1 - DAMPING) / n) + F.lit(DAMPING) * F.sum(F.col(current) * F.col("p"))
-    return joined.groupBy(F.col("dst").alias("node")).agg(*aggs, new.alias(out_col))
+    summed = joined.groupBy(F.col("dst").alias("node")).agg(*aggs, F.sum(F.col(current) * F.col("p")).alias("_in"), F.max("dangling").alias("_dangling"))
+    lost = F.sum(F.when(F.col("_dangling"), F.col(current)).otherwise(0.0)).over(Window.partitionBy())  # one row per zone
+    return summed.withColumn(out_col, F.lit((1 - DAMPING) / n) + DAMPING * (F.col("_in") + lost / n)).drop("_in", "_dangling")
 
 
 def zone_flow_pagerank(fact: DataFrame) -> DataFrame:
@@ -66,7 +62,7 @@ def zone_flow_pagerank(fact: DataFrame) -> DataFrame:
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").cast("int").alias("locationid"), F.lit(0.0).alias("rank"), F.lit(0).alias("position"))
-    transitions = transition_table(edges, nodes, n).checkpoint()
+    transitions = transition_table(edges, nodes).checkpoint()
     ranks = nodes.withColumn("r0", F.lit(1.0 / n))
     final, steps = None, 0
     while final is None and steps < MAX_STEPS:

@@ -22,14 +22,16 @@ DEFAULT_LAST = "2021-12"
 
 
 def clean_service(
-    spark: SparkSession, root: str, svc: Service, first: str | None = None, last: str | None = None
+    spark: SparkSession, root: str, svc: Service, first: str | None = None, last: str | None = None, months: list[str] | None = None
 ) -> DataFrame:
     """Cleaned rows of every landed file of a service, across its layouts.
 
-    With a month range, only the files of those months are read (an IN filter
-    on ``source_file`` that reaches the Parquet scan).
+    With a month range or a list of months, only the files of those months are
+    read (an IN filter on ``source_file`` that reaches the Parquet scan).
     """
-    names = [svc.file_name(m) for m in month_range(first, last)] if first and last else None
+    if first and last:
+        months = month_range(first, last)
+    names = None if months is None else [svc.file_name(m) for m in months]
     parts = []
     for table, raw in scan_layouts(spark, root, svc):
         if names is not None:

@@ -253,7 +253,11 @@ def run_month_job(spark: SparkSession, src_root: str, out: str, file_date: str,
         clean_month(spark, svc, src_root, cleaned_path(out, svc.name), month, may_lack=True)
     clean_zones_snapshot(spark, src_root, cleaned_path(out, "zones"))
     refresh_months(spark, out, month, month)
-    m = _cleaned_models(spark, out)
+    # The staged tables are checked for this month only; the small monthly table is checked whole.
+    in_month = _months_filter(month, month)
+    m = TripModels.from_cleaned(
+        spark, *(read_cleaned(spark, out, svc).where(in_month) for svc in (YELLOW, GREEN)), spark.read.parquet(cleaned_path(out, "zones"))
+    )
     run_checks(spark, out, m, m.staged_yellow, m.staged_green, fail_on_error)
     d = parse_month(month)
     return read_monthly(spark, out).where((F.col("year") == d.year) & (F.col("month") == d.month))
@@ -283,11 +287,17 @@ def quarantine_rejects(spark: SparkSession, out: str) -> DataFrame:
 # --- queries: (spark, root) entry points that run a job into a fresh folder ---------------------
 
 
+def clean_all_landed(spark: SparkSession, src_root: str, out: str) -> None:
+    """Clean every landed month of both services, whatever months those are, into the new folder ``out``."""
+    require_landed(spark, src_root, YELLOW, GREEN)
+    for svc in (YELLOW, GREEN):
+        sinks.overwrite_months(clean_service(spark, src_root, svc), cleaned_path(out, svc.name), [])
+
+
 def _prepared(spark: SparkSession, root: str, purpose: str) -> str:
     """A fresh output folder holding the cleaned datasets of ``root``."""
     out = fresh_dir(spark, purpose)
-    for svc in (YELLOW, GREEN):
-        backfill(spark, svc, root, cleaned_path(out, svc.name))
+    clean_all_landed(spark, root, out)
     clean_zones_snapshot(spark, root, cleaned_path(out, "zones"))
     return out
 

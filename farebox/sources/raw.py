@@ -25,7 +25,8 @@ FILE_MONTH_PATTERN = r"(\d{4})-(\d{2})\.parquet$"
 
 
 def table_path(root: str, table: str) -> str:
-    return f"{root.rstrip('/')}/{table}.parquet"
+    """A layout's files: ``<table>.parquet`` and ``<table>-<anything>.parquet``, each a file or a folder of part files."""
+    return f"{root.rstrip('/')}/{{{table}.parquet,{table}-*.parquet}}"
 
 
 def _with_source_file(df: DataFrame) -> DataFrame:

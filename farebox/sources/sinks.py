@@ -69,8 +69,8 @@ def overwrite_months(df: DataFrame, path: str, months: list[str]) -> None:
     for part in parts:
         if part in before and after.get(part) == before[part]:  # the write brought no file
             _empty_month(df, path, *part)
-    if not after and parts:  # so that an empty dataset can be read under its columns
-        _empty_month(df, path, *parts[0])
+    if not after:  # so that an empty dataset can be read under its columns
+        _empty_month(df, path, *(parts[0] if parts else (1970, 1)))
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:

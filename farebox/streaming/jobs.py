@@ -3,8 +3,8 @@
 Landed layouts are read as file streams under declared schemas; every stream
 keeps its progress in a checkpoint folder, so a stopped job restarts where it
 left off without losing or repeating a file. Sinks are idempotent per batch:
-the file sink's commit log, or folders named by batch id that a replayed
-batch overwrites.
+whole months that are written anew, folders named by batch id that a replayed
+batch overwrites, or the file sink's commit log.
 """
 
 from __future__ import annotations
@@ -16,19 +16,16 @@ from farebox.functions.keys import trip_id
 from farebox.operators import marts, staging
 from farebox.operators.cleaning import clean_trips, union_layouts
 from farebox.plans import pipeline
+from farebox.plans.models import clean_service
 from farebox.services import GREEN, YELLOW, Service
 from farebox.sources import sinks
-from farebox.sources.raw import LAYOUT_SCHEMAS
+from farebox.sources.raw import LAYOUT_SCHEMAS, table_path
 from farebox.sources.zones import scan_zone_lookup
 from farebox.workspace import fresh_dir
 
 def raw_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Arriving files of one layout under ``root``, under the layout's declared schema.
-
-    A layout is ``<table>.parquet`` or ``<table>-<anything>.parquet``, each a
-    file or a folder of part files.
-    """
-    return spark.readStream.schema(LAYOUT_SCHEMAS[table]).parquet(f"{root}/{{{table}.parquet,{table}-*.parquet}}")
+    """Arriving files of one layout under ``root``, under the layout's declared schema."""
+    return spark.readStream.schema(LAYOUT_SCHEMAS[table]).parquet(table_path(root, table))
 
 
 def cleaned_stream(spark: SparkSession, root: str, svc: Service) -> DataFrame:
@@ -44,16 +41,22 @@ def _run(query) -> None:
 
 
 def stream_clean(spark: SparkSession, root: str, svc: Service, dest: str, checkpoint: str) -> DataFrame:
-    """Append cleaned rows of arriving files to the year/month-partitioned dataset; returns the dataset."""
-    query = (
-        cleaned_stream(spark, root, svc)
-        .writeStream.format("parquet")
-        .partitionBy("year", "month")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(dest)
-    )
-    _run(query)
+    """Keep the year/month-partitioned dataset up to date with arriving files; returns the dataset.
+
+    The stream tells which file months have new rows. Those months are then
+    cleaned from all their landed files and replaced, as a monthly run does, so
+    batch jobs and streams can share a dataset, and a replayed batch changes
+    nothing. A month's files must therefore stay until the month is complete.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.where("year IS NOT NULL AND month IS NOT NULL").select("year", "month").distinct().collect()  # months, not rows
+        months = sorted(f"{r['year']:04d}-{r['month']:02d}" for r in arrived)
+        if months:
+            sinks.overwrite_months(clean_service(batch.sparkSession, root, svc, months=months), dest, months)
+
+    arriving = cleaned_stream(spark, root, svc)
+    _run(arriving.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return sinks.read_dataset(spark, dest, svc.cleaned_columns)
 
 
@@ -238,12 +241,13 @@ def stream_clean_green(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cleaned_dataset_streams(spark: SparkSession, root: str, out: str) -> dict[Service, DataFrame]:
-    """Backfill both services into ``out``, then read the cleaned datasets back as streams."""
+    """Clean all landed files of both services into ``out``, then read the cleaned datasets back as streams."""
+    pipeline.clean_all_landed(spark, root, out)
     streams = {}
     for svc in (YELLOW, GREEN):
         path = pipeline.cleaned_path(out, svc.name)
-        batch = pipeline.backfill(spark, svc, root, path)
-        streams[svc] = cleaned_table_stream(spark, path, svc, spark.read.parquet(path).schema).select(*batch.columns)
+        columns = pipeline.read_cleaned(spark, out, svc).columns
+        streams[svc] = cleaned_table_stream(spark, path, svc, spark.read.parquet(path).schema).select(*columns)
     return streams
 
 

@@ -11,6 +11,8 @@ from farebox.operators.quality import QualityGateError
 from farebox.plans import pipeline
 from farebox.services import GREEN, YELLOW
 from farebox.sources import sinks
+from farebox.sources.raw import LAYOUT_SCHEMAS
+from farebox.streaming import jobs as streaming
 from tests.landing import new_root, write_table
 from tests.test_golden import GREEN_ROWS, YELLOW_ROWS, ZONES
 
@@ -102,3 +104,20 @@ def test_managed_tables_are_never_replaced(spark, cleaned_golden):
     with pytest.raises(ValueError, match="managed"):
         sinks.register_external(spark, "kept_by_catalog", pipeline.cleaned_path(cleaned_golden, "zones"))
     assert spark.table("kept_by_catalog").count() == 1
+
+
+def test_streams_and_batch_jobs_share_a_dataset(spark):
+    """A backfill, then a stream over a file that arrives later, then a rerun give the rows of one full backfill."""
+    root, out = new_root(), new_root()
+    path, checkpoint = f"{out}/yellow", f"{out}/_checkpoint"
+    january, february = ([r for r in YELLOW_ROWS if r[-1].endswith(f"{m}.parquet")] for m in ("2020-01", "2020-02"))
+    assert january and february
+    write_table(spark, root, "yellow_tripdata", january)
+    pipeline.backfill(spark, YELLOW, root, path, "2020-01", "2020-02")
+    assert streaming.stream_clean(spark, root, YELLOW, path, checkpoint).count() == len(january)
+    spark.createDataFrame(february + january[:1], LAYOUT_SCHEMAS["yellow_tripdata"]).write.parquet(f"{root}/yellow_tripdata-later.parquet")
+    for _ in range(2):  # the second run finds nothing new
+        assert streaming.stream_clean(spark, root, YELLOW, path, checkpoint).count() == len(YELLOW_ROWS) + 1
+    pipeline.clean_month(spark, YELLOW, root, path, "2020-02")
+    pipeline.backfill(spark, YELLOW, root, f"{out}/whole", "2020-01", "2020-02")
+    assert _rows(spark, path) == _rows(spark, f"{out}/whole")
