@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.codes import AIRPORT_RATE_CODES
 from farebox.functions.time import minutes_between
-from farebox.operators.marts import small_side
 
 
 def _count() -> Column:
@@ -187,15 +186,16 @@ def route_tips(fact: DataFrame) -> DataFrame:
 def trip_duration_percentiles(fact: DataFrame) -> DataFrame:
     """Exact nearest-rank median and 90th percentile, and the maximum, of minutes per route.
 
-    Two bounded passes instead of ordering a route's trips in one task:
-    durations are counted per whole second (a fact trip lasts less than a
-    month, so a route has at most a month's seconds), a running count finds
-    the second that holds each target rank, and only the trips of those
-    seconds are counted per exact microsecond (at most a million values).
+    Trips are counted once per route and exact duration. Two bounded passes
+    over these counts follow, instead of ordering a route's trips in one task:
+    a running count per whole second (a fact trip lasts less than a month, so
+    a route has at most a month's seconds) finds the second that holds each
+    target rank, and only the durations inside those seconds are ranked
+    exactly (at most a million values).
     """
     micros = F.timestamp_diff("MICROSECOND", F.col("pickup_datetime"), F.col("dropoff_datetime"))
-    durations = fact.select(*ROUTE, micros.alias("us"), F.floor(micros / 1_000_000).alias("sec"))
-    seconds = durations.groupBy(*ROUTE, "sec").agg(_count().alias("n"), F.max("us").alias("max_us"))
+    durations = fact.groupBy(*ROUTE, micros.alias("us")).agg(_count().alias("m")).withColumn("sec", F.floor(F.col("us") / 1_000_000))
+    seconds = durations.groupBy(*ROUTE, "sec").agg(F.sum("m").alias("n"), F.max("us").alias("max_us"))
     running = Window.partitionBy(*ROUTE).orderBy("sec").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_route = Window.partitionBy(*ROUTE)
     cum = seconds.select(
@@ -211,7 +211,7 @@ def trip_duration_percentiles(fact: DataFrame) -> DataFrame:
         .where((F.col("cum") - F.col("n") < F.col("t.r")) & (F.col("t.r") <= F.col("cum")))
         .select(*ROUTE, "sec", F.col("t.q").alias("q"), (F.col("t.r") - (F.col("cum") - F.col("n"))).alias("k"))
     )  # two rows per route: bounded by the borough pairs
-    fine = durations.join(small_side(targets), [*ROUTE, "sec"]).groupBy(*ROUTE, "q", "k", "us").agg(_count().alias("m"))
+    fine = durations.join(targets, [*ROUTE, "sec"])
     within = Window.partitionBy(*ROUTE, "q").orderBy("us").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     picked = (
         fine.select("*", F.sum("m").over(within).alias("c"))

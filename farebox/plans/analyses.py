@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.operators import analysis
+from farebox.operators import analysis, fleet, refunds
 from farebox.plans.models import TripModels
+from farebox.services import GREEN, YELLOW
 
 
 def route_share(spark: SparkSession, root: str) -> DataFrame:
@@ -147,3 +148,14 @@ def zone_activity_summary(spark: SparkSession, root: str) -> DataFrame:
 def congestion_surcharge_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of fact trips charged the congestion surcharge per file month, service and pickup borough."""
     return analysis.congestion_surcharge_coverage(TripModels(spark, root).fact)
+
+
+def refund_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Refunded trips with their charges, refunds and net amount, and the amount that deduplication keeps."""
+    m = TripModels(spark, root)
+    return refunds.match_refunds(m.cleaned_yellow, m.staged_yellow, YELLOW).unionByName(refunds.match_refunds(m.cleaned_green, m.staged_green, GREEN))
+
+
+def fleet_in_use_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The most taxis on trips at once per service and date, when that was, and the hours driven."""
+    return fleet.fleet_in_use(TripModels(spark, root).fact)

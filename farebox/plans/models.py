@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import marts, staging
 from farebox.operators.cleaning import clean_trips, union_layouts
@@ -22,12 +23,14 @@ DEFAULT_LAST = "2021-12"
 
 
 def clean_service(
-    spark: SparkSession, root: str, svc: Service, first: str | None = None, last: str | None = None, months: list[str] | None = None
+    spark: SparkSession, root: str, svc: Service, first: str | None = None, last: str | None = None, months: list[str] | None = None,
+    before: str | None = None,
 ) -> DataFrame:
     """Cleaned rows of every landed file of a service, across its layouts.
 
     With a month range or a list of months, only the files of those months are
-    read (an IN filter on ``source_file`` that reaches the Parquet scan).
+    read (an IN filter on ``source_file`` that reaches the Parquet scan), and
+    with ``before`` only those of earlier months.
     """
     if first and last:
         months = month_range(first, last)
@@ -36,6 +39,8 @@ def clean_service(
     for table, raw in scan_layouts(spark, root, svc):
         if names is not None:
             raw = only_files(raw, names)
+        if before is not None:
+            raw = raw.where(F.col("source_file") < svc.file_name(before))
         parts.append(clean_trips(raw, svc, source=f"{root}/{table}"))
     return union_layouts(parts, svc)
 

@@ -11,8 +11,8 @@ A job writes under an output root laid out as::
     <out>/published/<service>_trips             copies partitioned by pickup_date
     <out>/quarantine/rejected_trips             rejected rows by service and month
 
-Each written table is also registered in the catalog under its name. Written
-tables cut the lineage between stages, so a lost executor only recomputes
+Each written table is also registered in the catalog under its name, in a
+namespace of its output root and target. Written tables cut the lineage between stages, so a lost executor only recomputes
 work since the last table. Functions named like the queries take
 ``(spark, root)`` and run the job into a fresh folder under the session's
 shared checkpoint folder.
@@ -20,6 +20,9 @@ shared checkpoint folder.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,9 +53,16 @@ def mart_path(out: str, name: str, target: str = "prod") -> str:
     return f"{out}/marts/{name}" if target == "prod" else f"{out}/{target}/marts/{name}"
 
 
-def mart_table(name: str, target: str = "prod") -> str:
-    """The mart's name in the catalog; every target but ``prod`` has a prefix."""
-    return name if target == "prod" else f"{target}_{name}"
+def catalog_name(spark: SparkSession, out: str, name: str, target: str = "prod") -> str:
+    """A table's full name in the catalog: ``farebox_<last folder of the output root>_<target>.<name>``.
+
+    The namespace is created when absent. Jobs register tables nowhere else, so
+    tables of the same name in other namespaces stay as they are.
+    """
+    folder = re.sub(r"\W+", "_", out.rstrip("/").rsplit("/", 1)[-1]).lower()
+    space = f"farebox_{folder}_{target}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {space}")
+    return f"{space}.{name}"
 
 
 def _months_filter(first: str, last: str):
@@ -116,8 +126,9 @@ def register_cleaned(spark: SparkSession, out: str) -> DataFrame:
     """Register the cleaned datasets as external tables and report what each one sees."""
     reports = []
     for key, name in EXTERNAL_TABLES.items():
-        sinks.register_external(spark, name, cleaned_path(out, key), None if key == "zones" else ["year", "month"])
-        reports.append(sinks.count_rows_months(spark.table(name)).select(F.lit(name).alias("table_name"), "row_count", "months"))
+        table = catalog_name(spark, out, name)
+        sinks.register_external(spark, table, cleaned_path(out, key), None if key == "zones" else ["year", "month"])
+        reports.append(sinks.count_rows_months(spark.table(table)).select(F.lit(name).alias("table_name"), "row_count", "months"))
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
 
@@ -127,7 +138,8 @@ def publish_by_day(spark: SparkSession, out: str) -> DataFrame:
     for svc in (YELLOW, GREEN):
         cleaned = read_cleaned(spark, out, svc)
         path = f"{out}/published/{svc.name}_trips"
-        sinks.publish_table(cleaned.withColumn("pickup_date", pickup_date(F.col(svc.pickup))), f"{svc.name}_trips", path, ["pickup_date"])
+        table = catalog_name(spark, out, f"{svc.name}_trips")
+        sinks.publish_table(cleaned.withColumn("pickup_date", pickup_date(F.col(svc.pickup))), table, path, ["pickup_date"])
         published = spark.read.parquet(path)
         reports.append(
             published.groupBy(F.lit(svc.label).alias("service_type"), "pickup_date").agg(F.count(F.lit(1)).alias("trips"))
@@ -151,7 +163,7 @@ def _write_report(spark: SparkSession, out: str, report: DataFrame, target: str)
 
 def run_checks(spark: SparkSession, out: str, models: TripModels, staged_yellow: DataFrame, staged_green: DataFrame, fail_on_error: bool, target: str = "prod") -> DataFrame:
     """Evaluate the checks over the published tables, write the report, then enforce errors."""
-    monthly = spark.table(mart_table("fact_trips_monthly", target))
+    monthly = spark.table(catalog_name(spark, out, "fact_trips_monthly", target))
     report = _write_report(
         spark, out, quality.quality_report(staged_yellow, staged_green, models.staged_zones, monthly, models.zones_small), target
     )
@@ -187,8 +199,6 @@ def build_marts(spark: SparkSession, out: str, target: str = "prod", fail_on_err
         dims = marts.dim_zones(m.staged_zones)
         fact = marts.fact_trips(staged_yellow, staged_green, dims, m.zones_small)
     else:
-        # One deduplication per service feeds both the fact and the checks (checkpointed, not published).
-        m.with_materialized_staging()
         staged_yellow, staged_green = m.staged_yellow, m.staged_green
         dims = m.dim_zones
         fact = m.fact
@@ -203,7 +213,7 @@ def publish_marts(spark: SparkSession, out: str, dims: DataFrame, fact: DataFram
     is the published table rather than a second run of the fact plan.
     """
     def publish(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        return sinks.materialize_table(df, mart_table(name, target), mart_path(out, name, target), partition_by)
+        return sinks.materialize_table(df, catalog_name(spark, out, name, target), mart_path(out, name, target), partition_by)
 
     publish(dims, "dim_zones")
     written = publish(fact, "fact_trips", ["year", "month"]).select(*marts.FACT_COLUMNS)
@@ -236,7 +246,7 @@ def refresh_months(spark: SparkSession, out: str, first: str, last: str) -> Data
     dims = m.dim_zones
     dims.write.mode("overwrite").parquet(mart_path(out, "dim_zones"))
     for name, partition_by in (("dim_zones", None), ("fact_trips", ["year", "month"]), ("fact_trips_monthly", ["year", "month"])):
-        sinks.register_external(spark, name, mart_path(out, name), partition_by)
+        sinks.register_external(spark, catalog_name(spark, out, name), mart_path(out, name), partition_by)
     return sinks.read_dataset(spark, fact_path, list(marts.FACT_COLUMNS)).where(in_range)
 
 
@@ -338,9 +348,48 @@ def publish_trips_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_marts_report(spark: SparkSession, root: str, target: str = "prod") -> DataFrame:
-    """Clean everything, build and publish the marts, and return the check report."""
-    out = _prepared(spark, root, "build_marts")
-    return build_marts(spark, out, target, fail_on_error=True)
+    """Clean everything, build and publish the marts, and return the check report, failed checks included."""
+    return build_marts(spark, _prepared(spark, root, "build_marts"), target, fail_on_error=False)
+
+
+def build_both_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Clean everything, build the marts for production and for development, and count what each target's tables hold."""
+    out = _prepared(spark, root, "build_both_targets")
+    for target in ("prod", "dev"):
+        build_marts(spark, out, target, fail_on_error=False)
+    return target_counts(spark, out)
+
+
+def target_counts(spark: SparkSession, out: str, targets: tuple[str, ...] = ("prod", "dev")) -> DataFrame:
+    """Rows of each mart of each target: target, table_name, row_count."""
+    counts = [
+        spark.table(catalog_name(spark, out, name, target)).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(target).alias("target"), F.lit(name).alias("table_name"), "row_count"
+        )
+        for target in targets
+        for name in ("dim_zones", "fact_trips", "fact_trips_monthly")
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def dim_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Build the zone dimension into a table of its own and return it."""
+    return _mart(spark, "dim_zones", TripModels(spark, root).dim_zones)
+
+
+def fact_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Build the trip fact into a table partitioned by year and month and return it."""
+    return _mart(spark, "fact_trips", TripModels(spark, root).fact, ["year", "month"])
+
+
+def fact_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Build monthly revenue per pickup zone name and service into a table and return it."""
+    return _mart(spark, "fact_trips_monthly", TripModels(spark, root).monthly)
+
+
+def _mart(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    out = fresh_dir(spark, name)
+    return sinks.materialize_table(df, catalog_name(spark, out, name), mart_path(out, name), partition_by).select(*df.columns)
 
 
 def full_rebuild(spark: SparkSession, root: str) -> DataFrame:

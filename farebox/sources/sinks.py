@@ -32,6 +32,17 @@ def _month_files(spark: SparkSession, path: str) -> dict[tuple[int, int], set[st
     return found
 
 
+def stored_months(spark: SparkSession, path: str) -> set[str]:
+    """The months (YYYY-MM) that a year/month-partitioned dataset holds."""
+    return {f"{year:04d}-{month:02d}" for year, month in _month_files(spark, path)}
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write stands at ``path``."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def _empty_month(df: DataFrame, path: str, year: int, month: int) -> None:
     rows = df.sparkSession.createDataFrame([], df.drop("year", "month").schema)
     rows.write.mode("overwrite").parquet(f"{path}/year={year}/month={month}")

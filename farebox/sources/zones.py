@@ -22,8 +22,12 @@ def scan_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A CSV with a header line under an explicit schema: fields bind by position, bad fields become NULL."""
-    return spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    """A CSV with a header line under an explicit schema: fields bind by position, bad fields become NULL.
+
+    Quoted fields may hold line ends and doubled quotes. An empty field is NULL, a quoted empty one is empty text.
+    """
+    reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").option("multiLine", True).option("escape", '"')
+    return reader.option("nullValue", "\0").option("emptyValue", "").csv(path)  # a null marker other than empty text keeps the two apart
 
 
 def scan_zone_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -23,14 +23,16 @@ from farebox.sources.raw import LAYOUT_SCHEMAS, table_path
 from farebox.sources.zones import scan_zone_lookup
 from farebox.workspace import fresh_dir
 
+
 def raw_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Arriving files of one layout under ``root``, under the layout's declared schema."""
     return spark.readStream.schema(LAYOUT_SCHEMAS[table]).parquet(table_path(root, table))
 
 
-def cleaned_stream(spark: SparkSession, root: str, svc: Service) -> DataFrame:
-    """Cleaned rows of every layout of a service as one stream; each row is stamped from its own file name."""
-    parts = [clean_trips(raw_stream(spark, root, t), svc, source=f"{root}/{t}") for t in svc.tables if t in LAYOUT_SCHEMAS]
+def cleaned_stream(spark: SparkSession, root: str, svc: Service, first: str | None = None) -> DataFrame:
+    """Cleaned rows of every layout of a service as one stream, from file month ``first`` on; each row is stamped from its own file name."""
+    wanted = F.lit(True) if first is None else F.col("source_file") >= svc.file_name(first)
+    parts = [clean_trips(raw_stream(spark, root, t).where(wanted), svc, source=f"{root}/{t}") for t in svc.tables if t in LAYOUT_SCHEMAS]
     return union_layouts(parts, svc)
 
 
@@ -40,7 +42,7 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def stream_clean(spark: SparkSession, root: str, svc: Service, dest: str, checkpoint: str) -> DataFrame:
+def stream_clean(spark: SparkSession, root: str, svc: Service, dest: str, checkpoint: str, first: str | None = None) -> DataFrame:
     """Keep the year/month-partitioned dataset up to date with arriving files; returns the dataset.
 
     The stream tells which file months have new rows. Those months are then
@@ -55,7 +57,7 @@ def stream_clean(spark: SparkSession, root: str, svc: Service, dest: str, checkp
         if months:
             sinks.overwrite_months(clean_service(batch.sparkSession, root, svc, months=months), dest, months)
 
-    arriving = cleaned_stream(spark, root, svc)
+    arriving = cleaned_stream(spark, root, svc, first)
     _run(arriving.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return sinks.read_dataset(spark, dest, svc.cleaned_columns)
 

@@ -38,7 +38,7 @@ def test_gate_raises_after_publishing_and_reporting(spark, cleaned_golden):
     report = spark.read.parquet(os.path.join(out, "checks", "quality_report"))
     assert report.count() == 13
     assert report.where("status = 'error'").count() == 1
-    assert spark.table("fact_trips").count() == 5
+    assert spark.table(pipeline.catalog_name(spark, out, "fact_trips")).count() == 5
 
 
 def test_report_is_returned_when_the_gate_is_off(spark, cleaned_golden):
@@ -74,8 +74,8 @@ def test_development_build_leaves_production_alone(spark, cleaned_golden):
     for svc in (YELLOW, GREEN):
         sinks.overwrite_months(pipeline.read_cleaned(spark, out, svc).where("false"), pipeline.cleaned_path(out, svc.name), ["2020-01", "2020-02"])
     pipeline.build_marts(spark, out, target="dev", fail_on_error=False)
-    assert spark.table("dev_fact_trips").count() == 0
-    assert _rows(spark, pipeline.mart_path(out, "fact_trips")) == before and spark.table("fact_trips").count() == len(before)
+    assert spark.table(pipeline.catalog_name(spark, out, "fact_trips", "dev")).count() == 0
+    assert _rows(spark, pipeline.mart_path(out, "fact_trips")) == before and spark.table(pipeline.catalog_name(spark, out, "fact_trips")).count() == len(before)
 
 
 def test_wrong_source_and_failed_write_change_nothing(spark, cleaned_golden):
