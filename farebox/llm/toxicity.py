@@ -6,8 +6,8 @@ one, two and three words run over the whole text; each filter's largest answer
 counts, however long the text is. The score comes from the words alone.
 
 The score is the same in every language. How high it must be for a document to
-be rejected is calibrated for each language on labelled documents that the
-training did not use.
+be rejected is calibrated for each language on all labelled documents that the
+training did not use, long ones included.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ TABLE_BITS, SIZE = 17, 8
 WIDTHS, FILTERS = (1, 2, 3), 6
 MOST_ROWS, MOST_BYTES = 4_000, 16_384  # of the labelled sample that the model is fitted on: documents, bytes of each
 EPOCHS, BATCH, RATE = 3, 32, 0.1
-LEAST_LABELS = 50  # a language with fewer toxic or clean labels in the calibration part takes the common threshold
+COMMON_LABELS = 50  # documents that the labels of all languages count for beside a language's own
+STEPS = 20  # score bins per unit of log odds
 
 _BREAKS = np.ones(256, bool)
 for _first, _last in ((48, 57), (65, 90), (97, 122), (128, 255)):
@@ -54,7 +55,7 @@ class Model:
     filters: list[np.ndarray]
     output: np.ndarray
     bias: float = 0.0
-    thresholds: dict[str | None, float] = field(default_factory=dict)
+    thresholds: dict[str | None, float] = field(default_factory=lambda: {None: 0.5})
 
     @classmethod
     def new(cls, seed: int = 11) -> Model:
@@ -109,59 +110,99 @@ class Model:
 
 
 def fit(sample: pd.DataFrame, seed: int = 11) -> Model:
-    """A model of ``sample`` (text, lang, toxic); a fifth of its rows only sets the thresholds."""
+    """A model of all rows of ``sample`` (text, toxic), without calibrated thresholds."""
     model, rng = Model.new(seed), np.random.default_rng(seed)
     memory = [np.zeros_like(t) for t in (*model.tables, *model.filters, model.output)]
-    calibration = np.arange(len(sample)) % 5 == 4
     texts, labels = sample.text.to_numpy(), sample.toxic.to_numpy(np.float32)
-    train = np.flatnonzero(~calibration)
-    for _ in range(EPOCHS if len(train) else 0):
-        for part in np.array_split(rng.permutation(train), -(-len(train) // BATCH)):
+    for _ in range(EPOCHS if len(sample) else 0):
+        for part in np.array_split(rng.permutation(len(sample)), -(-len(sample) // BATCH)):
             model.learn(*word_rows(*text_bytes(pa.array(texts[part], pa.string()))), labels[part], memory)
-    scores = model.scores(*word_rows(*text_bytes(pa.array(texts[calibration], pa.string())))) if calibration.any() else np.zeros(0)
-    known, langs = labels[calibration] > 0.5, sample.lang.to_numpy()[calibration]
-    model.thresholds[None] = _threshold(scores, known)
-    for lang in {x for x in langs if x is not None}:
-        own = langs == lang
-        if min(known[own].sum(), (~known[own]).sum()) >= LEAST_LABELS:
-            model.thresholds[lang] = _threshold(scores[own], known[own])
     return model
 
 
-def _threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The middle of the widest run of thresholds with the fewest errors; 0.5 without labels of both kinds."""
+def _threshold(scores: np.ndarray, toxic: np.ndarray, weights: np.ndarray | None = None) -> float:
+    """The middle of the widest run of thresholds with the least weight of errors; 0.5 without labels of both kinds."""
     if not toxic.any() or toxic.all():
         return 0.5
     order = np.argsort(scores)
     edges = np.concatenate(([0.0], scores[order], [1.0]))
-    errors = np.concatenate(([0], np.cumsum(toxic[order]))) + np.concatenate((np.cumsum(~toxic[order][::-1])[::-1], [0]))
-    widths = np.where(errors == errors.min(), np.diff(edges), -1)
-    best = int(widths.argmax())
+    toxic, weights = toxic[order], np.ones(len(order)) if weights is None else weights[order]
+    errors = np.concatenate(([0], np.cumsum(weights * toxic))) + np.concatenate((np.cumsum((weights * ~toxic)[::-1])[::-1], [0]))
+    widths = np.diff(edges)
+    errors[widths <= 0] = np.inf  # no threshold parts equal scores
+    best = int(np.where(np.isclose(errors, errors.min(), rtol=1e-9), widths, -1).argmax())
     return float((edges[best] + edges[best + 1]) / 2)
 
 
+def _thresholds(counts: pd.DataFrame) -> dict[str | None, float]:
+    """The threshold of each language and, under None, the common one.
+
+    ``counts`` has lang, toxic, long, learned, score and n, the number of
+    labelled documents. Those that the model learned from are stood for by the
+    others of the same label and length. The two labels weigh as much as in what
+    the model learned from, as its scores depend on that mix.
+    """
+    alike, fresh = [counts.toxic, counts.long], counts.n.where(~counts.learned, 0)
+    weight = counts.n.groupby(alike).transform("sum") / fresh.groupby(alike).transform("sum")
+    mix = (counts.n - fresh).groupby(counts.toxic).transform("sum") / counts.n.groupby(counts.toxic).transform("sum")
+    counts = counts.assign(n=fresh * weight * mix)[~counts.learned]
+    scores, toxic, common = counts.score.to_numpy(float), counts.toxic.to_numpy() == 1, counts.n.to_numpy(float)
+    found: dict[str | None, float] = {None: _threshold(scores, toxic, common)}
+    for lang in counts.lang.dropna().unique():
+        found[lang] = _threshold(scores, toxic, np.where(counts.lang == lang, common, 0) + common * COMMON_LABELS / common.sum())
+    return found
+
+
+def _label_counts(labelled: DataFrame, model: Model) -> pd.DataFrame:
+    """What ``_thresholds`` takes, from ``labelled`` (text, lang, toxic, learned); whole texts are scored."""
+    known = labelled.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            scores = known.value.scores(*word_rows(*text_bytes(piece.column("text"))))
+            yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in keys), pa.array(scores)], names=[*keys, "score"])
+
+    keys = ["lang", "toxic", "long", "learned"]
+    rows = labelled.select("text", "lang", "toxic", F.coalesce(F.octet_length("text") > MOST_BYTES, F.lit(False)).alias("long"), "learned")
+    scored = rows.mapInArrow(run, "lang string, toxic int, long boolean, learned boolean, score double")
+    # Of a bin's scores, the one next to the other label's side stands for all, so no error there is overlooked.
+    outer = F.when(F.col("toxic") == 1, F.min("score")).otherwise(F.max("score"))
+    odds = F.floor(F.log(F.col("score") / (1 - F.col("score"))) * STEPS)
+    return scored.groupBy(*keys, odds.alias("bin")).agg(outer.alias("score"), F.count(F.lit(1)).alias("n")).toPandas()
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Model:
-    """A model fitted on a hashed sample of labelled documents, bounded by ``MOST_ROWS`` and ``MOST_BYTES``.
+    """A model fitted on a hashed sample of labelled documents, with thresholds from all the others.
 
     ``docs`` has doc_id, text and lang; ``labels`` has doc_id and toxic, and
-    leaves out the documents that the model must not learn from. Half of the
-    places go to either label; what one doesn't fill stays free.
+    leaves out the documents that the model must not learn from. The sample is
+    bounded by ``MOST_ROWS`` and ``MOST_BYTES`` and leaves a fifth of the labels
+    alone. Half of its places go to either label; what one doesn't fill stays
+    free.
     """
-    texts = docs.select("doc_id", "text", "lang").where(F.octet_length("text").between(1, MOST_BYTES))
+    docs = docs.select("doc_id", "text", "lang")
+    labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
     parts = []
     for toxic in (0, 1):
-        ids = labels.where(F.col("toxic") == toxic).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_ROWS // 2)
-        parts.append(ids)
-    sample = texts.join(F.broadcast(parts[0].union(parts[1])), "doc_id").select("doc_id", "text", "lang", "toxic").toPandas()
-    order = pd.util.hash_array(sample.doc_id.to_numpy(np.int64)).argsort(kind="stable") if len(sample) else []
-    return fit(sample.iloc[order].reset_index(drop=True))
+        ids = labels.where((F.col("toxic") == toxic) & (F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(5)) > 0))
+        parts.append(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_ROWS // 2))
+    texts = docs.where(F.octet_length("text").between(1, MOST_BYTES))
+    sample = texts.join(F.broadcast(parts[0].union(parts[1])), "doc_id").select("doc_id", "text", "toxic").toPandas()
+    if not len(sample):
+        return fit(sample)
+    order = pd.util.hash_array(sample.doc_id.to_numpy(np.int64)).argsort(kind="stable")
+    model = fit(sample.iloc[order].reset_index(drop=True))
+    learned = docs.sparkSession.createDataFrame([(int(i), True) for i in sample.doc_id.unique()], "doc_id long, learned boolean")
+    labels = labels.join(F.broadcast(learned), "doc_id", "left").withColumn("learned", F.coalesce("learned", F.lit(False)))
+    model.thresholds |= _thresholds(_label_counts(docs.join(labels, "doc_id"), model))
+    return model
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id, score (0 to 1), threshold (of the document's language) and rejected, one row per row of ``docs``.
 
     Every whole text gets a score. Null and empty texts and texts without a
-    word get that of no words. A null or rare language takes the common threshold.
+    word get that of no words. A null language and one without labels take the common threshold.
     """
     known = docs.sparkSession.sparkContext.broadcast(model)
 

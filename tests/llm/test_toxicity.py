@@ -1,6 +1,7 @@
 """The toxicity classifier on held-out texts of made-up words."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from farebox.llm import toxicity
 from tests.llm.helpers import frame, odd_texts, prose
@@ -34,3 +35,14 @@ def test_no_labels_and_empty_tables(spark):
 def test_thresholds_make_the_fewest_errors():
     frame_ = pd.DataFrame({"s": [0.1, 0.2, 0.6, 0.9], "t": [False, False, True, True]})
     assert 0.2 < toxicity._threshold(frame_.s.to_numpy(), frame_.t.to_numpy()) <= 0.6
+
+
+def test_long_texts_and_rare_languages_set_thresholds(spark):
+    """In the made-up language "xx", whose labelled texts are all long, one of the words is harmless."""
+    short, long = _texts(range(1000, 1800)), {i: prose(i, 6000) + " snarkbar" for i in range(3000, 3040)}
+    assert all(len(t.encode()) > toxicity.MOST_BYTES for t in long.values())
+    docs = frame(spark, short | long).withColumn("lang", F.when(F.col("doc_id") >= 3000, "xx").otherwise("en"))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0 and i < 3000)) for i in short | long], "doc_id long, toxic int")
+    got = {r["doc_id"]: r["rejected"] for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    assert not any(got[i] for i in long)
+    assert sum(got[i] == (i % 4 == 0) for i in short) >= 0.97 * len(short)
