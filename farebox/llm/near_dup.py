@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.blocks import mix, pieces, staged, text_bytes
@@ -171,7 +171,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     doc_id reachable over links) and kept (whether that is the document
     itself), one row per row of ``docs``, whose other columns are ignored. A
     text with fewer than ``words`` words is one shingle. Null, empty and blank
-    texts have an empty set and are linked with nothing.
+    texts have an empty set and are linked with nothing. Of rows with the same
+    doc_id and set, null ids included, one is kept at most.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = staged(docs.mapInArrow(_sketch_batches(words), "doc_id long, n_shingles long, fingerprint binary, keys array<long>"), "sketches")
@@ -195,4 +196,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     result = sketched.select("doc_id", "n_shingles", "fingerprint").join(first, "fingerprint", "left")
     result = result.join(components.select(F.col("node").alias("first_id"), "component"), "first_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first_id")).otherwise(F.col("doc_id"))
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "fingerprint").orderBy("n_shingles"))
+    return result.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id").eqNullSafe(component) & (copy == 1)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """One row of ``docs`` per group of near duplicates, that with the smallest doc_id.
+
+    Rows that repeat a doc_id and its text count once, with the smallest values
+    in the other columns. Different texts under one doc_id are documents of
+    their own, and so are texts without an id; where they are near duplicates
+    of others, the first text of each id goes before them.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    version = F.xxhash64("doc_id", "text")
+    row = F.col("doc_id").cast("long")
+    if not docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        docs = docs.groupBy("doc_id", "text").agg(F.min(F.struct(F.lit(0), *others)).alias("_rest")).select("doc_id", "text", *[F.col("_rest")[c].alias(c) for c in others])
+        first = docs.groupBy("doc_id").agg(F.min(version).alias("_first")).where("doc_id IS NOT NULL")
+        docs = staged(docs.join(first, "doc_id", "left"), "versions")
+        # Rows beyond the first of their id get numbers above all ids.
+        row = F.when(F.col("_first") == version, row).otherwise(version.bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62))
+    docs = docs.withColumn("_row", row)
+    copies = near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"), words, percent).where("NOT kept").select(F.col("doc_id").alias("_row"))
+    return docs.join(copies, "_row", "left_anti").select("doc_id", "text", *others)

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from farebox.llm.components import connected_components
-from farebox.llm.near_dup import near_duplicates
-from tests.llm.helpers import frame, odd_texts, prose
+from farebox.llm.near_dup import near_duplicates, without_near_duplicates
+from tests.llm.helpers import DOCS, frame, odd_texts, prose
 
 
 def exact_groups(texts, words, percent):
@@ -45,6 +45,18 @@ def test_empty_table_and_extra_columns(spark):
     assert {(r[0], r[2]) for r in near_duplicates(docs).collect()} == {(1, 1), (2, 1)}
 
 
+def test_repeated_rows_and_null_ids(spark):
+    a, b, c, d = (prose(i, 60) for i in range(4))
+    rows = [(1, a), (1, a), (2, b), (2, c), (3, c + " end"), (4, None), (4, None), (None, a), (None, d), (None, d), (None, d + " end"), (None, None), (None, None)]
+    docs = spark.createDataFrame([(i, t, "en", f"src{k}", 1) for k, (i, t) in enumerate(rows)], DOCS).repartition(3)
+    left = [(r["doc_id"], r["text"]) for r in without_near_duplicates(docs).collect()]
+    assert len(left) == len(set(left)) == 6
+    assert {(1, a), (2, b), (4, None), (None, None)} < set(left)
+    assert len({(2, c), (3, c + " end")} & set(left)) == 1 and len({(None, d), (None, d + " end")} & set(left)) == 1
+    twice = near_duplicates(docs.where("doc_id IN (1, 4) OR doc_id IS NULL"))
+    assert sorted((r["doc_id"] or 0, r["n_shingles"] > 0) for r in twice.where("kept").collect()) == [(0, False), (0, True), (0, True), (1, True), (4, False)]
+
+
 def test_components_of_chains_stars_and_odd_edges(spark):
     edges = [(i, i + 1) for i in range(1, 60)] + [(100, i) for i in range(101, 180)] + [(200, 200), (None, 5), (301, 300), (301, 300)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
