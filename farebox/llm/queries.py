@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm import bpe_counts, contamination, hilbert, near_dup, packing, repeats, token_files, top_products, toxicity, url_rules
+from farebox.llm import bpe_counts, collocations, contamination, hilbert, main_text, near_dup, packing, repeats, token_files, top_products, toxicity, url_rules
 from farebox.workspace import fresh_dir
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -74,3 +74,13 @@ def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "token-files")
     token_files.write_tokens(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), path)
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language, of those that occur at least thirty times."""
+    return collocations.collocations(_table(spark, root, "documents"), least=30, percent=80, top=2000)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_texts(_table(spark, root, "pages"))
