@@ -93,6 +93,9 @@ def _phrase_counts(known: np.ndarray | None, counted: np.ndarray | None, everyth
                     continue
                 found, first, n = np.unique(keys[at], return_index=True, return_counts=True)
                 at = at[first]
+                if everything:  # proposals are told apart by their keys alone
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), size, np.int32)), pa.array(found.view(np.int64)), pa.array(n)], names=COLUMNS[2:])
+                    continue
                 low, high = starts[at], ends[at + size - 1]
                 bounds = np.concatenate(([0], np.cumsum(high - low)))
                 text = data[np.repeat(low - bounds[:-1], high - low) + np.arange(bounds[-1])]
@@ -105,12 +108,17 @@ def _phrase_counts(known: np.ndarray | None, counted: np.ndarray | None, everyth
     return run
 
 
-def _count(docs: DataFrame, known: np.ndarray | None = None, counted: np.ndarray | None = None, everything: bool = False) -> DataFrame:
+def _count(docs: DataFrame, known: np.ndarray, counted: np.ndarray | None) -> DataFrame:
     """(lang, phrase, size, key, n) of the phrases that a pass over ``docs`` counts."""
-    counts = docs.mapInArrow(_phrase_counts(known, counted, everything), "lang string, phrase string, size int, key long, n long")
+    counts = docs.mapInArrow(_phrase_counts(known, counted, False), "lang string, phrase string, size int, key long, n long")
     return counts.groupBy("lang", "phrase").agg(F.min("size").alias("size"), F.min("key").alias("key"), F.sum("n").alias("n"))
 
 
+def _proposed(docs: DataFrame, least: float) -> DataFrame:
+    """(size, key) of the phrases that occur ``least`` times in ``docs``."""
+    return docs.mapInArrow(_phrase_counts(None, None, True), "size int, key long, n long").groupBy("size", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
 def _bits(phrases: DataFrame) -> np.ndarray:
     """The bit table of those ``phrases`` that longer ones can be built on; no more than its own size reaches the driver."""
     at = phrases.where(F.col("size") < MOST_WORDS).select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("at"))
@@ -126,9 +134,8 @@ def frequent_phrases(docs: DataFrame, least: int = 30, sample: float = 0.25) ->
     The empty phrase, of size 0, tells the number of words of the language.
     """
     texts = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
-    expected = least * sample
-    lowered = max(2, int(expected - 2 * expected**0.5))  # few frequent phrases fall below it by chance
-    known = _bits(_count(texts.sample(sample, seed=5), everything=True).where(F.col("n") >= lowered))
+    # Half of what a frequent phrase can expect in the sample: few fall below that by chance.
+    known = _bits(_proposed(texts.sample(sample, seed=5), max(2, least * sample / 2)))
     counted, passes = None, []
     while counted is None or (known != counted).any():
         found = staged(_count(texts, known, counted).where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")

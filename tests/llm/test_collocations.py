@@ -48,7 +48,7 @@ def test_every_frequent_phrase_is_scored(spark, monkeypatch, sample):
     got = sorted(tuple(r) for r in c.collocations(docs, least=6, top=40).collect())
     assert got == plain([(r["lang"], r["text"]) for r in docs.collect()], 6, 80, 40)
     assert {"en", "und"} == {r[0] for r in got}
-    assert len(passes) == 5 if sample < 0.1 else len(passes) <= 5
+    assert len(passes) == 4 if sample < 0.1 else len(passes) <= 4
 
 
 def test_empty_table(spark):
