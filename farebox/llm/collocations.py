@@ -29,6 +29,7 @@ from farebox.llm.blocks import mix, pieces, prefix_hashes, staged, substring_has
 MOST_WORDS = 4
 NO_LANGUAGE = "und"
 TABLE_BITS = 25  # the bit table has 2^25 entries, or 4 MB
+BLOCK_BYTES = 1 << 21  # texts counted at once; each byte takes about a hundred in memory
 SCALE = 2_000_000
 COLUMNS = ["lang", "phrase", "size", "key", "n"]
 
@@ -53,7 +54,7 @@ def _phrase_counts(known: np.ndarray | None, counted: np.ndarray | None, everyth
     """Counts phrases of each block: all of them, or those whose parts are both ``known`` but not both ``counted`` on before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", BLOCK_BYTES):
             # A line end after each text keeps phrases inside it.
             texts = pc.fill_null(piece.column("text").cast(pa.large_binary()), b"")
             data, offsets = text_bytes(pc.binary_join_element_wise(texts, *(pa.scalar(end, pa.large_binary()) for end in (b"", b"\n"))))
