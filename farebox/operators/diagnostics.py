@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from farebox.operators import staging
 from farebox.operators.dedupe import first_per_key
-from farebox.operators.marts import small_side
 from farebox.services import Service
 
 
@@ -65,7 +64,7 @@ REJECT_COLUMNS = (
 )
 
 
-def classify_rows(cleaned: DataFrame, svc: Service, dims: DataFrame, dims_small: bool | None = None) -> DataFrame:
+def classify_rows(cleaned: DataFrame, svc: Service, dims: DataFrame) -> DataFrame:
     """Every cleaned row's outcome, as distinct rows with a ``copies`` count.
 
     ``reason`` is 'kept' for the staged survivor that reaches the fact, else the
@@ -84,7 +83,7 @@ def classify_rows(cleaned: DataFrame, svc: Service, dims: DataFrame, dims_small:
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols])
     matched = distinct_rows.join(marked, cond, "left").select(*cols, "_n", F.coalesce("_survivor", F.lit(False)).alias("_survivor"))
 
-    ids = small_side(dims.where(F.col("id").isNotNull()).select("id").distinct(), dims_small)
+    ids = dims.where(F.col("id").isNotNull()).select("id").distinct()
     pu = ids.select(F.col("id").alias("_pu"))
     do = ids.select(F.col("id").alias("_do"))
     checked = matched.join(pu, F.col("pickup_locationid") == F.col("_pu"), "left").join(
@@ -115,7 +114,7 @@ def _survivor_outcome() -> Column:
     )
 
 
-def outcome_counts(cleaned: DataFrame, svc: Service, dims: DataFrame, dims_small: bool | None = None) -> DataFrame:
+def outcome_counts(cleaned: DataFrame, svc: Service, dims: DataFrame) -> DataFrame:
     """Cleaned rows per file month and outcome, without listing rows.
 
     Survivors are classified one by one; every other row with a vendor is a
@@ -129,7 +128,7 @@ def outcome_counts(cleaned: DataFrame, svc: Service, dims: DataFrame, dims_small
     survivors = first_per_key(
         staging.conform_columns(staging.require_vendor(cleaned), svc), staging.DEDUPE_KEYS, staging.survivor_order()
     )
-    ids = small_side(dims.where(F.col("id").isNotNull()).select("id").distinct(), dims_small)
+    ids = dims.where(F.col("id").isNotNull()).select("id").distinct()
     checked = survivors.join(ids.select(F.col("id").alias("_pu")), F.col("pickup_locationid") == F.col("_pu"), "left").join(
         ids.select(F.col("id").alias("_do")), F.col("dropoff_locationid") == F.col("_do"), "left"
     )

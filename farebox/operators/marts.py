@@ -1,9 +1,9 @@
 """Marts: the zone dimension, the trip fact and monthly revenue.
 
-The zone dimension is small and does not grow with the trips, so the fact
-joins it with a broadcast hash join in both of its roles (pickup and dropoff)
-after a row-count check; past the bound the join falls back to a shuffle,
-where adaptive execution splits skewed zones.
+The fact joins the zone dimension in both of its roles (pickup and dropoff).
+Spark broadcasts the dimension while its size is below
+``spark.sql.autoBroadcastJoinThreshold``; past that the joins shuffle, and
+adaptive execution splits skewed zones.
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.time import in_month
 
-# Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
 FACT_COLUMNS = (
     "id", "year", "month", "vendorid", "service_type", "pickup_locationid", "dropoff_locationid",
     "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone", "pickup_datetime",
@@ -38,6 +35,12 @@ MONTHLY_SUMS = (
 
 MONTHLY_KEYS = ("revenue_zone", "year", "month", "service_type")
 
+# The staged columns that monthly revenue is built from.
+MONTHLY_INPUTS = (
+    "id", "year", "month", "pickup_locationid", "dropoff_locationid", "pickup_datetime", "dropoff_datetime",
+    "passenger_count", "trip_distance", *(column for _, column in MONTHLY_SUMS),
+)
+
 
 def known_boroughs(zones: DataFrame) -> DataFrame:
     """Zones whose borough is not 'Unknown'; a NULL borough fails the comparison and is dropped too."""
@@ -56,22 +59,6 @@ def dim_zones(staged_zones: DataFrame) -> DataFrame:
     )
 
 
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, known_small: bool | None = None) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be bounded.
-
-    ``known_small`` passes a check already made on a superset (for example the
-    zone lookup, of which every zone frame is a subset); otherwise the rows are
-    counted here. Past the bound, the join is left to a shuffle.
-    """
-    small = is_small(df) if known_small is None else known_small
-    return F.broadcast(df) if small else df
-
-
 def tag_service(staged: DataFrame, label: str) -> DataFrame:
     return staged.withColumn("service_type", F.lit(label))
 
@@ -121,12 +108,14 @@ def join_zones(trips: DataFrame, dims: DataFrame) -> DataFrame:
     return joined.join(drop, F.col("dropoff_locationid") == F.col("_do_id"), "inner")
 
 
-def fact_trips(
-    staged_yellow: DataFrame, staged_green: DataFrame, dims: DataFrame, dims_small: bool | None = None
-) -> DataFrame:
-    """The trip fact: both services appended (never deduplicated together), valid trips, both zones."""
-    trips = union_services(tag_service(staged_yellow, "Yellow"), tag_service(staged_green, "Green"))
-    return select_fact_columns(join_zones(valid_trips(trips), small_side(dims, dims_small)))
+def located_trips(staged_yellow: DataFrame, staged_green: DataFrame, dims: DataFrame) -> DataFrame:
+    """Valid trips of both services (appended, never deduplicated together) with both zones and all staged columns."""
+    return join_zones(valid_trips(union_services(tag_service(staged_yellow, "Yellow"), tag_service(staged_green, "Green"))), dims)
+
+
+def fact_trips(staged_yellow: DataFrame, staged_green: DataFrame, dims: DataFrame) -> DataFrame:
+    """The trip fact: valid trips of both services with both zones."""
+    return select_fact_columns(located_trips(staged_yellow, staged_green, dims))
 
 
 def fact_trips_monthly(fact: DataFrame) -> DataFrame:

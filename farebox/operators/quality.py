@@ -1,20 +1,19 @@
 """Declared data checks: uniqueness, not-null and zone relationships.
 
-Each check returns its failing rows, or a failure count for the report. Counts
-for one table are taken in a single aggregation pass; the relationship check
-joins a broadcast of the distinct zone ids, which does not grow with trips.
+Each check returns its failing rows, or a failure count for the report. The
+report's null and relationship counts are taken while a table is written, so
+that only uniqueness needs a pass of its own, over one column.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Callable
 
-from farebox.operators.marts import small_side
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 WARN = "warn"
 ERROR = "error"
-REPORT_COLUMNS = ("table_name", "column_name", "check_name", "severity", "failures", "status")
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -32,86 +31,59 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNull())
 
 
-def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str, parent_small: bool | None = None) -> DataFrame:
+def check_relationship(child: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose non-null ``col`` matches no non-null parent ``key``."""
-    keys = small_side(parent.where(F.col(key).isNotNull()).select(F.col(key).alias("_parent_key")).distinct(), parent_small)
+    keys = parent.where(F.col(key).isNotNull()).select(F.col(key).alias("_parent_key")).distinct()
     return child.where(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_parent_key"), "left_anti")
 
 
-def _status(failures: Column, severity: Column) -> Column:
-    return F.when(failures == 0, F.lit("pass")).otherwise(severity)
-
-
-def staged_table_checks(staged: DataFrame, table: str, zones: DataFrame, zones_small: bool | None = None) -> DataFrame:
-    """The six warn-level checks of one staged trip table, one row each."""
-    ids = small_side(zones.where(F.col("id").isNotNull()).select(F.col("id").alias("_zid")).distinct(), zones_small)
-    pu = ids.select(F.col("_zid").alias("_pu_zid"))
-    do = ids.select(F.col("_zid").alias("_do_zid"))
-    flagged = (
-        staged.select("id", "year", "month", "pickup_locationid", "dropoff_locationid")
-        .join(pu, F.col("pickup_locationid") == F.col("_pu_zid"), "left")
-        .join(do, F.col("dropoff_locationid") == F.col("_do_zid"), "left")
-    )
-    # One shuffle by id: per-id row counts give the uniqueness check, and the
-    # same pass carries the not-null and relationship counts.
-    per_id = flagged.groupBy("id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(F.col("year").isNull()).alias("_year_null"),
-        F.count_if(F.col("month").isNull()).alias("_month_null"),
-        F.count_if(F.col("pickup_locationid").isNotNull() & F.col("_pu_zid").isNull()).alias("_pu_orphans"),
-        F.count_if(F.col("dropoff_locationid").isNotNull() & F.col("_do_zid").isNull()).alias("_do_orphans"),
-    )
-    both = per_id.agg(
-        F.count_if(F.col("id").isNotNull() & (F.col("_n") > 1)).alias("id_repeated"),
-        F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("_n"))), F.lit(0)).alias("id_null"),
-        F.coalesce(F.sum("_year_null"), F.lit(0)).alias("year_null"),
-        F.coalesce(F.sum("_month_null"), F.lit(0)).alias("month_null"),
-        F.coalesce(F.sum("_pu_orphans"), F.lit(0)).alias("pu_orphans"),
-        F.coalesce(F.sum("_do_orphans"), F.lit(0)).alias("do_orphans"),
-    )
-    checks = [
-        ("id", "unique", "id_repeated"),
-        ("id", "not_null", "id_null"),
-        ("year", "not_null", "year_null"),
-        ("month", "not_null", "month_null"),
-        ("pickup_locationid", "relationships", "pu_orphans"),
-        ("dropoff_locationid", "relationships", "do_orphans"),
-    ]
-    entries = [
-        F.struct(F.lit(c).alias("c"), F.lit(k).alias("k"), F.col(n).cast("bigint").alias("n")) for c, k, n in checks
-    ]
-    rows = both.select(F.inline(F.array(*entries)))
-    return rows.select(
-        F.lit(table).alias("table_name"),
-        F.col("c").alias("column_name"),
-        F.col("k").alias("check_name"),
-        F.lit(WARN).alias("severity"),
-        F.col("n").cast("bigint").alias("failures"),
-        _status(F.col("n"), F.lit(WARN)).alias("status"),
+# The warn-level checks of a staged trip table: column, check and the metric that counts its failures.
+STAGED_CHECKS = (
+    ("id", "unique", "id_repeated"),
+    ("id", "not_null", "id_null"),
+    ("year", "not_null", "year_null"),
+    ("month", "not_null", "month_null"),
+    ("pickup_locationid", "relationships", "pickup_unknown"),
+    ("dropoff_locationid", "relationships", "dropoff_unknown"),
+)
+
+
+def write_watched(staged: DataFrame, zones: DataFrame, write: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """Write a staged trip table and count the failures of its checks on the way.
+
+    ``write`` writes the rows it is given and returns them as stored. Returns
+    that and the failures per metric of ``STAGED_CHECKS``. Observed metrics
+    count each written partition once, also when a task is repeated.
+    """
+    ids = zones.where(F.col("id").isNotNull()).select(F.col("id").alias("_zone_id")).distinct()
+    known = staged
+    for col in ("pickup_locationid", "dropoff_locationid"):
+        known = known.join(ids.withColumnRenamed("_zone_id", f"_known_{col}"), F.col(col) == F.col(f"_known_{col}"), "left")
+    seen = Observation()
+    watched = known.observe(
+        seen,
+        *[F.count_if(F.col(col).isNull()).alias(f"{col}_null") for col in ("id", "year", "month")],
+        *[
+            F.count_if(F.col(f"{end}_locationid").isNotNull() & F.col(f"_known_{end}_locationid").isNull()).alias(f"{end}_unknown")
+            for end in ("pickup", "dropoff")
+        ],
     )
-
-
-def monthly_total_check(monthly: DataFrame, table: str = "fact_trips_monthly") -> DataFrame:
-    """The error-level not-null check on the monthly revenue total."""
-    n = F.count_if(F.col("revenue_monthly_total_amount").isNull()).cast("bigint")
-    return monthly.agg(n.alias("failures")).select(
-        F.lit(table).alias("table_name"),
-        F.lit("revenue_monthly_total_amount").alias("column_name"),
-        F.lit("not_null").alias("check_name"),
-        F.lit(ERROR).alias("severity"),
-        F.col("failures"),
-        _status(F.col("failures"), F.lit(ERROR)).alias("status"),
-    )
-
-
-def quality_report(
-    staged_yellow: DataFrame, staged_green: DataFrame, staged_zones: DataFrame, monthly: DataFrame, zones_small: bool | None = None
-) -> DataFrame:
-    """The thirteen declared checks, one row per check."""
-    return (
-        staged_table_checks(staged_yellow, "staging_yellow_trips", staged_zones, zones_small)
-        .unionByName(staged_table_checks(staged_green, "staging_green_trips", staged_zones, zones_small))
-        .unionByName(monthly_total_check(monthly))
+    stored = write(watched.select(*staged.columns))
+    return stored, seen.get | {"id_repeated": check_unique(stored, "id").count()}
+
+
+def quality_report(spark: SparkSession, staged: dict[str, dict[str, int]], monthly: DataFrame) -> DataFrame:
+    """The thirteen declared checks, one row per check.
+
+    ``staged`` holds each staged table's failures as ``write_watched`` counts
+    them; the monthly revenue total is counted here.
+    """
+    rows = [(table, col, check, WARN, failures[metric]) for table, failures in staged.items() for col, check, metric in STAGED_CHECKS]
+    total = "revenue_monthly_total_amount"
+    rows.append(("fact_trips_monthly", total, "not_null", ERROR, check_not_null(monthly, total).count()))
+    return spark.createDataFrame(
+        [(*row, row[3] if row[4] else "pass") for row in rows],
+        "table_name string, column_name string, check_name string, severity string, failures bigint, status string",
     )
 
 

@@ -12,11 +12,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import marts, staging
+from farebox.operators import marts, quality, staging
 from farebox.operators.cleaning import clean_trips, union_layouts
 from farebox.services import GREEN, YELLOW, Service
 from farebox.sources.raw import month_range, only_files, scan_layouts
+from farebox.sources.sinks import write_and_read
 from farebox.sources.zones import scan_zone_lookup
+from farebox.workspace import fresh_dir
 
 DEFAULT_FIRST = "2019-01"
 DEFAULT_LAST = "2021-12"
@@ -53,6 +55,7 @@ class TripModels:
         self.root = root
         self.first = first
         self.last = last
+        self.staged_checks: dict[str, dict[str, int]] = {}  # failures counted while staged tables were written
 
     @classmethod
     def from_cleaned(cls, spark: SparkSession, yellow: DataFrame, green: DataFrame, zones: DataFrame) -> "TripModels":
@@ -61,16 +64,32 @@ class TripModels:
         m.__dict__.update(cleaned_yellow=yellow, cleaned_green=green, zones=zones)
         return m
 
-    def with_materialized_staging(self) -> "TripModels":
-        """Deduplicate each service once, checkpoint the staged tables, and build the fact from them.
+    @classmethod
+    def from_staged(cls, spark: SparkSession, zones: DataFrame) -> "TripModels":
+        """Models over staged tables that the caller sets."""
+        m = cls(spark, None)
+        m.__dict__["staged_zones"] = zones
+        return m
+
+    def with_written_staging(self, columns: tuple[str, ...] = staging.STAGED_COLUMNS) -> "TripModels":
+        """Deduplicate each service once, into working tables of the given columns, and build the rest from them.
 
-        For queries that read both the staged tables and the fact: the fact's
+        For jobs that read both the staged tables and the fact: the fact's
         validity filter keeps in-month survivors only, so the same survivors
-        serve both, and the checkpoint in the shared folder cuts the lineage.
+        serve both. The tables lie in the session's shared folder, which cuts
+        the lineage. Their checks are counted on the way, into ``staged_checks``.
         """
-        self.__dict__["staged_yellow"] = self.staged_yellow.checkpoint()
-        self.__dict__["staged_green"] = self.staged_green.checkpoint()
-        self.__dict__["fact"] = marts.fact_trips(self.staged_yellow, self.staged_green, self.dim_zones, self.zones_small)
+        for name in ("yellow", "green"):
+            path = fresh_dir(self.spark, f"staged_{name}")
+            staged = getattr(self, f"staged_{name}").select(*columns)
+            self.__dict__[f"staged_{name}"], self.staged_checks[f"staging_{name}_trips"] = quality.write_watched(
+                staged, self.staged_zones, lambda df, path=path: write_and_read(df, path)
+            )
+        return self.located_from_staging()
+
+    def located_from_staging(self) -> "TripModels":
+        """Take the fact's trips from the staged tables as they are, instead of deduplicating again."""
+        self.__dict__["located"] = marts.located_trips(self.staged_yellow, self.staged_green, self.dim_zones)
         return self
 
     def cleaned(self, svc: Service) -> DataFrame:
@@ -97,11 +116,6 @@ class TripModels:
     def staged_green_in_month(self) -> DataFrame:
         return staging.stage_trips_in_month(self.cleaned_green, GREEN)
 
-    @cached_property
-    def zones_small(self) -> bool:
-        """One row-count check of the cleaned zones; every zone frame derived from them is a subset."""
-        return marts.is_small(self.zones)
-
     @cached_property
     def staged_zones(self) -> DataFrame:
         return staging.stage_zones(self.zones)
@@ -118,11 +132,16 @@ class TripModels:
     def staged_green(self) -> DataFrame:
         return staging.stage_trips(self.cleaned_green, GREEN)
 
+    @cached_property
+    def located(self) -> DataFrame:
+        """Valid trips with both zones, from in-month survivors only (same rows, smaller shuffle)."""
+        return marts.located_trips(self.staged_yellow_in_month, self.staged_green_in_month, self.dim_zones)
+
     @cached_property
     def fact(self) -> DataFrame:
-        """The trip fact, built from in-month survivors only (same rows, smaller shuffle)."""
-        return marts.fact_trips(self.staged_yellow_in_month, self.staged_green_in_month, self.dim_zones, self.zones_small)
+        """The trip fact."""
+        return marts.select_fact_columns(self.located)
 
     @cached_property
     def monthly(self) -> DataFrame:
-        return marts.fact_trips_monthly(self.fact)
+        return marts.fact_trips_monthly(self.located)

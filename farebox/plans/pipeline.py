@@ -4,22 +4,23 @@ A job writes under an output root laid out as::
 
     <out>/cleaned/yellow, <out>/cleaned/green   partitioned by year, month
     <out>/cleaned/zones                         one-file snapshot
-    <out>/marts/dim_zones                       replaced in full
-    <out>/marts/fact_trips                      partitioned by year, month
-    <out>/marts/fact_trips_monthly              partitioned by year, month
+    <out>/marts                                 dim_zones, fact_trips, fact_trips_monthly
     <out>/checks/quality_report                 the last check report
-    <out>/published/<service>_trips             copies partitioned by pickup_date
-    <out>/quarantine/rejected_trips             rejected rows by service and month
-
-Each written table is also registered in the catalog under its name, in a
-namespace of its output root and target. Written tables cut the lineage between stages, so a lost executor only recomputes
-work since the last table. Functions named like the queries take
+    <out>/published                             copies of the cleaned trips by month and pickup date
+    <out>/quarantine                            rejected rows by month and service
+
+Marts, copies and quarantine are releases (``farebox.sources.releases``): a
+build replaces its tables together once it is complete, and a stopped one
+changes nothing. Their tables are registered in the catalog under their names,
+in a namespace of their output root and target. Written tables cut the lineage
+between stages, so a lost executor only recomputes work since the last table. Functions named like the queries take
 ``(spark, root)`` and run the job into a fresh folder under the session's
 shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from functools import reduce
 
@@ -31,7 +32,7 @@ from farebox.operators import diagnostics, marts, quality
 from farebox.operators.cleaning import clean_trips, clean_zones as order_zones, union_layouts
 from farebox.plans.models import DEFAULT_FIRST, DEFAULT_LAST, TripModels, clean_service
 from farebox.services import GREEN, YELLOW, Service, service
-from farebox.sources import sinks
+from farebox.sources import releases, sinks
 from farebox.sources.raw import month_range, parse_month, require_landed, scan_month
 from farebox.sources.zones import scan_zone_lookup
 from farebox.workspace import fresh_dir
@@ -48,27 +49,38 @@ def cleaned_path(out: str, name: str) -> str:
     return f"{out}/cleaned/{name}"
 
 
-def mart_path(out: str, name: str, target: str = "prod") -> str:
-    """Where a mart's files are; every target but ``prod`` has a folder of its own."""
-    return f"{out}/marts/{name}" if target == "prod" else f"{out}/{target}/marts/{name}"
+def marts_root(out: str, target: str = "prod") -> str:
+    """Where a target's marts are; every target but ``prod`` has a folder of its own."""
+    return f"{out}/marts" if target == "prod" else f"{out}/{target}/marts"
+
+
+def read_mart(spark: SparkSession, out: str, name: str, target: str = "prod") -> DataFrame:
+    """A mart as of the last finished build."""
+    return releases.read_table(spark, marts_root(out, target), name)
 
 
 def catalog_name(spark: SparkSession, out: str, name: str, target: str = "prod") -> str:
-    """A table's full name in the catalog: ``farebox_<last folder of the output root>_<target>.<name>``.
+    """A table's full name in the catalog: ``farebox_<last folder of the output root>_<hash of its path>_<target>.<name>``.
 
     The namespace is created when absent. Jobs register tables nowhere else, so
     tables of the same name in other namespaces stay as they are.
     """
-    folder = re.sub(r"\W+", "_", out.rstrip("/").rsplit("/", 1)[-1]).lower()
-    space = f"farebox_{folder}_{target}"
+    root = out.rstrip("/")
+    folder = re.sub(r"\W+", "_", root.rsplit("/", 1)[-1]).lower()
+    space = f"farebox_{folder}_{hashlib.sha256(root.encode()).hexdigest()[:8]}_{target}"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {space}")
     return f"{space}.{name}"
 
 
-def _months_filter(first: str, last: str):
-    a, b = parse_month(first), parse_month(last)
-    idx = F.col("year") * 100 + F.col("month")
-    return idx.between(a.year * 100 + a.month, b.year * 100 + b.month)
+def _register(spark: SparkSession, out: str, root: str, names: tuple[str, ...], target: str = "prod") -> None:
+    releases.register_tables(spark, root, {name: catalog_name(spark, out, name, target) for name in names})
+
+
+def _filed_in(rows: DataFrame, months: list[str] | None) -> DataFrame:
+    """Rows filed in the given months (all for None); a partition filter on written datasets."""
+    if months is None:
+        return rows
+    return rows.where((F.col("year") * 100 + F.col("month")).isin([y * 100 + m for y, m in sinks.month_parts(months)]))
 
 
 def read_cleaned(spark: SparkSession, out: str, svc: Service) -> DataFrame:
@@ -94,10 +106,7 @@ def clean_month(spark: SparkSession, svc: Service | str, src_root: str, dest_roo
         for table, raw in scan_month(spark, src_root, svc, month)
     ]
     sinks.overwrite_months(union_layouts(parts, svc), dest_root, [month])
-    d = parse_month(month)
-    return sinks.read_dataset(spark, dest_root, svc.cleaned_columns).where(
-        (F.col("year") == d.year) & (F.col("month") == d.month)
-    )
+    return _filed_in(sinks.read_dataset(spark, dest_root, svc.cleaned_columns), [month])
 
 
 def backfill(
@@ -113,7 +122,7 @@ def backfill(
     svc = service(svc) if isinstance(svc, str) else svc
     require_landed(spark, src_root, svc)
     sinks.overwrite_months(clean_service(spark, src_root, svc, first, last), dest_root, month_range(first, last))
-    return sinks.read_dataset(spark, dest_root, svc.cleaned_columns).where(_months_filter(first, last))
+    return _filed_in(sinks.read_dataset(spark, dest_root, svc.cleaned_columns), month_range(first, last))
 
 
 def clean_zones_snapshot(spark: SparkSession, src_root: str, dest: str) -> DataFrame:
@@ -132,18 +141,25 @@ def register_cleaned(spark: SparkSession, out: str) -> DataFrame:
     return reports[0].unionByName(reports[1]).unionByName(reports[2])
 
 
-def publish_by_day(spark: SparkSession, out: str) -> DataFrame:
-    """Full copies of the cleaned trip datasets partitioned by pickup date, and rows per date."""
-    reports = []
-    for svc in (YELLOW, GREEN):
-        cleaned = read_cleaned(spark, out, svc)
-        path = f"{out}/published/{svc.name}_trips"
-        table = catalog_name(spark, out, f"{svc.name}_trips")
-        sinks.publish_table(cleaned.withColumn("pickup_date", pickup_date(F.col(svc.pickup))), table, path, ["pickup_date"])
-        published = spark.read.parquet(path)
-        reports.append(
-            published.groupBy(F.lit(svc.label).alias("service_type"), "pickup_date").agg(F.count(F.lit(1)).alias("trips"))
-        )
+PUBLISHED = {"yellow": "yellow_trips", "green": "green_trips"}
+
+
+def publish_by_day(spark: SparkSession, out: str, months: list[str] | None = None) -> DataFrame:
+    """Full copies of the cleaned trip datasets partitioned by pickup date, and rows per date.
+
+    With ``months``, only the rows filed in these are copied anew; the others'
+    files stay as they are.
+    """
+    root, parts = f"{out}/published", None if months is None else sinks.month_parts(months)
+    with releases.Release(spark, root) as release:
+        for svc in (YELLOW, GREEN):
+            rows = _filed_in(read_cleaned(spark, out, svc), months).withColumn("pickup_date", pickup_date(F.col(svc.pickup)))
+            release.write(rows, PUBLISHED[svc.name], ["year", "month", "pickup_date"], parts)
+    _register(spark, out, root, tuple(PUBLISHED.values()))
+    reports = [
+        releases.read_table(spark, root, PUBLISHED[svc.name]).groupBy(F.lit(svc.label).alias("service_type"), "pickup_date").agg(F.count(F.lit(1)).alias("trips"))
+        for svc in (YELLOW, GREEN)
+    ]
     return reports[0].unionByName(reports[1])
 
 
@@ -161,12 +177,9 @@ def _write_report(spark: SparkSession, out: str, report: DataFrame, target: str)
     return spark.read.parquet(path)
 
 
-def run_checks(spark: SparkSession, out: str, models: TripModels, staged_yellow: DataFrame, staged_green: DataFrame, fail_on_error: bool, target: str = "prod") -> DataFrame:
-    """Evaluate the checks over the published tables, write the report, then enforce errors."""
-    monthly = spark.table(catalog_name(spark, out, "fact_trips_monthly", target))
-    report = _write_report(
-        spark, out, quality.quality_report(staged_yellow, staged_green, models.staged_zones, monthly, models.zones_small), target
-    )
+def run_checks(spark: SparkSession, out: str, staged_checks: dict[str, dict[str, int]], fail_on_error: bool, target: str = "prod") -> DataFrame:
+    """Complete the checks with the published monthly table, write the report, then enforce errors."""
+    report = _write_report(spark, out, quality.quality_report(spark, staged_checks, read_mart(spark, out, "fact_trips_monthly", target)), target)
     if fail_on_error:
         quality.enforce(report.where(F.col("severity") == quality.ERROR).collect())  # at most one row per check
     return report
@@ -182,72 +195,78 @@ def dev_sample_zones(zones: DataFrame, n: int = 10) -> DataFrame:
     return zones.orderBy(*order).limit(n)
 
 
+MARTS = ("dim_zones", "fact_trips", "fact_trips_monthly")
+STAGED = ("staging_yellow_trips", "staging_green_trips", "staging_zones")
+
+
 def build_marts(spark: SparkSession, out: str, target: str = "prod", fail_on_error: bool = True) -> DataFrame:
     """Build dim_zones, fact_trips and fact_trips_monthly from the cleaned datasets, then check them.
 
-    Staging stays a lazy plan in ``prod``; in ``dev`` each staging table is
-    capped at ten repeatable rows and published as a temporary view. Tables
-    are replaced in full, each target's own ones only, then the checks run on what was published, the
-    report is written, and an error-severity failure raises.
+    All three tables are replaced at once, each target's own ones only; if the
+    build stops before that, they stay as they were. In ``dev``, each staging
+    table is capped at ten repeatable rows and published with the marts. The
+    checks run on what was published, the report is written, and then an
+    error-severity failure raises.
     """
     m = _cleaned_models(spark, out)
-    if target == "dev":
-        staged_yellow, staged_green = dev_sample(m.staged_yellow), dev_sample(m.staged_green)
-        m.__dict__["staged_zones"] = dev_sample_zones(m.staged_zones)
-        for name, df in (("staging_yellow_trips", staged_yellow), ("staging_green_trips", staged_green), ("staging_zones", m.staged_zones)):
-            sinks.publish_view(df, name, target)
-        dims = marts.dim_zones(m.staged_zones)
-        fact = marts.fact_trips(staged_yellow, staged_green, dims, m.zones_small)
-    else:
-        staged_yellow, staged_green = m.staged_yellow, m.staged_green
-        dims = m.dim_zones
-        fact = m.fact
-    publish_marts(spark, out, dims, fact, target)
-    return run_checks(spark, out, m, staged_yellow, staged_green, fail_on_error, target)
-
-
-def publish_marts(spark: SparkSession, out: str, dims: DataFrame, fact: DataFrame, target: str = "prod") -> None:
-    """Replace dim_zones, fact_trips and fact_trips_monthly in full and register them.
-
-    The monthly table is aggregated from the fact as written, so its input
-    is the published table rather than a second run of the fact plan.
+    with releases.Release(spark, marts_root(out, target)) as release:
+        if target == "dev":
+            m = _sampled(m, release)
+        else:
+            m.with_written_staging()
+        write_marts(release, m)
+    _register(spark, out, marts_root(out, target), MARTS + (STAGED if target == "dev" else ()), target)
+    return run_checks(spark, out, m.staged_checks, fail_on_error, target)
+
+
+def _sampled(m: TripModels, release: releases.Release) -> TripModels:
+    """The models over ten rows of each staging table, which are written as tables of the release."""
+    zones = release.write(dev_sample_zones(m.staged_zones), "staging_zones")
+    out = TripModels.from_staged(m.spark, zones)
+    for name in ("yellow", "green"):
+        table = f"staging_{name}_trips"
+        staged = dev_sample(getattr(m, f"staged_{name}"))
+        out.__dict__[f"staged_{name}"], out.staged_checks[table] = quality.write_watched(staged, zones, lambda df, table=table: release.write(df, table))
+    return out.located_from_staging()
+
+
+def write_marts(release: releases.Release, m: TripModels, months: list[str] | None = None) -> DataFrame:
+    """Write the three marts into a release, whole or only for some months; returns the fact rows written.
+
+    The monthly table is aggregated from the fact as written rather than from a
+    second run of its plan.
     """
-    def publish(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        return sinks.materialize_table(df, catalog_name(spark, out, name, target), mart_path(out, name, target), partition_by)
+    parts = None if months is None else sinks.month_parts(months)
+    release.write(m.dim_zones, "dim_zones")
+    fact = release.write(m.fact, "fact_trips", ["year", "month"], parts)
+    release.write(marts.fact_trips_monthly(fact), "fact_trips_monthly", ["year", "month"], parts)
+    return fact
 
-    publish(dims, "dim_zones")
-    written = publish(fact, "fact_trips", ["year", "month"]).select(*marts.FACT_COLUMNS)
-    publish(marts.fact_trips_monthly(written), "fact_trips_monthly", ["year", "month"])
 
-
-def read_monthly(spark: SparkSession, out: str) -> DataFrame:
-    return sinks.read_dataset(spark, mart_path(out, "fact_trips_monthly"), list(marts.MONTHLY_KEYS) + [n for n, _ in marts.MONTHLY_SUMS] + [
-        "total_monthly_trips", "avg_montly_passenger_count", "avg_montly_trip_distance"])
-
-
-def refresh_months(spark: SparkSession, out: str, first: str, last: str) -> DataFrame:
-    """Rebuild fact_trips and fact_trips_monthly for a month range from the cleaned datasets.
+def refresh(spark: SparkSession, out: str, months: list[str], fail_on_error: bool | None = None) -> DataFrame:
+    """Rebuild the given months of the fact and the monthly table from the cleaned datasets; returns their fact rows.
 
     A month's fact rows depend only on that month's file (in-month rows win
-    their key), so reading just the range's cleaned partitions gives the same
-    rows as a full build. Months outside the range are not rewritten; an
-    emptied month ends with no rows.
+    their key), so reading just these months' cleaned partitions gives the same
+    rows as a full build. Other months keep their files; an emptied month ends
+    with no rows. Unless ``fail_on_error`` is None, the checks follow: on the
+    staged rows of these months and on the whole monthly table.
     """
-    months = month_range(first, last)
-    in_range = _months_filter(first, last)
     zones = spark.read.parquet(cleaned_path(out, "zones"))
-    m = TripModels.from_cleaned(
-        spark, read_cleaned(spark, out, YELLOW).where(in_range), read_cleaned(spark, out, GREEN).where(in_range), zones
-    )
-    fact_path, monthly_path = mart_path(out, "fact_trips"), mart_path(out, "fact_trips_monthly")
-    sinks.overwrite_months(m.fact, fact_path, months)
-    fact = sinks.read_dataset(spark, fact_path, list(marts.FACT_COLUMNS))
-    sinks.overwrite_months(marts.fact_trips_monthly(fact.where(in_range)), monthly_path, months)
-    dims = m.dim_zones
-    dims.write.mode("overwrite").parquet(mart_path(out, "dim_zones"))
-    for name, partition_by in (("dim_zones", None), ("fact_trips", ["year", "month"]), ("fact_trips_monthly", ["year", "month"])):
-        sinks.register_external(spark, catalog_name(spark, out, name), mart_path(out, name), partition_by)
-    return sinks.read_dataset(spark, fact_path, list(marts.FACT_COLUMNS)).where(in_range)
+    m = TripModels.from_cleaned(spark, *(_filed_in(read_cleaned(spark, out, svc), months) for svc in (YELLOW, GREEN)), zones)
+    with releases.Release(spark, marts_root(out)) as release:
+        if fail_on_error is not None:
+            m.with_written_staging()
+        fact = write_marts(release, m, months)
+    _register(spark, out, marts_root(out), MARTS)
+    if fail_on_error is not None:
+        run_checks(spark, out, m.staged_checks, fail_on_error)
+    return fact
+
+
+def refresh_months(spark: SparkSession, out: str, first: str, last: str) -> DataFrame:
+    """Rebuild fact_trips and fact_trips_monthly for a month range; returns its fact rows."""
+    return refresh(spark, out, month_range(first, last))
 
 
 def run_month_job(spark: SparkSession, src_root: str, out: str, file_date: str, fail_on_error: bool = True) -> DataFrame:
@@ -262,15 +281,8 @@ def run_month_job(spark: SparkSession, src_root: str, out: str, file_date: str,
     for svc in (YELLOW, GREEN):
         clean_month(spark, svc, src_root, cleaned_path(out, svc.name), month, may_lack=True)
     clean_zones_snapshot(spark, src_root, cleaned_path(out, "zones"))
-    refresh_months(spark, out, month, month)
-    # The staged tables are checked for this month only; the small monthly table is checked whole.
-    in_month = _months_filter(month, month)
-    m = TripModels.from_cleaned(
-        spark, *(read_cleaned(spark, out, svc).where(in_month) for svc in (YELLOW, GREEN)), spark.read.parquet(cleaned_path(out, "zones"))
-    )
-    run_checks(spark, out, m, m.staged_yellow, m.staged_green, fail_on_error)
-    d = parse_month(month)
-    return read_monthly(spark, out).where((F.col("year") == d.year) & (F.col("month") == d.month))
+    refresh(spark, out, [month], fail_on_error)
+    return _filed_in(read_mart(spark, out, "fact_trips_monthly"), [month])
 
 
 def full_rebuild_job(spark: SparkSession, src_root: str, out: str, fail_on_error: bool = True) -> DataFrame:
@@ -280,18 +292,15 @@ def full_rebuild_job(spark: SparkSession, src_root: str, out: str, fail_on_error
     clean_zones_snapshot(spark, src_root, cleaned_path(out, "zones"))
     register_cleaned(spark, out)
     build_marts(spark, out, "prod", fail_on_error)
-    return read_monthly(spark, out)
+    return read_mart(spark, out, "fact_trips_monthly")
 
 
 def quarantine_rejects(spark: SparkSession, out: str) -> DataFrame:
-    """Write every cleaned row that misses the fact, with its reason, partitioned by service and month."""
+    """Write every cleaned row that misses the fact, with its reason, partitioned by month and service."""
     m = _cleaned_models(spark, out)
-    classified = diagnostics.classify_rows(m.cleaned_yellow, YELLOW, m.dim_zones, m.zones_small).unionByName(
-        diagnostics.classify_rows(m.cleaned_green, GREEN, m.dim_zones, m.zones_small)
-    )
-    path = f"{out}/quarantine/rejected_trips"
-    diagnostics.rejected_rows(classified).write.mode("overwrite").partitionBy("service_type", "year", "month").parquet(path)
-    return sinks.read_dataset(spark, path, list(diagnostics.REJECT_COLUMNS) + ["reason"])
+    classified = diagnostics.classify_rows(m.cleaned_yellow, YELLOW, m.dim_zones).unionByName(diagnostics.classify_rows(m.cleaned_green, GREEN, m.dim_zones))
+    with releases.Release(spark, f"{out}/quarantine") as release:
+        return release.write(diagnostics.rejected_rows(classified), "rejected_trips", ["year", "month", "service_type"])
 
 
 # --- queries: (spark, root) entry points that run a job into a fresh folder ---------------------
@@ -388,8 +397,13 @@ def fact_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace a table of the namespace ``farebox`` by ``df``."""
     out = fresh_dir(spark, name)
-    return sinks.materialize_table(df, catalog_name(spark, out, name), mart_path(out, name), partition_by).select(*df.columns)
+    with releases.Release(spark, out) as release:
+        written = release.write(df, name, partition_by)
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS farebox")
+    releases.register_tables(spark, out, {name: f"farebox.{name}"})
+    return written
 
 
 def full_rebuild(spark: SparkSession, root: str) -> DataFrame:
@@ -413,18 +427,15 @@ def rejected_trips_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dev_sample_staging(spark: SparkSession, root: str) -> DataFrame:
-    """Development smoke run: the ten first staged rows per staging table, by id."""
-    m = TripModels(spark, root)
+    """Development smoke run: the ten first staged rows per staging table by id, stored as tables of the development target."""
+    out = fresh_dir(spark, "dev_sample_staging")
+    with releases.Release(spark, marts_root(out, "dev")) as release:
+        _sampled(TripModels(spark, root), release)
+    _register(spark, out, marts_root(out, "dev"), STAGED, "dev")
     parts = []
-    for name, df, key in (
-        ("staging_yellow_trips", dev_sample(m.staged_yellow), F.col("id")),
-        ("staging_green_trips", dev_sample(m.staged_green), F.col("id")),
-        ("staging_zones", dev_sample_zones(m.staged_zones), F.col("id").cast("string")),
-    ):
-        sinks.publish_view(df, name, "dev")
-        order = [F.col("id").asc_nulls_last()] + (
-            [F.col(c).asc_nulls_last() for c in ("borough", "zone", "service_zone")] if name == "staging_zones" else []
-        )
-        pos = F.row_number().over(Window.orderBy(*order))  # over at most ten rows
-        parts.append(df.select(F.lit(name).alias("table_name"), pos.cast("int").alias("position"), key.alias("row_id")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    for name in STAGED:
+        order = [F.col(c).asc_nulls_last() for c in (("id", "borough", "zone", "service_zone") if name == "staging_zones" else ("id",))]
+        position = F.row_number().over(Window.orderBy(*order)).cast("int")  # over at most ten rows
+        kept = spark.table(catalog_name(spark, out, name, "dev"))
+        parts.append(kept.select(F.lit(name).alias("table_name"), position.alias("position"), F.col("id").cast("string").alias("row_id")))
+    return reduce(DataFrame.unionByName, parts)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.time import minutes_between
-from farebox.operators import diagnostics, profiling, quality
+from farebox.operators import diagnostics, marts, profiling, quality
 from farebox.plans.models import TripModels
 from farebox.services import GREEN, YELLOW
 from farebox.sources.raw import file_month, file_year, scan_layouts
@@ -30,7 +32,7 @@ def check_unique_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Rows breaking the not-null checks on staged ids, years and months and the monthly total."""
-    m = TripModels(spark, root).with_materialized_staging()
+    m = TripModels(spark, root).with_written_staging(marts.MONTHLY_INPUTS)
     parts = []
     for name, attr in STAGED_NAMES:
         staged = getattr(m, attr)
@@ -48,10 +50,7 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
             key.alias("row_key"),
         )
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def check_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +61,7 @@ def check_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
         staged = getattr(m, attr)
         for col in ("pickup_locationid", "dropoff_locationid"):
             parts.append(
-                quality.check_relationship(staged, col, m.staged_zones, "id", m.zones_small).select(
+                quality.check_relationship(staged, col, m.staged_zones, "id").select(
                     F.lit(name).alias("table_name"), F.lit(col).alias("column_name"), "id", F.col(col).alias("value")
                 )
             )
@@ -75,13 +74,12 @@ def check_zone_relationships(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """The thirteen declared checks with failures and status.
 
-    Both the staged-table checks and the monthly table need the staged
-    survivors, so each staged table is deduplicated once and checkpointed to
-    the shared checkpoint folder (which also cuts the lineage); the monthly
-    table is built from those survivors, whose fact keeps in-month rows only.
+    The staged survivors feed both the checks and the monthly table, so each
+    service is deduplicated once, into a working table of the columns that
+    these need. Nulls and unknown zones are counted as its rows are written.
     """
-    m = TripModels(spark, root).with_materialized_staging()
-    return quality.quality_report(m.staged_yellow, m.staged_green, m.staged_zones, m.monthly, m.zones_small)
+    m = TripModels(spark, root).with_written_staging(marts.MONTHLY_INPUTS)
+    return quality.quality_report(spark, m.staged_checks, m.monthly)
 
 
 def duplicate_trip_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -143,8 +141,8 @@ def late_trip_records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _classified(m: TripModels) -> DataFrame:
-    return diagnostics.classify_rows(m.cleaned_yellow, YELLOW, m.dim_zones, m.zones_small).unionByName(
-        diagnostics.classify_rows(m.cleaned_green, GREEN, m.dim_zones, m.zones_small)
+    return diagnostics.classify_rows(m.cleaned_yellow, YELLOW, m.dim_zones).unionByName(
+        diagnostics.classify_rows(m.cleaned_green, GREEN, m.dim_zones)
     )
 
 
@@ -156,8 +154,8 @@ def rejected_trips(spark: SparkSession, root: str) -> DataFrame:
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows per service, file month and outcome (kept or first failed rule)."""
     m = TripModels(spark, root)
-    counts = diagnostics.outcome_counts(m.cleaned_yellow, YELLOW, m.dim_zones, m.zones_small).unionByName(
-        diagnostics.outcome_counts(m.cleaned_green, GREEN, m.dim_zones, m.zones_small)
+    counts = diagnostics.outcome_counts(m.cleaned_yellow, YELLOW, m.dim_zones).unionByName(
+        diagnostics.outcome_counts(m.cleaned_green, GREEN, m.dim_zones)
     )
     return diagnostics.summarize_outcomes(counts)
 
@@ -207,7 +205,7 @@ def raw_file_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Row counts per service and file month from raw files to the monthly table."""
-    m = TripModels(spark, root).with_materialized_staging()
+    m = TripModels(spark, root).with_written_staging(marts.MONTHLY_INPUTS)
     keys = ["service_type", "year", "month"]
     parts = []
     for svc, cleaned, staged in ((YELLOW, m.cleaned_yellow, m.staged_yellow), (GREEN, m.cleaned_green, m.staged_green)):
@@ -218,7 +216,7 @@ def row_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         )
     base = parts[0].unionByName(parts[1])
     raw_rows = raw_file_counts(spark, root)
-    fact_rows = m.fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("fact_rows"))
+    fact_rows = m.located.groupBy(*keys).agg(F.count(F.lit(1)).alias("fact_rows"))
     monthly = m.monthly.groupBy(*keys).agg(F.sum("total_monthly_trips").alias("monthly_trips"))
     out = raw_rows.join(base, keys, "left").join(fact_rows, keys, "left").join(monthly, keys, "left")
     return out.select(

@@ -1,15 +1,18 @@
-"""Writers: month-partitioned datasets, single-file snapshots and catalog tables.
+"""Writers: month-partitioned datasets, single-file snapshots and external tables.
 
 Month replacement writes first, with dynamic partition overwrite, and empties
-only afterwards those months of the range that received no rows. A write that
-fails therefore leaves the dataset as it was.
+only afterwards those months of the range that received no rows. A snapshot is
+written beside the old one and then renamed over it. A write that fails
+therefore leaves what was there. Tables that are rebuilt together are in
+``farebox.sources.releases``.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from farebox.sources.raw import parse_month
 
@@ -17,35 +20,55 @@ from farebox.sources.raw import parse_month
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def _month_parts(months: list[str]) -> list[tuple[int, int]]:
+def month_parts(months: list[str]) -> list[tuple[int, int]]:
+    """(year, month) of months given as YYYY-MM."""
     return [(d.year, d.month) for d in map(parse_month, months)]
 
 
-def _month_files(spark: SparkSession, path: str) -> dict[tuple[int, int], set[str]]:
-    """The file names of each (year, month) partition folder, listed without reading any data."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/year=*/month=*/*")
+def _list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files that fit a pattern, without hidden ones."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [p for p in (status.getPath().toString() for status in found) if not p.rsplit("/", 1)[1].startswith(("_", "."))]
+
+
+def files_exist(spark: SparkSession, pattern: str) -> bool:
+    return bool(_list_files(spark, pattern))
+
+
+def month_files(spark: SparkSession, path: str) -> dict[tuple[int, int], set[str]]:
+    """The names in each (year, month) partition folder, listed without reading any data."""
     found: dict[tuple[int, int], set[str]] = {}
-    for status in pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []:
-        year, month, name = status.getPath().toString().rsplit("/", 3)[1:]
-        if year.partition("=")[2].isdigit() and month.partition("=")[2].isdigit() and not name.startswith(("_", ".")):
+    for file in _list_files(spark, f"{path}/year=*/month=*/*"):
+        year, month, name = file.rsplit("/", 3)[1:]
+        if year.partition("=")[2].isdigit() and month.partition("=")[2].isdigit():
             found.setdefault((int(year[5:]), int(month[6:])), set()).add(name)
     return found
 
 
 def stored_months(spark: SparkSession, path: str) -> set[str]:
     """The months (YYYY-MM) that a year/month-partitioned dataset holds."""
-    return {f"{year:04d}-{month:02d}" for year, month in _month_files(spark, path)}
+    return {f"{year:04d}-{month:02d}" for year, month in month_files(spark, path)}
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a finished write stands at ``path``."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+    """Whether a snapshot stands at ``path``."""
+    return files_exist(spark, f"{path}/*")
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """``df`` as written to the new folder ``path``."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_no_rows(df: DataFrame, path: str) -> None:
+    """A file without rows, so that ``path`` can be read under ``df``'s columns."""
+    df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)
 
 
 def _empty_month(df: DataFrame, path: str, year: int, month: int) -> None:
-    rows = df.sparkSession.createDataFrame([], df.drop("year", "month").schema)
-    rows.write.mode("overwrite").parquet(f"{path}/year={year}/month={month}")
+    write_no_rows(df.drop("year", "month"), f"{path}/year={year}/month={month}")
 
 
 def rebalanced(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -62,21 +85,21 @@ def overwrite_months(df: DataFrame, path: str, months: list[str]) -> None:
     """Replace exactly the given months of a year/month-partitioned dataset with ``df``'s rows.
 
     Months outside the list are never touched; months in the list without
-    rows end up empty.
+    rows end up empty. An empty list stands for whatever months ``df`` has.
     """
     spark = df.sparkSession
-    before = _month_files(spark, path)
+    before = month_files(spark, path)
     (
         # One month is one partition value: rows are then spread without a key.
-        rebalanced(df, ["year", "month"] if len(months) > 1 else [])
+        rebalanced(df, [] if len(months) == 1 else ["year", "month"])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("year", "month")
         .parquet(path)
     )
-    after = _month_files(spark, path)
-    parts = _month_parts(months)
+    after = month_files(spark, path)
+    parts = month_parts(months)
     for part in parts:
         if part in before and after.get(part) == before[part]:  # the write brought no file
             _empty_month(df, path, *part)
@@ -85,8 +108,22 @@ def overwrite_months(df: DataFrame, path: str, months: list[str]) -> None:
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with one Parquet file in ``df``'s order; for small tables only."""
-    df.coalesce(1).write.mode("overwrite").parquet(path)
+    """Replace the snapshot at ``path`` by one Parquet file in ``df``'s order; for small tables only.
+
+    The file is written in full before it takes the old one's place and name.
+    """
+    spark = df.sparkSession
+    old = _list_files(spark, f"{path}/*")
+    if len(old) > 1:
+        raise ValueError(f"{path} holds {len(old)} files, so it is no snapshot")
+    beside = f"{path}/_next-{uuid.uuid4().hex}"  # readers pass over names with an underscore
+    df.coalesce(1).write.parquet(beside)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    new, target = (hadoop.Path(p) for p in (_list_files(spark, f"{beside}/part-*")[0], old[0] if old else f"{path}/snapshot.parquet"))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(new.toUri(), spark._jsc.hadoopConfiguration()).rename(new, target, options)
+    new.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop.Path(beside), True)
 
 
 def read_dataset(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -95,67 +132,40 @@ def read_dataset(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return df.select(*[c for c in columns if c in df.columns], *[c for c in df.columns if c not in columns])
 
 
-def register_external(spark: SparkSession, name: str, path: str, partition_by: list[str] | None = None, schema: StructType | None = None) -> None:
+def register_external(spark: SparkSession, name: str, path: str, partition_by: list[str] | None = None) -> None:
     """Expose files to SQL as an unmanaged table without copying, discovering every partition folder.
 
-    Without ``schema``, the files tell the columns. An existing table of that
-    name is replaced only if it is unmanaged too: dropping a managed table
-    would delete its files.
+    A table that is already there is changed in place, so that readers never
+    miss it: it gets the new location, partitions and further columns. A
+    managed table of that name is refused, as its files are its own.
     """
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType == "MANAGED":
-            raise ValueError(f"{name} is a managed table; drop or rename it before registering files under its name")
-        spark.sql(f"DROP TABLE {name}")
-    columns = schema or spark.read.parquet(path).schema
-    declared = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
-    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet{parts} LOCATION '{path}'")
+    columns = spark.read.parquet(path).schema
+    declared = [f"`{f.name}` {f.dataType.simpleString()}" for f in columns]
+    if not spark.catalog.tableExists(name):
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {name} ({', '.join(declared)}) USING parquet{parts} LOCATION '{path}'")
+    elif spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; drop or rename it before registering files under its name")
+    else:
+        known = {c.name.lower() for c in spark.catalog.listColumns(name)}
+        added = [d for f, d in zip(columns, declared) if f.name.lower() not in known]
+        if added:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        for row in spark.sql(f"SHOW PARTITIONS {name}").collect() if partition_by else []:
+            values = [part.partition("=") for part in row[0].split("/")]
+            part = ", ".join(f"{key}='{value}'" for key, _, value in values)
+            spark.sql(f"ALTER TABLE {name} PARTITION ({part}) SET LOCATION '{path}/{row[0]}'")
     refresh_external(spark, name, partitioned=bool(partition_by))
 
 
 def refresh_external(spark: SparkSession, name: str, partitioned: bool) -> None:
-    """Pick up partition folders added since the table was registered."""
+    """Pick up partition folders added since the table was registered, and let go of those that are no more."""
     if partitioned:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")
 
 
-def materialize_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace a table in full: overwrite its files at ``path`` and register ``name`` over them.
-
-    Partitioned tables are rebalanced on their partition columns first.
-    Returns the table as registered.
-    """
-    out = rebalanced(df, partition_by) if partition_by else df
-    writer = out.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    register_external(df.sparkSession, name, path, partition_by, df.schema)
-    return df.sparkSession.table(name)
-
-
-def publish_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None) -> None:
-    """Create or replace a table stored at ``path``, partitioned as given.
-
-    Rows are rebalanced on the partition columns first, so each partition is
-    written by few tasks, while adaptive execution splits a hot partition
-    (such as the NULL date) across several.
-    """
-    writer_df = rebalanced(df, partition_by) if partition_by else df
-    writer = writer_df.write.mode("overwrite").option("path", path).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-
-
-def publish_view(df: DataFrame, name: str, target: str) -> str:
-    """Expose a lazy DataFrame to SQL as ``<target>_<name>``, one namespace per target; returns the view name."""
-    view = f"{target}_{name}"
-    df.createOrReplaceTempView(view)
-    return view
-
-
 def scan_dataset(spark: SparkSession, root: str) -> DataFrame:
     """All files of a cleaned dataset as one table, with year/month partition folders discovered."""
     return spark.read.parquet(root)

@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.keys import trip_id
-from farebox.operators import marts, staging
 from farebox.operators.cleaning import clean_trips, union_layouts
 from farebox.plans import pipeline
-from farebox.plans.models import clean_service
+from farebox.plans.models import TripModels, clean_service
 from farebox.services import GREEN, YELLOW, Service
-from farebox.sources import sinks
+from farebox.sources import releases, sinks
 from farebox.sources.raw import LAYOUT_SCHEMAS, table_path
-from farebox.sources.zones import scan_zone_lookup
 from farebox.workspace import fresh_dir
 
 
@@ -186,10 +184,8 @@ def stream_monthly_revenue_job(spark: SparkSession, root: str, out: str, checkpo
     rebuilds only the months the batch touched: a month's fact rows depend
     only on rows filed in that month, since in-month rows win their key.
     """
-    zones = scan_zone_lookup(spark, root).dropDuplicates()
     zones_path = pipeline.cleaned_path(out, "zones")
-    zones.write.mode("overwrite").parquet(zones_path)
-    monthly_path = pipeline.mart_path(out, "fact_trips_monthly")
+    pipeline.clean_zones_snapshot(spark, root, zones_path)
     store = f"{out}/stream_store"
 
     def stream_for(svc: Service) -> DataFrame:
@@ -197,34 +193,29 @@ def stream_monthly_revenue_job(spark: SparkSession, root: str, out: str, checkpo
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        batch = batch.persist()  # read once per service and once for the months
         for svc in (YELLOW, GREEN):
             rows = batch.where(F.col("_service") == svc.name).select(*svc.cleaned_columns)
             rows.write.mode("overwrite").partitionBy("year", "month").parquet(f"{store}/{svc.name}/batch={batch_id}")
-        touched = sorted({(r["year"], r["month"]) for r in batch.select("year", "month").distinct().collect()})  # months, not rows
+        touched = sorted((r["year"], r["month"]) for r in batch.select("year", "month").distinct().collect())  # months, not rows
+        batch.unpersist()
         if not touched:
             return
-        months = [f"{y:04d}-{m:02d}" for y, m in touched]
-        wanted = F.struct("year", "month").isin([F.struct(F.lit(y), F.lit(m)) for y, m in touched])
-        staged = []
+        seen = []
         for svc in (YELLOW, GREEN):
-            try:
-                seen = session.read.parquet(f"{store}/{svc.name}")
-            except Exception as exc:  # no batch has carried this service yet
-                if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                    continue
-                raise
-            seen = seen.select(*svc.cleaned_columns).where(wanted)
-            staged.append((svc, staging.stage_trips_in_month(seen, svc)))
-        dims = marts.dim_zones(session.read.parquet(zones_path))
-        parts = [marts.tag_service(s, svc.label) for svc, s in staged]
-        trips = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        fact = marts.join_zones(marts.valid_trips(trips), marts.small_side(dims)).select(*marts.FACT_COLUMNS)
-        sinks.overwrite_months(marts.fact_trips_monthly(fact), monthly_path, months)
+            if sinks.files_exist(session, f"{store}/{svc.name}/batch=*/year=*"):
+                rows = session.read.parquet(f"{store}/{svc.name}").select(*svc.cleaned_columns)
+            else:  # no batch has carried this service yet
+                rows = batch.where("false").select(*svc.cleaned_columns)
+            seen.append(rows.where((F.col("year") * 100 + F.col("month")).isin([y * 100 + m for y, m in touched])))
+        models = TripModels.from_cleaned(session, *seen, session.read.parquet(zones_path))
+        with releases.Release(session, pipeline.marts_root(out)) as release:
+            release.write(models.monthly, "fact_trips_monthly", ["year", "month"], touched)
 
     union = stream_for(YELLOW).unionByName(stream_for(GREEN), allowMissingColumns=True)
     query = union.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(query)
-    return pipeline.read_monthly(spark, out)
+    return pipeline.read_mart(spark, out, "fact_trips_monthly")
 
 
 # --- (spark, root) entry points ------------------------------------------------------------

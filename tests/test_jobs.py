@@ -33,8 +33,8 @@ def test_gate_raises_after_publishing_and_reporting(spark, cleaned_golden):
     out = cleaned_golden
     with pytest.raises(QualityGateError, match="revenue_monthly_total_amount"):
         pipeline.build_marts(spark, out)
-    assert spark.read.parquet(pipeline.mart_path(out, "fact_trips")).count() == 5
-    assert spark.read.parquet(pipeline.mart_path(out, "fact_trips_monthly")).count() == 4
+    assert pipeline.read_mart(spark, out, "fact_trips").count() == 5
+    assert pipeline.read_mart(spark, out, "fact_trips_monthly").count() == 4
     report = spark.read.parquet(os.path.join(out, "checks", "quality_report"))
     assert report.count() == 13
     assert report.where("status = 'error'").count() == 1
@@ -48,8 +48,9 @@ def test_report_is_returned_when_the_gate_is_off(spark, cleaned_golden):
 
 def test_dev_target_caps_staging_and_publishes_views(spark, cleaned_golden):
     pipeline.build_marts(spark, cleaned_golden, target="dev", fail_on_error=False)
-    assert spark.table("dev_staging_yellow_trips").count() == 9  # fewer than ten staged rows: all of them
-    assert spark.table("dev_staging_zones").count() == 5
+    later = spark.newSession()  # the samples outlive the session that built them
+    assert later.table(pipeline.catalog_name(spark, cleaned_golden, "staging_yellow_trips", "dev")).count() == 9  # fewer than ten staged rows: all of them
+    assert later.table(pipeline.catalog_name(spark, cleaned_golden, "staging_zones", "dev")).count() == 5
 
 
 def test_external_tables_see_months_added_later(spark, sf001):
@@ -69,13 +70,13 @@ def _rows(spark, path):
 def test_development_build_leaves_production_alone(spark, cleaned_golden):
     out = cleaned_golden
     pipeline.build_marts(spark, out, fail_on_error=False)
-    before = _rows(spark, pipeline.mart_path(out, "fact_trips"))
+    before = sorted(map(str, pipeline.read_mart(spark, out, "fact_trips").collect()))
     # Without trips, the development fact is empty and must still be a table.
     for svc in (YELLOW, GREEN):
         sinks.overwrite_months(pipeline.read_cleaned(spark, out, svc).where("false"), pipeline.cleaned_path(out, svc.name), ["2020-01", "2020-02"])
     pipeline.build_marts(spark, out, target="dev", fail_on_error=False)
     assert spark.table(pipeline.catalog_name(spark, out, "fact_trips", "dev")).count() == 0
-    assert _rows(spark, pipeline.mart_path(out, "fact_trips")) == before and spark.table(pipeline.catalog_name(spark, out, "fact_trips")).count() == len(before)
+    assert sorted(map(str, pipeline.read_mart(spark, out, "fact_trips").collect())) == before and spark.table(pipeline.catalog_name(spark, out, "fact_trips")).count() == len(before)
 
 
 def test_wrong_source_and_failed_write_change_nothing(spark, cleaned_golden):

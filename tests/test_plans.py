@@ -5,8 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
-from farebox.plans import marts, quality
-from farebox.plans.models import clean_service
+from farebox.operators.marts import MONTHLY_INPUTS
+from farebox.plans import marts
+from farebox.plans.models import TripModels, clean_service
 from farebox.services import YELLOW
 
 
@@ -37,6 +38,10 @@ def test_month_read_pushes_file_filter_and_prunes_columns(spark, sf001):
     assert "fare_amount" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_check_report_deduplicates_each_service_once(spark, sf001):
-    plan = plan_text(quality.quality_report(spark, sf001))
-    assert "Window [row_number()" not in plan  # staged survivors are read back from their checkpoint
+def test_check_report_reads_few_staged_columns(spark, sf001):
+    """Each service is deduplicated once, into a working table without the columns that no check needs."""
+    m = TripModels(spark, sf001).with_written_staging(MONTHLY_INPUTS)
+    plan = plan_text(m.monthly)
+    assert "Window [row_number()" not in plan and plan.count("FileScan parquet") == 4
+    assert "tip_amount" in plan and "store_and_fwd_flag" not in plan
+    assert set(m.staged_checks) == {"staging_yellow_trips", "staging_green_trips"}

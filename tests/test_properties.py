@@ -35,7 +35,7 @@ def test_month_by_month_refresh_equals_full_build(spark, sf001):
     pipeline.clean_zones_snapshot(spark, sf001, pipeline.cleaned_path(out, "zones"))
     pipeline.refresh_months(spark, out, "2020-07", "2021-12")
     pipeline.refresh_months(spark, out, "2019-01", "2020-06")
-    written = spark.read.parquet(pipeline.mart_path(out, "fact_trips")).select(*FACT_COLUMNS)
+    written = pipeline.read_mart(spark, out, "fact_trips").select(*FACT_COLUMNS)
     assert_same_rows(written, marts.fact_trips(spark, sf001).toPandas())
 
 
@@ -193,9 +193,9 @@ def test_refresh_of_an_emptied_month_drops_its_old_rows(spark, sf001):
     assert refreshed.where("service_type = 'Yellow'").count() == 0
     want = marts.fact_trips(spark, reduced).where("year = 2019 AND month = 3")
     assert_same_rows(refreshed, want.toPandas())
-    monthly = spark.read.parquet(pipeline.mart_path(out, "fact_trips_monthly")).where("year = 2019 AND month = 3")
+    monthly = pipeline.read_mart(spark, out, "fact_trips_monthly").where("year = 2019 AND month = 3")
     assert monthly.where("service_type = 'Yellow'").count() == 0
-    other = spark.read.parquet(pipeline.mart_path(out, "fact_trips")).where("year = 2019 AND month = 4 AND service_type = 'Yellow'")
+    other = pipeline.read_mart(spark, out, "fact_trips").where("year = 2019 AND month = 4 AND service_type = 'Yellow'")
     assert other.count() > 0
 
 
