@@ -8,14 +8,15 @@ border turns out frequent, longer phrases built on it have not been counted
 yet, so further passes count those until no new ones come up. The result is
 exact, whatever the sample.
 
-The proposals are told to the tasks as a bit table of fixed size. Two phrases
-can share a bit, which only makes a pass count more than it needs.
+These passes count phrases by 64-bit keys, and tell the tasks what is proposed
+as a bit table of fixed size. Phrases that share a key or a bit only make a pass
+find more than it should: a last one counts what was found by its text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
 from hashlib import blake2b
 
 import numpy as np
@@ -31,7 +32,6 @@ NO_LANGUAGE = "und"
 TABLE_BITS = 25  # the bit table has 2^25 entries, or 4 MB
 BLOCK_BYTES = 1 << 21  # texts counted at once; each byte takes about a hundred in memory
 SCALE = 2_000_000
-COLUMNS = ["lang", "phrase", "size", "key", "n"]
 
 _TURN = np.uint64(0xD6E8FEB86659FD93)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -50,79 +50,100 @@ def _listed(table: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
     return (table[at >> 6] >> (at & 63).astype(np.uint64)) & np.uint64(1) == 1
 
 
-def _phrase_counts(known: np.ndarray | None, counted: np.ndarray | None, everything: bool):
-    """Counts phrases of each block: all of them, or those whose parts are both ``known`` but not both ``counted`` on before."""
+@dataclass
+class _Words:
+    """The words of a block of texts: hashes that tell languages apart, the piece of text each is in, and where it stands."""
+
+    hashes: np.ndarray
+    part: np.ndarray
+    lang: np.ndarray
+    langs: pa.Array
+    data: np.ndarray  # the block with one blank between words, so that a phrase is one stretch of bytes
+    starts: np.ndarray
+    ends: np.ndarray
+
+
+def _words(piece: pa.RecordBatch) -> _Words:
+    # A line end after each text keeps phrases inside it.
+    texts = pc.fill_null(piece.column("text").cast(pa.large_binary()), b"")
+    data, offsets = text_bytes(pc.binary_join_element_wise(texts, *(pa.scalar(end, pa.large_binary()) for end in (b"", b"\n"))))
+    solid = ~_BREAK[data]
+    edges = np.diff(solid.astype(np.int8), prepend=np.int8(0))
+    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    part = np.cumsum(_BORDER[data], dtype=np.int32)[starts]
+    langs = piece.column("lang").dictionary_encode()
+    seeds = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest(), "little") for x in langs.dictionary.to_pylist()], np.uint64)
+    lang = langs.indices.to_numpy()[np.searchsorted(offsets, starts, side="right") - 1]
+    data = _LOWER[data]
+    hashes = mix(substring_hashes(prefix_hashes(data), starts, ends) ^ seeds[lang])
+    kept = solid | (edges == -1)
+    place = np.cumsum(kept, dtype=np.int64) - 1
+    return _Words(hashes, part, lang, langs.dictionary, np.where(solid, data, np.uint8(32))[kept], place[starts], place[ends])
+
+
+def _phrases(words: _Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each size, the key of the phrase that starts at each word, and whether it stays within its piece of text."""
+    keys = words.hashes
+    for size in range(1, MOST_WORDS + 1):
+        if size > 1:
+            keys = mix(keys[:-1] * _TURN + words.hashes[size - 1 :])
+        yield size, keys, words.part[: len(keys)] == words.part[size - 1 :]
+
+
+def _key_counts(known: np.ndarray | None, counted: np.ndarray | None):
+    """Counts phrases by key: those whose parts are both ``known`` but not both ``counted`` on before; without ``known``, all.
+
+    The two lowest bits of a key tell the phrase's size, less one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text", BLOCK_BYTES):
-            # A line end after each text keeps phrases inside it.
-            texts = pc.fill_null(piece.column("text").cast(pa.large_binary()), b"")
-            data, offsets = text_bytes(pc.binary_join_element_wise(texts, *(pa.scalar(end, pa.large_binary()) for end in (b"", b"\n"))))
-            solid = ~_BREAK[data]
-            edges = np.diff(solid.astype(np.int8), prepend=np.int8(0))
-            starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-            part = np.cumsum(_BORDER[data], dtype=np.int32)[starts]
-            langs = piece.column("lang").dictionary_encode()
-            seeds = np.array([int.from_bytes(blake2b(x.encode(), digest_size=8).digest(), "little") for x in langs.dictionary.to_pylist()], np.uint64)
-            lang = langs.indices.to_numpy()[np.searchsorted(offsets, starts, side="right") - 1]
-            data = _LOWER[data]
-            words = mix(substring_hashes(prefix_hashes(data), starts, ends) ^ seeds[lang])
-            # Only one blank stays between two words, so that a phrase is one stretch of bytes.
-            kept = solid | (edges == -1)
-            place = np.cumsum(kept, dtype=np.int64) - 1
-            starts, ends = place[starts], place[ends]
-            data = np.where(solid, data, np.uint8(32))[kept]
-
-            if counted is None and not everything:  # the words of each language, under an empty phrase
-                n = np.bincount(lang, minlength=len(seeds))
-                none = np.zeros(len(n), np.int64)
-                yield pa.RecordBatch.from_arrays([langs.dictionary, pa.array([""] * len(n)), pa.array(none, pa.int32()), pa.array(none), pa.array(n)], names=COLUMNS)
-
-            keys, was_known, was_counted = words, None, None
-            for size in range(1, MOST_WORDS + 1):
-                if size > 1:
-                    keys = mix(keys[:-1] * _TURN + words[size - 1 :])
-                wanted = part[: len(keys)] == part[size - 1 :]
-                if size > 1 and not everything:
-                    wanted &= was_known[:-1] & was_known[1:] & ~(was_counted[:-1] & was_counted[1:])
-                elif size == 1 and counted is not None:
-                    wanted[:] = False
-                if not everything and size < MOST_WORDS:
+            was_known, was_counted = None, None
+            for size, keys, wanted in _phrases(_words(piece)):
+                if known is not None:
+                    if size > 1:
+                        wanted &= was_known[:-1] & was_known[1:] & ~(was_counted[:-1] & was_counted[1:])
+                    elif counted is not None:
+                        wanted[:] = False
                     was_known, was_counted = _listed(known, keys), _listed(counted, keys)
-                at = np.flatnonzero(wanted)
-                if not len(at):
-                    continue
-                found, first, n = np.unique(keys[at], return_index=True, return_counts=True)
-                at = at[first]
-                if everything:  # proposals are told apart by their keys alone
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), size, np.int32)), pa.array(found.view(np.int64)), pa.array(n)], names=COLUMNS[2:])
-                    continue
-                low, high = starts[at], ends[at + size - 1]
-                bounds = np.concatenate(([0], np.cumsum(high - low)))
-                text = data[np.repeat(low - bounds[:-1], high - low) + np.arange(bounds[-1])]
-                phrase = pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
-                yield pa.RecordBatch.from_arrays(
-                    [langs.dictionary.take(pa.array(lang[at])), phrase.cast(pa.string()), pa.array(np.full(len(at), size, np.int32)), pa.array(found.view(np.int64)), pa.array(n)],
-                    names=COLUMNS,
-                )
+                found, n = np.unique(keys[wanted] & ~np.uint64(3) | np.uint64(size - 1), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     return run
 
 
-def _count(docs: DataFrame, known: np.ndarray, counted: np.ndarray | None) -> DataFrame:
-    """(lang, phrase, size, key, n) of the phrases that a pass over ``docs`` counts."""
-    counts = docs.mapInArrow(_phrase_counts(known, counted, False), "lang string, phrase string, size int, key long, n long")
-    return counts.groupBy("lang", "phrase").agg(F.min("size").alias("size"), F.min("key").alias("key"), F.sum("n").alias("n"))
+def _text_counts(wanted: np.ndarray):
+    """Counts the phrases whose keys are in the bit table by their text; an empty phrase, of size 0, counts all words."""
+    columns = ["lang", "phrase", "size", "n"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text", BLOCK_BYTES):
+            words = _words(piece)
+            n = np.bincount(words.lang, minlength=len(words.langs))
+            yield pa.RecordBatch.from_arrays([words.langs, pa.array([""] * len(n)), pa.array([0] * len(n), pa.int32()), pa.array(n)], names=columns)
+            for size, keys, inside in _phrases(words):
+                at = np.flatnonzero(inside & _listed(wanted, keys))
+                _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
+                at = at[first]
+                low, high = words.starts[at], words.ends[at + size - 1]
+                bounds = np.concatenate(([0], np.cumsum(high - low)))
+                text = words.data[np.repeat(low - bounds[:-1], high - low) + np.arange(bounds[-1])]
+                phrase = pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(bounds), pa.py_buffer(text)]).cast(pa.string())
+                sizes = pa.array(np.full(len(at), size, np.int32))
+                yield pa.RecordBatch.from_arrays([words.langs.take(pa.array(words.lang[at])), phrase, sizes, pa.array(n)], names=columns)
+
+    return run
 
 
-def _proposed(docs: DataFrame, least: float) -> DataFrame:
-    """(size, key) of the phrases that occur ``least`` times in ``docs``."""
-    return docs.mapInArrow(_phrase_counts(None, None, True), "size int, key long, n long").groupBy("size", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+def _frequent_keys(docs: DataFrame, least: float, known: np.ndarray | None = None, counted: np.ndarray | None = None) -> DataFrame:
+    """(key) of the phrases that a pass over ``docs`` counts ``least`` times."""
+    counts = docs.mapInArrow(_key_counts(known, counted), "key long, n long")
+    return counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
 
 
-def _bits(phrases: DataFrame) -> np.ndarray:
-    """The bit table of those ``phrases`` that longer ones can be built on; no more than its own size reaches the driver."""
-    at = phrases.where(F.col("size") < MOST_WORDS).select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("at"))
+def _bits(keys: DataFrame) -> np.ndarray:
+    """The bit table of some keys; no more than the table's own size reaches the driver."""
+    at = keys.select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("at"))
     rows = at.groupBy(F.shiftright("at", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, int(at & 63)))").alias("bits")).toArrow()
     table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
     table[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
@@ -135,14 +156,17 @@ def frequent_phrases(docs: DataFrame, least: int = 30, sample: float = 0.25) ->
     The empty phrase, of size 0, tells the number of words of the language.
     """
     texts = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
+    extensible = f"key & 3 < {MOST_WORDS - 1}"
     # Half of what a frequent phrase can expect in the sample: few fall below that by chance.
-    known = _bits(_proposed(texts.sample(sample, seed=5), max(2, least * sample / 2)))
-    counted, passes = None, []
+    known = _bits(_frequent_keys(texts.sample(sample, seed=5), max(2, least * sample / 2)).where(extensible))
+    counted, found = None, np.zeros_like(known)
     while counted is None or (known != counted).any():
-        found = staged(_count(texts, known, counted).where((F.col("n") >= least) | (F.col("size") == 0)), "phrases")
-        passes.append(found)
-        known, counted = known | _bits(found.where("size > 0")), known
-    return reduce(DataFrame.union, passes).select("lang", "phrase", "size", "n")
+        keys = staged(_frequent_keys(texts, least, known, counted), "phrase-keys")
+        found |= _bits(keys)
+        known, counted = known | _bits(keys.where(extensible)), known
+    # Different phrases can share a key or a bit, so the texts decide.
+    counts = texts.mapInArrow(_text_counts(found), "lang string, phrase string, size int, n long")
+    return counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("size") == 0) | (F.col("n") >= least))
 
 
 def _weakest_cut(phrases: DataFrame, counts: DataFrame) -> DataFrame:

@@ -40,15 +40,15 @@ def plain(rows, least, percent, top):
 def test_every_frequent_phrase_is_scored(spark, monkeypatch, sample):
     """A sample that proposes nothing only costs more passes."""
     passes = []
-    count, mine = c._count, c.frequent_phrases
-    monkeypatch.setattr(c, "_count", lambda *a, **k: passes.append(1) or count(*a, **k))
+    count, mine = c._frequent_keys, c.frequent_phrases
+    monkeypatch.setattr(c, "_frequent_keys", lambda *a, **k: passes.append(1) or count(*a, **k))
     monkeypatch.setattr(c, "frequent_phrases", lambda docs, least: mine(docs, least, sample))
     texts = odd_texts() | {i: prose(i % 9, 60) + ".  New\tYork City, new york? " + prose(i, 9) + " NEW YORK city hall" for i in range(100, 160)}
     docs = frame(spark, texts).withColumnRenamed("source", "rank")
     got = sorted(tuple(r) for r in c.collocations(docs, least=6, top=40).collect())
     assert got == plain([(r["lang"], r["text"]) for r in docs.collect()], 6, 80, 40)
     assert {"en", "und"} == {r[0] for r in got}
-    assert len(passes) == 4 if sample < 0.1 else len(passes) <= 4
+    assert len(passes) == 5 if sample < 0.1 else len(passes) <= 5
 
 
 def test_empty_table(spark):
