@@ -30,7 +30,7 @@ from farebox.llm.blocks import mix, pieces, prefix_hashes, staged, substring_has
 MOST_WORDS = 4
 NO_LANGUAGE = "und"
 TABLE_BITS = 25  # the bit table has 2^25 entries, or 4 MB
-BLOCK_BYTES = 1 << 21  # texts counted at once; each byte takes about a hundred in memory
+BLOCK_BYTES = 1 << 20  # texts counted at once; each byte takes about a hundred in memory
 SCALE = 2_000_000
 
 _TURN = np.uint64(0xD6E8FEB86659FD93)
