@@ -7,6 +7,7 @@ Examples::
     python -m farebox backfill --service green --src /landing --dest /lake/cleaned/green --first 2019-01 --last 2021-12
     python -m farebox full-rebuild --src /landing --out /lake
     python -m farebox run-month --src /landing --out /lake --month 2021-03
+    python -m farebox catch-up --src /landing --out /lake
     python -m farebox refresh --out /lake --first 2021-01 --last 2021-03
     python -m farebox build-marts --out /lake --target dev
 
@@ -20,7 +21,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from farebox.plans import pipeline
+from farebox.plans import loading, pipeline
 from farebox.plans.models import DEFAULT_FIRST, DEFAULT_LAST
 
 
@@ -58,6 +59,10 @@ def build_parser() -> argparse.ArgumentParser:
     p.add_argument("--out", required=True)
     p.add_argument("--month", required=True)
 
+    p = jobs.add_parser("catch-up", help="take in new and corrected landed files and bring the marts up to date")
+    p.add_argument("--src", required=True)
+    p.add_argument("--out", required=True)
+
     p = jobs.add_parser("refresh", help="rebuild fact and monthly tables for a month range")
     p.add_argument("--out", required=True)
     p.add_argument("--first", required=True)
@@ -65,6 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     p = jobs.add_parser("publish-by-day", help="copy the cleaned trips partitioned by pickup date")
     p.add_argument("--out", required=True)
+    p.add_argument("--months", nargs="+", help="copy only trips filed in these months, YYYY-MM")
     return parser
 
 
@@ -81,10 +87,12 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         pipeline.full_rebuild_job(spark, args.src, args.out)
     elif args.job == "run-month":
         pipeline.run_month_job(spark, args.src, args.out, args.month)
+    elif args.job == "catch-up":
+        loading.refresh_from_landing(spark, args.src, args.out)
     elif args.job == "refresh":
         pipeline.refresh_months(spark, args.out, args.first, args.last)
     elif args.job == "publish-by-day":
-        pipeline.publish_by_day(spark, args.out)
+        pipeline.publish_by_day(spark, args.out, args.months)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from farebox.operators import marts, quality, staging
 from farebox.operators.cleaning import clean_trips, union_layouts
 from farebox.services import GREEN, YELLOW, Service
-from farebox.sources.raw import month_range, only_files, scan_layouts
+from farebox.sources.raw import month_range, scan_layouts
 from farebox.sources.sinks import write_and_read
 from farebox.sources.zones import scan_zone_lookup
 from farebox.workspace import fresh_dir
@@ -36,11 +36,8 @@ def clean_service(
     """
     if first and last:
         months = month_range(first, last)
-    names = None if months is None else [svc.file_name(m) for m in months]
     parts = []
-    for table, raw in scan_layouts(spark, root, svc):
-        if names is not None:
-            raw = only_files(raw, names)
+    for table, raw in scan_layouts(spark, root, svc, months):
         if before is not None:
             raw = raw.where(F.col("source_file") < svc.file_name(before))
         parts.append(clean_trips(raw, svc, source=f"{root}/{table}"))

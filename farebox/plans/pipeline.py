@@ -33,7 +33,7 @@ from farebox.operators.cleaning import clean_trips, clean_zones as order_zones,
 from farebox.plans.models import DEFAULT_FIRST, DEFAULT_LAST, TripModels, clean_service
 from farebox.services import GREEN, YELLOW, Service, service
 from farebox.sources import releases, sinks
-from farebox.sources.raw import month_range, parse_month, require_landed, scan_month
+from farebox.sources.raw import LAYOUT_SCHEMAS, month_range, parse_month, require_landed, scan_month
 from farebox.sources.zones import scan_zone_lookup
 from farebox.workspace import fresh_dir
 
@@ -84,6 +84,9 @@ def _filed_in(rows: DataFrame, months: list[str] | None) -> DataFrame:
 
 
 def read_cleaned(spark: SparkSession, out: str, svc: Service) -> DataFrame:
+    """A service's cleaned trips; none while nothing was cleaned."""
+    if not sinks.stored_months(spark, cleaned_path(out, svc.name)):
+        return clean_trips(spark.createDataFrame([], LAYOUT_SCHEMAS[svc.tables[0]]), svc)
     return sinks.read_dataset(spark, cleaned_path(out, svc.name), svc.cleaned_columns)
 
 
@@ -208,17 +211,19 @@ def build_marts(spark: SparkSession, out: str, target: str = "prod", fail_on_err
     checks run on what was published, the report is written, and then an
     error-severity failure raises.
     """
-    m = _cleaned_models(spark, out)
-    with releases.Release(spark, marts_root(out, target)) as release:
-        if target == "dev":
-            m = _sampled(m, release)
-        else:
-            m.with_written_staging()
-        write_marts(release, m)
-    _register(spark, out, marts_root(out, target), MARTS + (STAGED if target == "dev" else ()), target)
+    m = publish_marts(spark, out, _cleaned_models(spark, out), target)
     return run_checks(spark, out, m.staged_checks, fail_on_error, target)
 
 
+def publish_marts(spark: SparkSession, out: str, m: TripModels, target: str = "prod", release: type[releases.Release] = releases.Release) -> TripModels:
+    """Write a target's marts from the given models, let readers have them and return the models as staged."""
+    with release(spark, marts_root(out, target)) as build:
+        m = _sampled(m, build) if target == "dev" else m.with_written_staging()
+        write_marts(build, m)
+    _register(spark, out, marts_root(out, target), MARTS + (STAGED if target == "dev" else ()), target)
+    return m
+
+
 def _sampled(m: TripModels, release: releases.Release) -> TripModels:
     """The models over ten rows of each staging table, which are written as tables of the release."""
     zones = release.write(dev_sample_zones(m.staged_zones), "staging_zones")

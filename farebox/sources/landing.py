@@ -1,9 +1,4 @@
-"""Single landed files: one Parquet file per service and month, and the zone lookup CSV.
-
-Monthly files of one folder can have conflicting column types (an id that is
-bigint in one month and double in the next), so no single schema fits a read of
-the folder. Files are grouped by their own schema, and each group is one scan.
-"""
+"""Cleaning and counting of single landed files."""
 
 from __future__ import annotations
 
@@ -14,39 +9,9 @@ from pyspark.sql import functions as F
 
 from farebox.operators.cleaning import clean_trips, union_layouts
 from farebox.services import Service
+from farebox.sources.files import scan_files
 from farebox.sources.raw import FILE_MONTH_PATTERN
 
-ZONE_CSV = "taxi+_zone_lookup.csv"
-
-
-def landed_files(spark: SparkSession, landing: str) -> dict[str, str]:
-    """Paths of the files directly under ``landing`` by name; raises when the folder is absent."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(landing)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not files.exists(folder):
-        raise FileNotFoundError(f"no landing area at {landing}")
-    found = [status.getPath() for status in files.listStatus(folder)]
-    return {path.getName(): path.toString() for path in found if not path.getName().startswith(("_", "."))}
-
-
-def monthly_files(spark: SparkSession, landing: str, svc: Service) -> dict[str, str]:
-    """Paths of a service's landed monthly files by month (YYYY-MM)."""
-    head = f"{svc.name}_tripdata_"
-    tail = ".parquet"
-    files = {name: path for name, path in landed_files(spark, landing).items() if name.startswith(head) and name.endswith(tail)}
-    return {name[len(head) : -len(tail)]: path for name, path in sorted(files.items())}
-
-
-def scan_files(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
-    """The files as one frame per distinct schema, each row with its file's name in ``source_file``."""
-    groups: dict[str, list[str]] = {}
-    schemas = {}
-    for path in paths:  # reads the footers only
-        schema = spark.read.parquet(path).schema
-        groups.setdefault(schema.json(), []).append(path)
-        schemas[schema.json()] = schema
-    return [spark.read.schema(schemas[key]).parquet(*same).withColumn("source_file", F.col("_metadata.file_name")) for key, same in groups.items()]
-
 
 def clean_files(spark: SparkSession, svc: Service, paths: list[str]) -> DataFrame:
     """Cleaned rows of the given monthly files, whatever types each of them uses."""
@@ -55,6 +20,8 @@ def clean_files(spark: SparkSession, svc: Service, paths: list[str]) -> DataFram
 
 def count_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Records per file (file, landed_rows), files without any record included."""
+    if not paths:
+        return spark.createDataFrame([], "file string, landed_rows bigint")
     counts = [df.groupBy(F.col("source_file").alias("file")).agg(F.count(F.lit(1)).alias("landed_rows")) for df in scan_files(spark, paths)]
     names = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in paths], "file string")
     return names.join(reduce(DataFrame.union, counts), "file", "left").fillna(0, "landed_rows")

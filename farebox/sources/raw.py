@@ -3,9 +3,9 @@
 A landing root holds one Parquet table per raw file layout of a service
 (``yellow_tripdata``, ``yellow_tripdata_recent``, ``green_tripdata``). Each
 table holds many monthly files; the ``source_file`` column names the file a
-row arrived in (``<service>_tripdata_<YYYY-MM>.parquet``). Plain monthly files
-without that column are also accepted: the file name is then taken from the
-scan's ``_metadata``.
+row arrived in (``<service>_tripdata_<YYYY-MM>.parquet``). Single monthly files
+of that name, in the root or in a folder per service, are read as well
+(``farebox.sources.files``); the scan then tells the file name.
 
 Layouts are read separately because their column types conflict; a single
 multi-file read with ``mergeSchema`` cannot reconcile bigint with double.
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.services import Service
+from farebox.sources.files import monthly_files, scan_files
 
 FILE_MONTH_PATTERN = r"(\d{4})-(\d{2})\.parquet$"
 
@@ -46,17 +47,22 @@ def scan_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     return _with_source_file(df)
 
 
-def scan_layouts(spark: SparkSession, root: str, svc: Service) -> list[tuple[str, DataFrame]]:
-    """All landed layouts of a service as (table name, DataFrame) pairs.
+def scan_layouts(spark: SparkSession, root: str, svc: Service, months: list[str] | None = None) -> list[tuple[str, DataFrame]]:
+    """All landed layouts of a service as (name, DataFrame) pairs, each under its own types.
 
-    A service with nothing landed yields one empty frame under its first
-    layout's declared schema, so that it contributes no rows downstream.
+    Single monthly files that share their columns are one layout; with
+    ``months``, only those of these months are read. A service with nothing
+    landed yields one empty frame under its first layout's declared schema, so
+    that it contributes no rows downstream.
     """
     out = []
     for table in svc.tables:
         df = scan_table(spark, root, table)
         if df is not None:
-            out.append((table, df))
+            out.append((table, df if months is None else only_files(df, [svc.file_name(m) for m in months])))
+    single = monthly_files(spark, root, svc)
+    wanted = [file.path for month, file in single.items() if months is None or month in months]
+    out += [(f"{svc.name}_tripdata files", df) for df in scan_files(spark, wanted)]
     if not out:
         first = svc.tables[0]
         out.append((first, spark.createDataFrame([], LAYOUT_SCHEMAS[first])))
@@ -65,7 +71,7 @@ def scan_layouts(spark: SparkSession, root: str, svc: Service) -> list[tuple[str
 
 def require_landed(spark: SparkSession, root: str, *services: Service) -> None:
     """Raise if nothing has landed under ``root`` for any of the services, as with a mistyped path."""
-    if all(scan_table(spark, root, table) is None for svc in services for table in svc.tables):
+    if not any(monthly_files(spark, root, svc) or any(scan_table(spark, root, table) is not None for table in svc.tables) for svc in services):
         raise FileNotFoundError(f"no trip files of {' or '.join(svc.name for svc in services)} under {root}")
 
 
@@ -106,8 +112,7 @@ def month_range(first: str, last: str) -> list[str]:
 
 def scan_month(spark: SparkSession, root: str, svc: Service, month: str) -> list[tuple[str, DataFrame]]:
     """The rows of one landed month file, from whichever layout holds it, each under its own schema."""
-    name = svc.file_name(month)
-    return [(table, only_files(df, [name])) for table, df in scan_layouts(spark, root, svc)]
+    return scan_layouts(spark, root, svc, [month])
 
 
 def only_files(df: DataFrame, names: list[str]) -> DataFrame:

@@ -25,7 +25,7 @@ def month_parts(months: list[str]) -> list[tuple[int, int]]:
     return [(d.year, d.month) for d in map(parse_month, months)]
 
 
-def _list_files(spark: SparkSession, pattern: str) -> list[str]:
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
     """Paths of the files that fit a pattern, without hidden ones."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
@@ -33,13 +33,18 @@ def _list_files(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def files_exist(spark: SparkSession, pattern: str) -> bool:
-    return bool(_list_files(spark, pattern))
+    return bool(list_files(spark, pattern))
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
 def month_files(spark: SparkSession, path: str) -> dict[tuple[int, int], set[str]]:
     """The names in each (year, month) partition folder, listed without reading any data."""
     found: dict[tuple[int, int], set[str]] = {}
-    for file in _list_files(spark, f"{path}/year=*/month=*/*"):
+    for file in list_files(spark, f"{path}/year=*/month=*/*"):
         year, month, name = file.rsplit("/", 3)[1:]
         if year.partition("=")[2].isdigit() and month.partition("=")[2].isdigit():
             found.setdefault((int(year[5:]), int(month[6:])), set()).add(name)
@@ -107,23 +112,29 @@ def overwrite_months(df: DataFrame, path: str, months: list[str]) -> None:
         _empty_month(df, path, *(parts[0] if parts else (1970, 1)))
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another name, taking the place of a file that has it."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(hadoop.Path(source).toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop.Path(source), hadoop.Path(target), options)
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace the snapshot at ``path`` by one Parquet file in ``df``'s order; for small tables only.
 
     The file is written in full before it takes the old one's place and name.
     """
     spark = df.sparkSession
-    old = _list_files(spark, f"{path}/*")
+    old = list_files(spark, f"{path}/*")
     if len(old) > 1:
         raise ValueError(f"{path} holds {len(old)} files, so it is no snapshot")
     beside = f"{path}/_next-{uuid.uuid4().hex}"  # readers pass over names with an underscore
     df.coalesce(1).write.parquet(beside)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    new, target = (hadoop.Path(p) for p in (_list_files(spark, f"{beside}/part-*")[0], old[0] if old else f"{path}/snapshot.parquet"))
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileContext.getFileContext(new.toUri(), spark._jsc.hadoopConfiguration()).rename(new, target, options)
-    new.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop.Path(beside), True)
+    move_file(spark, list_files(spark, f"{beside}/part-*")[0], old[0] if old else f"{path}/snapshot.parquet")
+    rest = spark._jvm.org.apache.hadoop.fs.Path(beside)
+    rest.getFileSystem(spark._jsc.hadoopConfiguration()).delete(rest, True)
 
 
 def read_dataset(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from farebox.operators.cleaning import zone_fields
+from farebox.sources.files import zone_file
 from farebox.sources.raw import table_path
 
 ZONE_TABLE = "zone_lookup"
@@ -17,8 +18,9 @@ ZONE_TEXT_SCHEMA = T.StructType(
 
 
 def scan_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Landed zone lookup under the fixed four-field schema (id int, three texts)."""
-    return zone_fields(spark.read.parquet(table_path(root, ZONE_TABLE)))
+    """Landed zone lookup, as a table or a CSV, under the fixed four-field schema (id int, three texts)."""
+    landed = zone_file(spark, root)
+    return zone_fields(spark.read.parquet(table_path(root, ZONE_TABLE))) if landed is None else scan_zone_csv(spark, landed.path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
