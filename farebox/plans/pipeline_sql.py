@@ -8,7 +8,6 @@ from farebox.sources.raw import LAYOUT_SCHEMAS
 CLEAN_YELLOW_MONTH_SQL = TRIP_MODELS_SQL + "SELECT * FROM cleaned_yellow WHERE year = 2019 AND month = 1"
 CLEAN_GREEN_MONTH_SQL = TRIP_MODELS_SQL + "SELECT * FROM cleaned_green WHERE year = 2019 AND month = 1"
 CLEAN_ZONES_SQL = TRIP_MODELS_SQL + "SELECT * FROM zones"
-RUN_MONTH_SQL = TRIP_MODELS_SQL + "SELECT * FROM fact_trips_monthly WHERE year = 2019 AND month = 1"
 
 REGISTER_CLEANED_TABLES_SQL = TRIP_MODELS_SQL + """
 SELECT 'yellow_trips_external' AS table_name, count(*) AS row_count, count(DISTINCT (year, month)) AS months FROM cleaned_yellow

@@ -6,7 +6,6 @@ from farebox.plans.models_sql import TRIP_MODELS_SQL
 
 STREAM_CLEAN_YELLOW_SQL = TRIP_MODELS_SQL + "SELECT * FROM cleaned_yellow"
 STREAM_CLEAN_GREEN_SQL = TRIP_MODELS_SQL + "SELECT * FROM cleaned_green"
-STREAM_MONTHLY_REVENUE_SQL = TRIP_MODELS_SQL + "SELECT * FROM fact_trips_monthly"
 
 STREAM_HOURLY_ZONE_COUNTS_SQL = TRIP_MODELS_SQL.rstrip() + """,
 pickups AS (

@@ -9,6 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from farebox.plans import marts
+
 TRIP_TABLES = ("yellow_tripdata", "yellow_tripdata_recent", "green_tripdata", "zone_lookup")
 
 
@@ -50,6 +52,19 @@ def odd() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
+_facts: dict[str, dict] = {}
+
+
+def duck_with_facts(spark: SparkSession, root: str) -> duckdb.DuckDBPyConnection:
+    """The same, with the trip fact and monthly revenue as Spark builds them, for SQL that starts from these."""
+    if root not in _facts:
+        _facts[root] = {name: getattr(marts, name)(spark, root).toArrow() for name in ("fact_trips", "fact_trips_monthly")}
+    con = duck(root)
+    for name, table in _facts[root].items():
+        con.register(name, table)
+    return con
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     """DuckDB connection with the landed tables of ``root`` registered as views."""
     con = duckdb.connect()

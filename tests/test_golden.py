@@ -5,6 +5,8 @@ Every trip and zone below is made up for the test.
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 
 from farebox.plans import marts, quality
@@ -88,6 +90,26 @@ def test_fact_rows(spark, golden):
     assert ids[("Yellow", 10.0)] == ids[("Green", 6.0)] == "bb2a49a102d1de8d39874d28cd0a45ef"
 
 
+def test_whole_fact_rows(spark, golden):
+    """Every column of a yellow and a green trip; money and distance are 32-bit values widened to double."""
+    fact = {(r["service_type"], r["fare_amount"]): r.asDict() for r in marts.fact_trips(spark, golden).collect()}
+    shared = {"extra": 0.5, "mta_tax": 0.5, "tip_amount": 1.0, "tolls_amount": 0.0, "ehail_fee": 0.0, "improvement_surcharge": 0.0, "congestion_surcharge": 0.0, "store_and_fwd_flag": "Unknown"}
+    assert fact[("Yellow", 20.0)] == shared | {
+        "id": hashlib.md5(b"2-2020-01-15 08:00:00+00").hexdigest(), "year": 2020, "month": 1, "vendorid": 2, "service_type": "Yellow",
+        "pickup_locationid": 3, "dropoff_locationid": 1, "pickup_borough": "Manhattan", "pickup_zone": "Midtown",
+        "dropoff_borough": "EWR", "dropoff_zone": "Newark Airport", "pickup_datetime": ts("2020-01-15 08:00"), "dropoff_datetime": ts("2020-01-15 08:10"),
+        "rate_code": "Unknown", "passenger_count": None, "trip_distance": 4.0, "trip_type": "Street-hail", "payment_type": "Unknown",
+        "fare_amount": 20.0, "total_amount": 22.0,
+    }
+    assert fact[("Green", 30.0)] == shared | {
+        "id": hashlib.md5(b"2-2020-02-29 12:00:00+00").hexdigest(), "year": 2020, "month": 2, "vendorid": 2, "service_type": "Green",
+        "pickup_locationid": 2, "dropoff_locationid": 1, "pickup_borough": "Queens", "pickup_zone": "Astoria",
+        "dropoff_borough": "EWR", "dropoff_zone": "Newark Airport", "pickup_datetime": ts("2020-02-29 12:00"), "dropoff_datetime": ts("2020-02-29 12:30"),
+        "rate_code": "Standard Rate", "passenger_count": 3, "trip_distance": 8.0, "trip_type": "Unknown", "payment_type": "Credit Card",
+        "fare_amount": 30.0, "total_amount": None,
+    }
+
+
 def test_monthly(spark, golden):
     rows = {
         (r["revenue_zone"], r["year"], r["month"], r["service_type"]): (

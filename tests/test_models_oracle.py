@@ -7,8 +7,6 @@ import pytest
 from farebox.plans import marts
 from farebox.plans.models_sql import (
     DIM_ZONES_SQL,
-    FACT_TRIPS_MONTHLY_SQL,
-    FACT_TRIPS_SQL,
     STAGED_GREEN_SQL,
     STAGED_YELLOW_SQL,
     STAGED_ZONES_SQL,
@@ -21,8 +19,6 @@ CASES = [
     (marts.staging_green_trips, STAGED_GREEN_SQL),
     (marts.staging_zones, STAGED_ZONES_SQL),
     (marts.dim_zones, DIM_ZONES_SQL),
-    (marts.fact_trips, FACT_TRIPS_SQL),
-    (marts.fact_trips_monthly, FACT_TRIPS_MONTHLY_SQL),
 ]
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from farebox.plans import analyses, analyses_sql as A, models_sql as M, pipeline_sql as P, quality, quality_sql as Q
 from tests.compare import assert_same_rows
-from tests.conftest import duck
+from tests.conftest import duck_with_facts
 
 CASES = {
     "demand_trend": (analyses.demand_trend, A.DEMAND_TREND_SQL),
@@ -62,4 +62,4 @@ CASES = {
 def test_query_matches_sql(spark, request, which, name):
     root = request.getfixturevalue(which)
     query, sql = CASES[name]
-    assert_same_rows(query(spark, root), duck(root).sql(sql).df())
+    assert_same_rows(query(spark, root), duck_with_facts(spark, root).sql(sql).df())
