@@ -8,7 +8,7 @@ border turns out frequent, longer phrases built on it have not been counted
 yet, so further passes count those until no new ones come up. The result is
 exact, whatever the sample.
 
-These passes count phrases by 64-bit keys, and tell the tasks what is proposed
+These passes count phrases by short keys, and tell the tasks what is proposed
 as a bit table of fixed size. Phrases that share a key or a bit only make a pass
 find more than it should: a last one counts what was found by its text.
 """
@@ -29,6 +29,7 @@ from farebox.llm.blocks import mix, pieces, prefix_hashes, staged, substring_has
 
 MOST_WORDS = 4
 NO_LANGUAGE = "und"
+KEY_BITS = 40  # of a phrase's hash, for counting; fewer bits shuffle less and find more phrases in vain
 TABLE_BITS = 25  # the bit table has 2^25 entries, or 4 MB
 BLOCK_BYTES = 1 << 20  # texts counted at once; each byte takes about a hundred in memory
 SCALE = 2_000_000
@@ -106,7 +107,7 @@ def _key_counts(known: np.ndarray | None, counted: np.ndarray | None):
                     elif counted is not None:
                         wanted[:] = False
                     was_known, was_counted = _listed(known, keys), _listed(counted, keys)
-                found, n = np.unique(keys[wanted] & ~np.uint64(3) | np.uint64(size - 1), return_counts=True)
+                found, n = np.unique(keys[wanted] >> np.uint64(64 - KEY_BITS) & ~np.uint64(3) | np.uint64(size - 1), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     return run
@@ -143,14 +144,14 @@ def _frequent_keys(docs: DataFrame, least: float, known: np.ndarray | None = Non
 
 def _bits(keys: DataFrame) -> np.ndarray:
     """The bit table of some keys; no more than the table's own size reaches the driver."""
-    at = keys.select(F.shiftrightunsigned("key", 64 - TABLE_BITS).alias("at"))
+    at = keys.select(F.shiftright("key", KEY_BITS - TABLE_BITS).alias("at"))
     rows = at.groupBy(F.shiftright("at", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, int(at & 63)))").alias("bits")).toArrow()
     table = np.zeros(1 << (TABLE_BITS - 6), np.uint64)
     table[rows.column("slot").to_numpy()] = rows.column("bits").to_numpy().view(np.uint64)
     return table
 
 
-def frequent_phrases(docs: DataFrame, least: int = 30, sample: float = 0.25) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int = 30, sample: float = 0.125) -> DataFrame:
     """(lang, phrase, size, n): every phrase of up to four words that occurs ``least`` times in its language.
 
     The empty phrase, of size 0, tells the number of words of the language.

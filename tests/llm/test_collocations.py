@@ -36,7 +36,7 @@ def plain(rows, least, percent, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("sample", [0.25, 1e-9])
+@pytest.mark.parametrize("sample", [0.3, 1e-9])
 def test_every_frequent_phrase_is_scored(spark, monkeypatch, sample):
     """A sample that proposes nothing only costs more passes."""
     passes = []
