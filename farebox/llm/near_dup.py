@@ -14,9 +14,9 @@ Links are found without pairing up whole groups:
 1. Documents with equal sets collapse to the smallest id.
 2. In each band bucket, every member is paired with one hub, the member that
    meets the most others, and the pair's full sets are compared.
-3. Where a bucket still holds several components, the members of different
-   components are compared by sketch, in blocks of bounded size. Pairs that
-   come near the threshold are compared by their full sets.
+3. Where a bucket still holds several components, the members outside its
+   largest one are compared with all others by sketch, in blocks of bounded
+   size. Pairs that come near the threshold are compared by their full sets.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.blocks import mix, pieces, staged, text_bytes
@@ -145,18 +145,18 @@ def _near_pairs(share: float):
 def _open_pairs(members: DataFrame, components: DataFrame, coords: DataFrame, share: float) -> DataFrame:
     """Pairs of documents of one bucket but different components whose sketches come near the threshold."""
     labelled = members.join(components.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    buckets = labelled.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("same")
-    )
-    # Buckets with equal members need one look.
-    buckets = buckets.where("low < high").groupBy("n", "same").agg(F.min("key").alias("key"))
-    blocks = F.ceil(F.col("n") / GROUP_BLOCK).cast("int")
-    opened = labelled.select("key", "doc_id", "component").join(buckets.select("key", blocks.alias("blocks")), "key")
+    sizes = labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("same"))
+    buckets = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.sum("same").alias("same"), F.max(F.struct("n", "component")).alias("most"))
+    # Buckets with equal members need one look; the members of the largest component have been linked with each other.
+    buckets = buckets.where("n > most.n").groupBy("n", "same").agg(F.min(F.struct("key", "most")).alias("first"))
+    blocks = [F.ceil(x / GROUP_BLOCK).cast("int").alias(name) for x, name in ((F.col("n") - F.col("first.most.n"), "few_blocks"), (F.col("first.most.n"), "most_blocks"))]
+    opened = labelled.select("key", "doc_id", "component").join(buckets.select("first.key", F.col("first.most.component").alias("largest"), *blocks), "key")
     keys = opened.groupBy("doc_id").agg(F.collect_list("key").alias("keys"))  # one per band at most
+    linked = F.col("component") == F.col("largest")
     dealt = (
         opened.join(keys.join(coords, "doc_id"), "doc_id")
-        .withColumn("side", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("side", F.when(linked, F.expr("few_blocks + pmod(xxhash64(doc_id), most_blocks)")).otherwise(F.expr("pmod(xxhash64(doc_id), few_blocks)")).cast("int"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.when(linked, F.col("few_blocks") - 1).otherwise(F.col("few_blocks") + F.col("most_blocks") - 1))))
     )
     grouped = dealt.groupBy("key", F.least("side", "facing").alias("left"), F.greatest("side", "facing").alias("right")).agg(
         F.collect_list(F.struct("doc_id", "component", "side", "keys", "coords")).alias("members")
@@ -171,8 +171,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     doc_id reachable over links) and kept (whether that is the document
     itself), one row per row of ``docs``, whose other columns are ignored. A
     text with fewer than ``words`` words is one shingle. Null, empty and blank
-    texts have an empty set and are linked with nothing. Of rows with the same
-    doc_id and set, null ids included, one is kept at most.
+    texts have an empty set and are linked with nothing. Rows that repeat a
+    doc_id have equal results; ``without_near_duplicates`` lets one of them through.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketched = staged(docs.mapInArrow(_sketch_batches(words), "doc_id long, n_shingles long, fingerprint binary, keys array<long>"), "sketches")
@@ -196,8 +196,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     result = sketched.select("doc_id", "n_shingles", "fingerprint").join(first, "fingerprint", "left")
     result = result.join(components.select(F.col("node").alias("first_id"), "component"), "first_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first_id")).otherwise(F.col("doc_id"))
-    copy = F.row_number().over(Window.partitionBy("doc_id", "fingerprint").orderBy("n_shingles"))
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id").eqNullSafe(component) & (copy == 1)).alias("kept"))
+    return result.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import re
 
+import pyarrow as pa
 import pytest
 
+from farebox.llm import near_dup
 from farebox.llm.components import connected_components
 from farebox.llm.near_dup import near_duplicates, without_near_duplicates
 from tests.llm.helpers import DOCS, frame, odd_texts, prose
@@ -53,8 +55,29 @@ def test_repeated_rows_and_null_ids(spark):
     assert len(left) == len(set(left)) == 6
     assert {(1, a), (2, b), (4, None), (None, None)} < set(left)
     assert len({(2, c), (3, c + " end")} & set(left)) == 1 and len({(None, d), (None, d + " end")} & set(left)) == 1
-    twice = near_duplicates(docs.where("doc_id IN (1, 4) OR doc_id IS NULL"))
-    assert sorted((r["doc_id"] or 0, r["n_shingles"] > 0) for r in twice.where("kept").collect()) == [(0, False), (0, True), (0, True), (1, True), (4, False)]
+    twice = near_duplicates(docs.where("doc_id IN (1, 4) OR doc_id IS NULL")).collect()
+    assert len(twice) == 10 and all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in twice)
+
+
+def test_a_stray_document_meets_a_large_group_once(spark, monkeypatch):
+    """One document beside a group of linked ones: twice the group, about twice the documents sent to be compared."""
+
+    def counted(share):
+        def run(batches):
+            for batch in batches:
+                sizes = [len(m) for m in batch.column("members")]
+                yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64()), pa.array(sizes, pa.int64())], names=["doc_id", "other"])
+
+        return run
+
+    monkeypatch.setattr(near_dup, "_near_pairs", counted)
+    sent = []
+    for n in (2560, 5120):
+        members = spark.range(n + 1).selectExpr("id AS doc_id", "7L AS key")
+        components = spark.range(n).selectExpr("id AS node", "0L AS component")
+        coords = spark.range(n + 1).selectExpr("id AS doc_id", "binary('x') AS coords")
+        sent.append(near_dup._open_pairs(members, components, coords, 0.8).agg({"doc_id": "sum"}).first()[0])
+    assert n < sent[1] <= 2 * sent[0] < 2.1 * n
 
 
 def test_components_of_chains_stars_and_odd_edges(spark):
