@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -54,11 +54,15 @@ def _cell(levels: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
         yield pd.Series(hilbert_index([frame[c].to_numpy() for c in frame], BITS))
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column's values; of a string, its first seven bytes."""
-    if dict(df.dtypes)[name] == "string":
-        return F.conv(F.rpad(F.hex(F.encode(F.coalesce(name, F.lit("")), "UTF-8")), 14, "0"), 16, 10).cast("double")
-    return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
+def _string_cuts(values: DataFrame, column: str, shares: list[float], rows: int) -> list[str | None]:
+    """The values of a string column up to which the given shares of all rows lie."""
+    counts = values.groupBy(column).agg(F.count(F.lit(1)).alias("n")).repartitionByRange(column)
+    parts = staged(counts.withColumn("part", F.spark_partition_id()), "string-counts")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # over one row per range
+    starts = parts.groupBy("part").agg(F.sum("n").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy(column))
+    running = parts.join(starts, "part").select(column, upto.alias("upto"))
+    return list(running.agg(*[F.min(F.when(F.col("upto") >= share * rows, F.col(column))) for share in shares]).first())
 
 
 def curve_shards(docs: DataFrame, dimensions: list[str], shards: int = 8) -> DataFrame:
@@ -66,13 +70,17 @@ def curve_shards(docs: DataFrame, dimensions: list[str], shards: int = 8) -> Dat
 
     ``dimensions`` are numeric, date or string columns; a null counts as 0 or
     an empty string. Rows of one cell follow a hashed order of doc_id, so equal
-    metadata fills consecutive shards evenly.
+    metadata fills consecutive shards evenly. Columns of ``docs`` that are
+    named ``shard`` or ``slot`` give way to the new ones.
     """
-    values = docs.select("*", *[_number(docs, c).alias(f"_v{k}") for k, c in enumerate(dimensions)])
-    share = [k / 2**BITS for k in range(1, 2**BITS)]
-    cuts = values.agg(F.count(F.lit(1)), *[F.percentile_approx(f"_v{k}", share, 10_000) for k in range(len(dimensions))]).first()
-    levels = [sum(((F.col(f"_v{k}") > c).cast("int") for c in cuts[k + 1] or []), F.lit(0)).alias(f"_l{k}") for k in range(len(dimensions))]
+    types = dict(docs.dtypes)
+    values = docs.select("*", *[F.coalesce(F.col(c), F.lit("")) if types[c] == "string" else F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in dimensions])
+    values = values.toDF(*docs.columns, *[f"_v{k}" for k in range(len(dimensions))])
+    shares = [k / 2**BITS for k in range(1, 2**BITS)]
+    numeric = [k for k, c in enumerate(dimensions) if types[c] != "string"]
+    n, *found = values.agg(F.count(F.lit(1)), *[F.percentile_approx(f"_v{k}", shares, 10_000) for k in numeric]).first()
+    cuts = dict(zip(numeric, found)) | {k: _string_cuts(values, f"_v{k}", shares, n) for k in range(len(dimensions)) if k not in numeric}
+    levels = [sum(((F.col(f"_v{k}") > c).cast("int") for c in cuts[k] or [] if c is not None), F.lit(0)).alias(f"_l{k}") for k in range(len(dimensions))]
     placed = with_places(staged(values.select(*docs.columns, _cell(F.struct(*levels)).alias("_cell_index")), "curve"), "_cell_index", "doc_id")
-    n = cuts[0]
-    shard = F.floor(F.col("place") * shards / F.lit(max(n, 1))) if n * shards < 2**53 else F.expr(f"place * {shards} div {n}")
-    return placed.withColumn("shard", shard.cast("int")).select(*docs.columns, "shard", (F.col("place") - F.ceil(F.col("shard") * F.lit(n) / shards)).alias("slot"))
+    placed = placed.withColumn("shard", F.expr(f"int(place * {shards} div {max(n, 1)})"))
+    return placed.select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", F.expr(f"place - (shard * {n}L + {shards - 1}) div {shards}").alias("slot"))

@@ -52,6 +52,13 @@ def test_shards_are_even_and_slots_gapless(spark, monkeypatch):
     assert (sizes["min"] == 0).all() and (sizes["max"] == sizes["size"] - 1).all()
 
 
+def test_long_strings_are_told_apart_by_their_ends(spark):
+    rows = [(i, f"common_crawl_{2000 + i % 8}", "x") for i in range(160)] + [(200, None, "x")]
+    got = curve_shards(spark.createDataFrame(rows, "doc_id long, source string, slot string"), ["source"], 8).toPandas()
+    assert list(got.columns) == ["doc_id", "source", "shard", "slot"] and got.slot.max() == 20
+    assert (got.dropna().groupby("source").shard.nunique() <= 2).all() and got.shard.nunique() == 8
+
+
 def test_empty_tables(spark):
     docs = frame(spark, {1: "a"}).where("false")
     assert pack(docs, F.octet_length("text")).count() == 0
