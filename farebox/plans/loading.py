@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from farebox.operators.cleaning import clean_zones
 from farebox.plans import pipeline
-from farebox.plans.models import clean_service
 from farebox.services import GREEN, YELLOW, Service
 from farebox.sources import landing as landed_files
 from farebox.sources import releases, sinks
 from farebox.sources.files import ZONE_CSV, Damage, LandedFile, inspect, monthly_files, zone_file
-from farebox.sources.raw import month_range, parse_month, require_landed
+from farebox.sources.raw import landed_months, month_range, parse_month, require_landed
 from farebox.sources.zones import scan_zone_csv
 from farebox.streaming import jobs as streaming
 from farebox.workspace import fresh_dir
@@ -168,14 +167,17 @@ def catch_up(spark: SparkSession, landing: str, out: str) -> DataFrame:
 def load_history_then_live(spark: SparkSession, root: str, out: str, first_live: str) -> DataFrame:
     """Load file months before ``first_live`` in one batch and stream the later ones into the same datasets.
 
-    Progress of the stream is kept under ``out``, so calling this again only
-    takes in files that arrived since. Returns rows and total_amount per
+    Months that the datasets have are left alone, and progress of the stream is
+    kept under ``out``, so calling this again only takes in what arrived since. Returns rows and total_amount per
     service and file month, and how the month was loaded.
     """
     require_landed(spark, root, YELLOW, GREEN)
     for svc in (YELLOW, GREEN):
         dest = pipeline.cleaned_path(out, svc.name)
-        sinks.overwrite_months(clean_service(spark, root, svc, before=first_live), dest, [])
+        history = [month for month in landed_months(spark, root, svc) if month < first_live]
+        missing = sorted(set(history) - sinks.stored_months(spark, dest))
+        if missing:
+            pipeline.replace_months(spark, root, svc, dest, missing)
         streaming.stream_clean(spark, root, svc, dest, f"{out}/_checkpoints/live_{svc.name}", first=first_live)
     return loaded_months(spark, out, first_live)
 

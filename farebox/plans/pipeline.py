@@ -33,6 +33,7 @@ from farebox.operators.cleaning import clean_trips, clean_zones as order_zones,
 from farebox.plans.models import DEFAULT_FIRST, DEFAULT_LAST, TripModels, clean_service
 from farebox.services import GREEN, YELLOW, Service, service
 from farebox.sources import releases, sinks
+from farebox.sources.arrivals import archived_rows
 from farebox.sources.raw import LAYOUT_SCHEMAS, month_range, parse_month, require_landed, scan_month
 from farebox.sources.zones import scan_zone_lookup
 from farebox.workspace import fresh_dir
@@ -93,6 +94,17 @@ def read_cleaned(spark: SparkSession, out: str, svc: Service) -> DataFrame:
 # --- cleaning -------------------------------------------------------------------------
 
 
+def _overwrite(spark: SparkSession, landed: DataFrame, src_root: str, svc: Service, dest: str, months: list[str]) -> None:
+    """Replace months by their landed rows and those that a stream took in from files since archived."""
+    archived = archived_rows(spark, src_root, svc, dest, months)
+    sinks.overwrite_months(landed if archived is None else union_layouts([landed, archived], svc), dest, months)
+
+
+def replace_months(spark: SparkSession, src_root: str, svc: Service, dest: str, months: list[str]) -> None:
+    """Clean all files of some months and replace these months of the dataset."""
+    _overwrite(spark, clean_service(spark, src_root, svc, months=months), src_root, svc, dest, months)
+
+
 def clean_month(spark: SparkSession, svc: Service | str, src_root: str, dest_root: str, file_date: str, may_lack: bool = False) -> DataFrame:
     """Clean one landed month file of a service and overwrite only that month of the dataset.
 
@@ -108,7 +120,7 @@ def clean_month(spark: SparkSession, svc: Service | str, src_root: str, dest_roo
         clean_trips(raw, svc, source=f"{src_root}/{table} ({svc.file_name(month)})")
         for table, raw in scan_month(spark, src_root, svc, month)
     ]
-    sinks.overwrite_months(union_layouts(parts, svc), dest_root, [month])
+    _overwrite(spark, union_layouts(parts, svc), src_root, svc, dest_root, [month])
     return _filed_in(sinks.read_dataset(spark, dest_root, svc.cleaned_columns), [month])
 
 
@@ -124,7 +136,7 @@ def backfill(
     """
     svc = service(svc) if isinstance(svc, str) else svc
     require_landed(spark, src_root, svc)
-    sinks.overwrite_months(clean_service(spark, src_root, svc, first, last), dest_root, month_range(first, last))
+    _overwrite(spark, clean_service(spark, src_root, svc, first, last), src_root, svc, dest_root, month_range(first, last))
     return _filed_in(sinks.read_dataset(spark, dest_root, svc.cleaned_columns), month_range(first, last))
 
 

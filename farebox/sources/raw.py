@@ -69,6 +69,19 @@ def scan_layouts(spark: SparkSession, root: str, svc: Service, months: list[str]
     return out
 
 
+def landed_months(spark: SparkSession, root: str, svc: Service) -> list[str]:
+    """The file months (YYYY-MM) that have landed, read from the one column that tells them."""
+    tables = [df.select("source_file").distinct() for df in (scan_table(spark, root, table) for table in svc.tables) if df is not None]
+    names = {row["source_file"] for df in tables for row in df.collect()}  # one row per monthly file
+    return sorted({name[-15:-8] for name in names if name} | set(monthly_files(spark, root, svc)))
+
+
+def landed_paths(spark: SparkSession, root: str, svc: Service) -> list[str]:
+    """The paths of all files that hold a service's landed trips, as scans tell them."""
+    tables = [df for df in (scan_table(spark, root, table) for table in svc.tables) if df is not None]
+    return [path for df in tables for path in df.inputFiles()] + [file.path for file in monthly_files(spark, root, svc).values()]
+
+
 def require_landed(spark: SparkSession, root: str, *services: Service) -> None:
     """Raise if nothing has landed under ``root`` for any of the services, as with a mistyped path."""
     if not any(monthly_files(spark, root, svc) or any(scan_table(spark, root, table) is not None for table in svc.tables) for svc in services):

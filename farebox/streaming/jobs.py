@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from farebox.functions.keys import trip_id
 from farebox.operators.cleaning import clean_trips, union_layouts
 from farebox.plans import pipeline
-from farebox.plans.models import TripModels, clean_service
+from farebox.plans.models import TripModels
 from farebox.services import GREEN, YELLOW, Service
 from farebox.sources import releases, sinks
+from farebox.sources.arrivals import PATH, arrived_months, keep_arrivals
 from farebox.sources.raw import LAYOUT_SCHEMAS, table_path
 from farebox.workspace import fresh_dir
 
@@ -27,11 +28,15 @@ def raw_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.readStream.schema(LAYOUT_SCHEMAS[table]).parquet(table_path(root, table))
 
 
-def cleaned_stream(spark: SparkSession, root: str, svc: Service, first: str | None = None) -> DataFrame:
-    """Cleaned rows of every layout of a service as one stream, from file month ``first`` on; each row is stamped from its own file name."""
+def cleaned_stream(spark: SparkSession, root: str, svc: Service, first: str | None = None, path_column: str | None = None) -> DataFrame:
+    """Cleaned rows of every layout of a service as one stream, from file month ``first`` on; each row is stamped from its own file name.
+
+    ``path_column`` names a further column for the path of each row's file.
+    """
     wanted = F.lit(True) if first is None else F.col("source_file") >= svc.file_name(first)
-    parts = [clean_trips(raw_stream(spark, root, t).where(wanted), svc, source=f"{root}/{t}") for t in svc.tables if t in LAYOUT_SCHEMAS]
-    return union_layouts(parts, svc)
+    paths = {} if path_column is None else {path_column: F.col("_metadata.file_path")}
+    raw = {table: raw_stream(spark, root, table).withColumns(paths).where(wanted) for table in svc.tables if table in LAYOUT_SCHEMAS}
+    return union_layouts([clean_trips(rows, svc, source=f"{root}/{table}") for table, rows in raw.items()], svc)
 
 
 def _run(query) -> None:
@@ -44,18 +49,19 @@ def stream_clean(spark: SparkSession, root: str, svc: Service, dest: str, checkp
     """Keep the year/month-partitioned dataset up to date with arriving files; returns the dataset.
 
     The stream tells which file months have new rows. Those months are then
-    cleaned from all their landed files and replaced, as a monthly run does, so
-    batch jobs and streams can share a dataset, and a replayed batch changes
-    nothing. A month's files must therefore stay until the month is complete.
+    written from all their files, as a monthly run does, so batch jobs and
+    streams can share a dataset, and a replayed batch changes nothing. Arrived
+    rows are also kept beside the dataset, so a file may be archived once the
+    stream has seen it, even if more files of its month are to come.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("year IS NOT NULL AND month IS NOT NULL").select("year", "month").distinct().collect()  # months, not rows
-        months = sorted(f"{r['year']:04d}-{r['month']:02d}" for r in arrived)
+        keep_arrivals(batch.where("year IS NOT NULL AND month IS NOT NULL"), dest, batch_id)
+        months = arrived_months(batch.sparkSession, dest, batch_id)
         if months:
-            sinks.overwrite_months(clean_service(batch.sparkSession, root, svc, months=months), dest, months)
+            pipeline.replace_months(batch.sparkSession, root, svc, dest, months)
 
-    arriving = cleaned_stream(spark, root, svc, first)
+    arriving = cleaned_stream(spark, root, svc, first, PATH)
     _run(arriving.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return sinks.read_dataset(spark, dest, svc.cleaned_columns)
 

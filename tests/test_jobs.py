@@ -122,3 +122,24 @@ def test_streams_and_batch_jobs_share_a_dataset(spark):
     pipeline.clean_month(spark, YELLOW, root, path, "2020-02")
     pipeline.backfill(spark, YELLOW, root, f"{out}/whole", "2020-01", "2020-02")
     assert _rows(spark, path) == _rows(spark, f"{out}/whole")
+
+
+def test_a_month_in_two_files_survives_archiving(spark):
+    """The first file of a month is gone before the second comes; streams, later batches and reruns keep both."""
+    root, whole, out = new_root(), new_root(), new_root()
+    path, checkpoint = f"{out}/yellow", f"{out}/_checkpoint"
+    january = [r for r in YELLOW_ROWS if r[-1].endswith("2020-01.parquet")]
+    write_table(spark, whole, "yellow_tripdata", january)
+    pipeline.backfill(spark, YELLOW, whole, f"{out}/whole", "2020-01", "2020-01")
+    for n, rows in enumerate((january[:4], january[4:])):
+        spark.createDataFrame(rows, LAYOUT_SCHEMAS["yellow_tripdata"]).coalesce(1).write.parquet(f"{root}/yellow_tripdata-{n}.parquet")
+        streaming.stream_clean(spark, root, YELLOW, path, checkpoint)
+        if n == 0:
+            os.makedirs(f"{out}/archive")
+            os.rename(f"{root}/yellow_tripdata-0.parquet", f"{out}/archive/yellow_tripdata-0.parquet")
+    assert _rows(spark, path) == _rows(spark, f"{out}/whole")
+    pipeline.clean_month(spark, YELLOW, root, path, "2020-01")
+    assert _rows(spark, path) == _rows(spark, f"{out}/whole")
+    os.rename(f"{out}/archive/yellow_tripdata-0.parquet", f"{root}/yellow_tripdata-0.parquet")  # back in place, it counts once
+    pipeline.clean_month(spark, YELLOW, root, path, "2020-01")
+    assert _rows(spark, path) == _rows(spark, f"{out}/whole")
