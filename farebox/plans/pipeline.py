@@ -255,7 +255,7 @@ def write_marts(release: releases.Release, m: TripModels, months: list[str] | No
     """
     parts = None if months is None else sinks.month_parts(months)
     release.write(m.dim_zones, "dim_zones")
-    fact = release.write(m.fact, "fact_trips", ["year", "month"], parts)
+    fact = release.write(m.fact, "fact_trips", ["year", "month"], parts, grouped=True)
     release.write(marts.fact_trips_monthly(fact), "fact_trips_monthly", ["year", "month"], parts)
     return fact
 
@@ -417,7 +417,7 @@ def _mart(spark: SparkSession, name: str, df: DataFrame, partition_by: list[str]
     """Replace a table of the namespace ``farebox`` by ``df``."""
     out = fresh_dir(spark, name)
     with releases.Release(spark, out) as release:
-        written = release.write(df, name, partition_by)
+        written = release.write(df, name, partition_by, grouped=True)
     spark.sql("CREATE NAMESPACE IF NOT EXISTS farebox")
     releases.register_tables(spark, out, {name: f"farebox.{name}"})
     return written

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebox.sources.sinks import MAX_RECORDS_PER_FILE, files_exist, month_files, rebalanced, write_no_rows
+from farebox.sources.sinks import COMPRESSION, MAX_RECORDS_PER_FILE, files_exist, month_files, partitions_side_by_side, rebalanced, write_no_rows
 
 RECORD = "finished long, table_name string, build string, year int, month int, schema string"
 
@@ -61,14 +61,20 @@ class Release:
         if error is None:
             self.finish()
 
-    def write(self, df: DataFrame, table: str, partition_by: list[str] | None = None, months: list[tuple[int, int]] | None = None) -> DataFrame:
+    def write(
+        self, df: DataFrame, table: str, partition_by: list[str] | None = None, months: list[tuple[int, int]] | None = None, grouped: bool = False
+    ) -> DataFrame:
         """Write a table anew, or with ``months`` only those of it; returns the rows just written.
 
         Partitioned tables have ``year`` and ``month`` as their first partition columns.
+        ``grouped`` says that each task's rows belong to few partitions already, so that
+        they need no shuffle before the write.
         """
         path = f"{self.root}/{table}/build={self.build}"
-        writer = (rebalanced(df, partition_by) if partition_by else df).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        rows = rebalanced(df, partition_by) if partition_by and not grouped else df
+        writer = rows.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).option("compression", COMPRESSION)
+        with partitions_side_by_side(self.spark):
+            (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
         schema = df.schema.json()
         if partition_by:
             found = sorted(month_files(self.spark, path))
