@@ -1,16 +1,17 @@
 """Diagnostics of the raw and cleaned trips: repeats, late filing, rejects.
 
-All of these are aggregations with map-side partial combine. Where rows must be
-matched to the staged survivor of their key, the match is done on whole rows
-(hash-partitioned by every column), never by gathering a key's rows into one
-task, so a hot key such as a vendor's NULL pickups spreads across tasks.
+Most of these are aggregations with map-side partial combine. Where rows must
+be told apart from the staged survivor of their key, trips with a pickup time
+are ranked where their key's rows meet. A vendor's trips without one share a
+single key: they are matched to its survivor as whole rows (hash-partitioned by
+every column), so that this hot key spreads across tasks.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators import staging
@@ -64,8 +65,25 @@ REJECT_COLUMNS = (
 )
 
 
+def _ranked_timed(timed: DataFrame) -> DataFrame:
+    """Rows with a pickup time, one by one (``_n`` is 1), and whether they survive staging."""
+    first = Window.partitionBy(*staging.DEDUPE_KEYS).orderBy(*staging.survivor_order())
+    ranked = staging.by_pickup_time(timed).withColumn("_survivor", F.row_number().over(first) == 1)
+    return ranked.select(*timed.columns, F.lit(1).cast("bigint").alias("_n"), "_survivor")
+
+
+def _matched_untimed(untimed: DataFrame) -> DataFrame:
+    """Distinct rows without a pickup time, their copies as ``_n``, and whether one of them survives staging."""
+    cols = untimed.columns
+    distinct_rows = untimed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    survivors = first_per_key(untimed, staging.DEDUPE_KEYS, staging.survivor_order())
+    marked = survivors.select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_survivor"))
+    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols])
+    return distinct_rows.join(marked, cond, "left").select(*cols, "_n", F.coalesce("_survivor", F.lit(False)).alias("_survivor"))
+
+
 def classify_rows(cleaned: DataFrame, svc: Service, dims: DataFrame) -> DataFrame:
-    """Every cleaned row's outcome, as distinct rows with a ``copies`` count.
+    """Every cleaned row's outcome, as rows with a ``copies`` count.
 
     ``reason`` is 'kept' for the staged survivor that reaches the fact, else the
     first rule the row fails: no_vendor, duplicate, pickup_zone, dropoff_zone,
@@ -77,11 +95,8 @@ def classify_rows(cleaned: DataFrame, svc: Service, dims: DataFrame) -> DataFram
 
     conformed = staging.conform_columns(cleaned.where(F.col("VendorID").isNotNull()), svc)
     cols = conformed.columns
-    distinct_rows = conformed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    survivors = first_per_key(conformed, staging.DEDUPE_KEYS, staging.survivor_order())
-    marked = survivors.select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.lit(True).alias("_survivor"))
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols])
-    matched = distinct_rows.join(marked, cond, "left").select(*cols, "_n", F.coalesce("_survivor", F.lit(False)).alias("_survivor"))
+    untimed = F.col("pickup_datetime").isNull()
+    matched = _ranked_timed(conformed.where(~untimed)).unionByName(_matched_untimed(conformed.where(untimed)))
 
     ids = dims.where(F.col("id").isNotNull()).select("id").distinct()
     pu = ids.select(F.col("id").alias("_pu"))
@@ -186,7 +201,7 @@ def expand_copies(df: DataFrame, copies: str = "copies", per_task: int = COPIES_
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
     """One row per rejected cleaned row: distinct rows expanded by their copy count."""
-    return expand_copies(classified.where(F.col("reason") != "kept")).select(*REJECT_COLUMNS, "reason")
+    return expand_copies(classified.where(F.col("reason") != "kept").select(*REJECT_COLUMNS, "reason", "copies")).drop("copies")
 
 
 def total_amount_mismatch(staged: DataFrame, label: str) -> DataFrame:

@@ -316,8 +316,10 @@ def quarantine_rejects(spark: SparkSession, out: str) -> DataFrame:
     """Write every cleaned row that misses the fact, with its reason, partitioned by month and service."""
     m = _cleaned_models(spark, out)
     classified = diagnostics.classify_rows(m.cleaned_yellow, YELLOW, m.dim_zones).unionByName(diagnostics.classify_rows(m.cleaned_green, GREEN, m.dim_zones))
+    # Rows with few and with many copies are expanded apart; both read the rejects from here.
+    rejects = sinks.write_and_read(classified.where(F.col("reason") != "kept").select(*diagnostics.REJECT_COLUMNS, "reason", "copies"), fresh_dir(spark, "rejects"))
     with releases.Release(spark, f"{out}/quarantine") as release:
-        return release.write(diagnostics.rejected_rows(classified), "rejected_trips", ["year", "month", "service_type"])
+        return release.write(diagnostics.rejected_rows(rejects), "rejected_trips", ["year", "month", "service_type"])
 
 
 # --- queries: (spark, root) entry points that run a job into a fresh folder ---------------------
