@@ -70,7 +70,8 @@ def zone_demand_clusters(fact: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     Output per zone: its cluster, trips, peak weekday (ISO) and hour, and the
     share of its trips on weekends and at night (22:00-05:59).
     """
-    profiles = weekly_profiles(fact).where(F.col("pickup_zone").isNotNull())
+    # The fit and its application both read the profiles, one row per zone; the trips are read once.
+    profiles = weekly_profiles(fact).where(F.col("pickup_zone").isNotNull()).checkpoint()
     features = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="demand_cluster").fit(features)
     clustered = model.transform(features)

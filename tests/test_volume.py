@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import functions as F
 
-from farebox.operators import quality, staging
+from farebox.operators import learning, quality, staging
 from farebox.operators.cleaning import clean_trips
 from farebox.plans.models import TripModels
 from farebox.services import YELLOW
@@ -69,6 +69,21 @@ def test_some_months_of_written_staging_give_the_fact_of_their_files(spark, sf00
     assert fact.exceptAll(alone.fact).isEmpty()
 
 
+def test_clusters_read_the_trips_once(spark, sf001):
+    read = spark.sparkContext.accumulator(0)
+
+    def watched(zone):
+        read.add(1)
+        return zone
+
+    counted = F.udf(watched, "string").asNondeterministic()  # so that it runs once per row read
+    fact = TripModels(spark, sf001).fact.select("pickup_zone", "pickup_datetime").localCheckpoint()
+    learning.zone_demand_clusters(fact.withColumn("pickup_zone", counted("pickup_zone"))).collect()
+    assert read.value == fact.count()
+
+
+
+
 def test_partitions_are_written_side_by_side_only_inside(spark):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
