@@ -28,7 +28,8 @@ def _store(dataset: str) -> str:
 
 def keep_arrivals(rows: DataFrame, dataset: str, batch_id: int) -> None:
     """Store a stream's batch of cleaned rows, which carry their file's path; a repeated batch replaces itself."""
-    rows.write.mode("overwrite").partitionBy("year", "month").parquet(f"{_store(dataset)}/batch={batch_id}")
+    with sinks.partitions_side_by_side(rows.sparkSession):
+        rows.write.mode("overwrite").option("compression", sinks.COMPRESSION).partitionBy("year", "month").parquet(f"{_store(dataset)}/batch={batch_id}")
 
 
 def arrived_months(spark: SparkSession, dataset: str, batch_id: int) -> list[str]:
