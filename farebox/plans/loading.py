@@ -70,7 +70,7 @@ def _clean_readable(spark: SparkSession, svc: Service, files: list[LandedFile],
     damaged = inspect(spark, svc, files)
     while good := [file for file in files if file.name not in damaged]:
         try:
-            sinks.overwrite_months(landed_files.clean_files(spark, svc, [file.path for file in good]), dest, [file.month for file in good])
+            sinks.overwrite_months(landed_files.clean_files(spark, svc, [file.path for file in good]), dest, [file.month for file in good], grouped=True)
             break
         except PySparkException as failure:
             unread = [file.name for file in good if re.search(rf"READ_FILE.*{re.escape(file.name)}", str(failure), re.DOTALL)]

@@ -97,7 +97,7 @@ def read_cleaned(spark: SparkSession, out: str, svc: Service) -> DataFrame:
 def _overwrite(spark: SparkSession, landed: DataFrame, src_root: str, svc: Service, dest: str, months: list[str]) -> None:
     """Replace months by their landed rows and those that a stream took in from files since archived."""
     archived = archived_rows(spark, src_root, svc, dest, months)
-    sinks.overwrite_months(landed if archived is None else union_layouts([landed, archived], svc), dest, months)
+    sinks.overwrite_months(landed if archived is None else union_layouts([landed, archived], svc), dest, months, grouped=True)
 
 
 def replace_months(spark: SparkSession, src_root: str, svc: Service, dest: str, months: list[str]) -> None:
@@ -329,7 +329,7 @@ def clean_all_landed(spark: SparkSession, src_root: str, out: str) -> None:
     """Clean every landed month of both services, whatever months those are, into the new folder ``out``."""
     require_landed(spark, src_root, YELLOW, GREEN)
     for svc in (YELLOW, GREEN):
-        sinks.overwrite_months(clean_service(spark, src_root, svc), cleaned_path(out, svc.name), [])
+        sinks.overwrite_months(clean_service(spark, src_root, svc), cleaned_path(out, svc.name), [], grouped=True)
 
 
 def _prepared(spark: SparkSession, root: str, purpose: str) -> str:

@@ -32,7 +32,7 @@ def months(spark, n: int = 400):
 
 def test_months_are_written_by_the_tasks_that_read_them(spark, tmp_path):
     path = f"{tmp_path}/cleaned"
-    assert stages(spark, lambda: sinks.overwrite_months(months(spark), path, [])) == 1
+    assert stages(spark, lambda: sinks.overwrite_months(months(spark), path, [], grouped=True)) == 1
     assert {month: len(files) for month, files in sinks.month_files(spark, path).items()} == {(2019, m): 1 for m in range(1, 5)}
 
 
