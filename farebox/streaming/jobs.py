@@ -202,7 +202,8 @@ def stream_monthly_revenue_job(spark: SparkSession, root: str, out: str, checkpo
         batch = batch.persist()  # read once per service and once for the months
         for svc in (YELLOW, GREEN):
             rows = batch.where(F.col("_service") == svc.name).select(*svc.cleaned_columns)
-            rows.write.mode("overwrite").partitionBy("year", "month").parquet(f"{store}/{svc.name}/batch={batch_id}")
+            with sinks.partitions_side_by_side(session):
+                rows.write.mode("overwrite").option("compression", sinks.COMPRESSION).partitionBy("year", "month").parquet(f"{store}/{svc.name}/batch={batch_id}")
         touched = sorted((r["year"], r["month"]) for r in batch.select("year", "month").distinct().collect())  # months, not rows
         batch.unpersist()
         if not touched:
