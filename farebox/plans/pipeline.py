@@ -214,16 +214,17 @@ MARTS = ("dim_zones", "fact_trips", "fact_trips_monthly")
 STAGED = ("staging_yellow_trips", "staging_green_trips", "staging_zones")
 
 
-def build_marts(spark: SparkSession, out: str, target: str = "prod", fail_on_error: bool = True) -> DataFrame:
+def build_marts(spark: SparkSession, out: str, target: str = "prod", fail_on_error: bool = True, models: TripModels | None = None) -> DataFrame:
     """Build dim_zones, fact_trips and fact_trips_monthly from the cleaned datasets, then check them.
 
     All three tables are replaced at once, each target's own ones only; if the
     build stops before that, they stay as they were. In ``dev``, each staging
     table is capped at ten repeatable rows and published with the marts. The
     checks run on what was published, the report is written, and then an
-    error-severity failure raises.
+    error-severity failure raises. Builds of several targets can share
+    ``models`` over the cleaned datasets, so that trips are staged once.
     """
-    m = publish_marts(spark, out, _cleaned_models(spark, out), target)
+    m = publish_marts(spark, out, models or _cleaned_models(spark, out), target)
     return run_checks(spark, out, m.staged_checks, fail_on_error, target)
 
 
@@ -383,8 +384,9 @@ def build_marts_report(spark: SparkSession, root: str, target: str = "prod") ->
 def build_both_targets(spark: SparkSession, root: str) -> DataFrame:
     """Clean everything, build the marts for production and for development, and count what each target's tables hold."""
     out = _prepared(spark, root, "build_both_targets")
+    models = _cleaned_models(spark, out)
     for target in ("prod", "dev"):
-        build_marts(spark, out, target, fail_on_error=False)
+        build_marts(spark, out, target, fail_on_error=False, models=models)
     return target_counts(spark, out)
 
 

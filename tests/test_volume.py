@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import learning, quality, staging
 from farebox.operators.cleaning import clean_trips
+from farebox.plans import pipeline
 from farebox.plans.models import TripModels
 from farebox.services import YELLOW
 from farebox.sources import releases, sinks
@@ -69,6 +70,14 @@ def test_some_months_of_written_staging_give_the_fact_of_their_files(spark, sf00
     assert fact.exceptAll(alone.fact).isEmpty()
 
 
+def test_targets_share_the_staged_trips(spark, sf001, monkeypatch):
+    stage, staged = staging.stage_trips, []
+    monkeypatch.setattr(staging, "stage_trips", lambda cleaned, svc: staged.append(svc.name) or stage(cleaned, svc))
+    found = {(r["target"], r["table_name"]): r["row_count"] for r in pipeline.build_both_targets(spark, sf001).collect()}
+    assert sorted(staged) == ["green", "yellow"]
+    assert found["prod", "fact_trips"] == TripModels(spark, sf001).fact.count() > 20 >= found["dev", "fact_trips"]
+
+
 def test_clusters_read_the_trips_once(spark, sf001):
     read = spark.sparkContext.accumulator(0)
 
