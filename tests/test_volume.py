@@ -55,6 +55,13 @@ def test_each_task_stages_one_stretch_of_pickup_time(spark, sf001):
     assert all(a["last"] < b["first"] for a, b in zip(found, found[1:]))
 
 
+def test_steady_columns_lie_side_by_side_in_the_shuffle(spark, sf001):
+    trips = staging.conform_columns(clean_trips(spark.read.parquet(f"{sf001}/yellow_tripdata.parquet"), YELLOW), YELLOW)
+    dealt = staging.by_pickup_time(trips)
+    assert tuple(dealt.columns[: len(staging.STEADY_COLUMNS)]) == staging.STEADY_COLUMNS
+    assert sorted(dealt.columns) == sorted(trips.columns)
+
+
 def test_repeated_values_are_counted_exactly(spark):
     rows = spark.createDataFrame([("a",), ("b",), ("a",), ("a",), ("c",), ("c",), (None,), (None,)], "id string")
     assert quality.count_repeated(rows, "id") == 2
